@@ -5,11 +5,11 @@
 at any depth.  Two gaps remain and are closed here without leaving the JVM:
 
 * it ignores text after the first value.  The text is therefore parsed wrapped
-  as ``[<text>,"<md5 of text>"]``: the wrapper parses to a two-element array
-  ending in that hash only when the text is exactly one JSON value.
-* it reads a number too large for a double (``1e999``) as infinity.  Such a
-  value prints as ``"Infinity"``; only then are the number tokens of the text
-  scanned and any that overflows a double rejects the text.
+  as ``[<text>,"<md5 of text>"]``: the wrapper parses to an array whose second
+  and last element is that hash only when the text is exactly one JSON value.
+* it reads a number too large for a double (``1e999``) as infinity.  Only text
+  with a three-digit exponent or a very long digit run can hold one; for such
+  text the number tokens are scanned and any that overflows a double rejects it.
 """
 
 from __future__ import annotations
@@ -37,18 +37,22 @@ _KINDS = {
 }
 
 
+# Text that may hold a number beyond a double: a three-digit exponent or a very long digit run.
+_MAYBE_HUGE = r"[eE][+]?[0-9]{3}|[0-9]{200}"
+
+
 def strict_json(text: Column) -> Column:
     """Parse ``text`` as strict RFC 8259 JSON; a variant, or SQL NULL when not strict JSON."""
     tag = F.md5(F.coalesce(text, F.lit("")))
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), tag, F.lit('"]')))
     one_value = (
         wrapped.isNotNull()
-        & (F.json_array_length(F.to_json(wrapped)) == 2)
         & (F.try_variant_get(wrapped, "$[1]", "string") == tag)
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     value = F.try_variant_get(wrapped, "$[0]", "variant")
     overflow = F.when(
-        F.instr(F.to_json(wrapped), "Infinity") > 0,
+        text.rlike(_MAYBE_HUGE),
         F.exists(
             F.regexp_extract_all(text, F.lit(_TOKEN), 0),
             lambda tok: (F.substring(tok, 1, 1) != F.lit('"'))

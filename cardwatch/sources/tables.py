@@ -18,9 +18,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the job's tables with its declared schema.
 
     The schema is given to the reader, so Parquet never infers types and the
-    scan reads only the columns a query uses.
+    scan reads only the columns a query uses.  A table stored in fewer splits
+    than the cluster has cores (one small file) is spread round-robin so that
+    per-row work such as payload validation uses every core; a table that is
+    already split is left as it is.
     """
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_stream(
