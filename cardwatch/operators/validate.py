@@ -285,11 +285,9 @@ def clean_events(events: DataFrame) -> DataFrame:
 def write_quarantine(events: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Split the typed feed into a clean event table and a quarantine table with codes.
 
-    The checked feed is cached so that the two writes scan the source once.
+    Each write scans the source with its own pushed-down, column-pruned read; the
+    checks are cheap expressions, so rescanning beats caching the whole feed.
     """
-    checked = check_events(events).persist()
-    try:
-        checked.where(F.size("errors") > 0).write.mode("overwrite").parquet(quarantine_path)
-        checked.where(F.size("errors") == 0).drop("errors").write.mode("overwrite").parquet(clean_path)
-    finally:
-        checked.unpersist()
+    checked = check_events(events)
+    checked.where(F.size("errors") > 0).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.size("errors") == 0).drop("errors").write.mode("overwrite").parquet(clean_path)

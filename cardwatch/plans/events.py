@@ -35,6 +35,24 @@ def valid_card_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_events_table(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine the typed feed: write clean and breaking rows, return the breaking ones.
+
+    The breaking rows carry their sorted violation codes; both tables are written
+    under a new folder of the session's shared folder.
+    """
+    import os
+
+    from cardwatch.operators.validate import write_quarantine
+    from cardwatch.session import fresh_dir
+
+    out = fresh_dir(spark, "validate_events_table")
+    write_quarantine(
+        read_table(spark, root, "card_events"), os.path.join(out, "clean"), os.path.join(out, "quarantine")
+    )
+    return spark.read.parquet(os.path.join(out, "quarantine")).select("arrival_seq", "errors")
+
+
+def invalid_card_events(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the typed feed that break the event contract, with sorted violation codes."""
     return invalid_events(read_table(spark, root, "card_events"))
 

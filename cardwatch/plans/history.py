@@ -25,8 +25,19 @@ def audit_fraud(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_history(spark: SparkSession, root: str) -> DataFrame:
-    """The stored transaction table with one row per transaction id."""
-    return audit.dedupe_history(read_table(spark, root, "txn_history"))
+    """The stored transaction table rewritten with one row per transaction id.
+
+    The deduplicated rows replace each affected event day of a day-partitioned
+    copy in one commit (see :func:`rewrite_history`); the result is read back.
+    """
+    import os
+
+    from cardwatch import schemas
+    from cardwatch.session import fresh_dir
+
+    path = os.path.join(fresh_dir(spark, "dedupe_history"), "txn_history")
+    rewrite_history(read_table(spark, root, "txn_history"), path)
+    return spark.read.parquet(path).select(*[f.name for f in schemas.TRANSACTIONS.fields])
 
 
 def rewrite_history(history: DataFrame, path: str) -> None:

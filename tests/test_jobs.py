@@ -169,3 +169,22 @@ def test_results_do_not_depend_on_partitioning(spark, small_root):
 def test_unique_folders(spark):
     assert fresh_dir(spark, "x") != fresh_dir(spark, "x")
     assert uuid.UUID(os.path.basename(fresh_dir(spark, "y")))
+
+
+def test_dedupe_history_laws(spark):
+    from compare import data_dir
+
+    from cardwatch.operators.audit import dedupe_history
+    from cardwatch.plans import history
+
+    root = data_dir("odd")
+    raw = read_table(spark, root, "txn_history")
+    once = history.dedupe_history(spark, root)
+    assert once.count() == raw.select("transaction_id").distinct().count()
+    assert once.count() == once.select("transaction_id").distinct().count()
+    twice = dedupe_history(once)
+    ok, diff = same_rows(spark_rows(once), spark_rows(twice))
+    assert ok, diff
+    latest = raw.groupBy("transaction_id").agg(F.max("processed_timestamp").alias("m"))
+    kept = once.join(latest, "transaction_id").where(F.col("processed_timestamp") != F.col("m"))
+    assert kept.count() == 0
