@@ -157,3 +157,37 @@ def test_predictions_match_python_reference(spark, scale):
     raw = {r.call_id: r.response for r in read_table(spark, root, "model_responses").collect()}
     got = {r.call_id: r.probability for r in monitoring.normalize_predictions(spark, root).collect()}
     assert got == {k: python_probability(v) for k, v in raw.items()}
+
+
+def _minute(ts: dt.datetime) -> dt.datetime:
+    return ts.replace(second=0, microsecond=0)
+
+
+def test_reject_rollups_match_python_reference(spark, small_root):
+    from collections import Counter
+
+    rows = read_table(spark, small_root, "tx_payloads").collect()
+    stages = [(r.ingest_ts, expected(bytes(r.payload))) for r in rows]
+    per_minute = Counter((_minute(ts), e[0]) for ts, e in stages if e[0])
+    got = {(r.window_start, r.stage): r.rejects for r in payloads.rejects_per_minute(spark, small_root).collect()}
+    assert got == dict(per_minute)
+    per_code = Counter((e[0], code) for _, e in stages if e[0] for code in e[1])
+    summary = {(r.stage, r.error): (r.messages, r.share) for r in payloads.reject_summary(spark, small_root).collect()}
+    assert summary == {k: (n, n / len(rows)) for k, n in per_code.items()}
+
+
+def test_endpoint_failure_rate_matches_python_reference(spark, small_root):
+    from collections import defaultdict
+
+    calls = read_table(spark, small_root, "model_responses").collect()
+    seen = set()
+    per_hour = defaultdict(lambda: [0, 0, 0])
+    for c in sorted(calls, key=lambda c: (c.requested_at, c.call_id)):
+        hour = c.requested_at.replace(minute=0, second=0, microsecond=0)
+        per_hour[hour][0] += 1
+        per_hour[hour][1] += python_probability(c.response) is None
+        per_hour[hour][2] += c.transaction_id in seen
+        seen.add(c.transaction_id)
+    got = {r.hour_start: (r.calls, r.failed, r.retried, r.failure_share)
+           for r in monitoring.endpoint_failure_rate(spark, small_root).collect()}
+    assert got == {h: (v[0], v[1], v[2], v[1] / v[0]) for h, v in per_hour.items()}
