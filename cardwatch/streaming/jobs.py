@@ -1,7 +1,9 @@
 """The streaming jobs, each with its own checkpoint so a stop and restart loses nothing.
 
-Every job reads a folder of Parquet files as a stream with a fixed schema; new
-files are picked up in order.  ``available_now=True`` processes what is there and
+Every job reads a folder of Parquet files as a stream with a fixed schema.  The
+file source takes new files in modification-time order, so files must land in
+arrival order (each with a later modification time) for arrival-order features
+to see rows as they arrived.  ``available_now=True`` processes what is there and
 stops (a backfill or a test); otherwise the query keeps running and is returned.
 """
 

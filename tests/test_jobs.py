@@ -35,13 +35,23 @@ def split_into_files(df, folder: str, pieces: int) -> list[str]:
     return paths
 
 
+_CLOCK = [1_700_000_000]
+
+
 def stage_files(spark, paths, target):
-    """Copy prepared chunks into the watched folder one by one (a growing stream)."""
+    """Copy prepared chunks into the watched folder one by one (a growing stream).
+
+    The file source takes new files in modification-time order, so each copy gets
+    a later time than the one before, as files landing in arrival order would.
+    """
     os.makedirs(target, exist_ok=True)
     for p in paths:
         for name in sorted(os.listdir(p)):
             if name.endswith(".parquet"):
-                shutil.copyfile(os.path.join(p, name), os.path.join(target, f"{os.path.basename(p)}-{name}"))
+                dest = os.path.join(target, f"{os.path.basename(p)}-{name}")
+                shutil.copyfile(os.path.join(p, name), dest)
+                _CLOCK[0] += 10
+                os.utime(dest, (_CLOCK[0], _CLOCK[0]))
 
 
 def test_feature_stream_equals_replay_across_cuts_and_restart(spark, small_root):
