@@ -58,28 +58,36 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     return step.select("*", json_kind(F.col("doc")).alias("root_type"))
 
 
+def _kind_col(name: str) -> str:
+    return "_k_" + name.replace(".", "_")
+
+
 def _field_checks(decoded: DataFrame) -> DataFrame:
-    """Per-message contract checks over object roots (NULL arrays for other messages)."""
+    """Per-message contract checks over object roots (NULL arrays for other messages).
+
+    The object, the location object and the JSON type of every contract field are
+    each computed once per row; the checks then only compare columns.
+    """
     step = computed_once(decoded, {"_m": as_object(F.col("doc"))})
     m = F.col("_m")
-    keys = F.map_keys(m)
     loc = F.element_at(m, F.lit("location"))
     step = computed_once(step, {"_loc": F.when(json_kind(loc) == "object", as_object(loc))})
     loc_m = F.col("_loc")
+    kinds = {_kind_col(f): json_kind(F.element_at(m, F.lit(f))) for f in ALLOWED_FIELDS}
+    kinds.update(
+        {_kind_col(f"location.{f}"): json_kind(F.element_at(loc_m, F.lit(f))) for f in config.LOCATION_FIELDS}
+    )
+    step = computed_once(step, kinds)
+
+    keys = F.map_keys(m)
     loc_keys = F.coalesce(F.map_keys(loc_m), F.array().cast("array<string>"))
     is_obj = F.col("root_type") == "object"
 
     def kind(name: str) -> Column:
-        return json_kind(F.element_at(m, F.lit(name)))
-
-    def loc_kind(name: str) -> Column:
-        return json_kind(F.element_at(loc_m, F.lit(name)))
+        return F.col(_kind_col(name))
 
     def present(name: str) -> Column:
-        return F.array_contains(keys, F.lit(name))
-
-    def loc_present(name: str) -> Column:
-        return F.array_contains(loc_keys, F.lit(name))
+        return kind(name).isNotNull()
 
     missing = F.concat(
         F.filter(_str_array(config.REQUIRED_FIELDS), lambda k: ~F.array_contains(keys, k)),
@@ -103,9 +111,7 @@ def _field_checks(decoded: DataFrame) -> DataFrame:
         _when_code(present("amount") & (kind("amount") != "number"), "amount"),
         _when_code(present("location") & (kind("location") != "object"), "location"),
         *[
-            _when_code(
-                loc_m.isNotNull() & loc_present(f) & (loc_kind(f) != "number"), f"location.{f}"
-            )
+            _when_code(present(f"location.{f}") & (kind(f"location.{f}") != "number"), f"location.{f}")
             for f in config.LOCATION_FIELDS
         ],
     )
@@ -129,12 +135,12 @@ def _field_checks(decoded: DataFrame) -> DataFrame:
             "enum:merchant_category",
         ),
         _when_code(
-            (loc_kind("latitude") == "number")
+            (kind("location.latitude") == "number")
             & ((lat < config.LATITUDE_RANGE[0]) | (lat > config.LATITUDE_RANGE[1])),
             "range:location.latitude",
         ),
         _when_code(
-            (loc_kind("longitude") == "number")
+            (kind("location.longitude") == "number")
             & ((lon < config.LONGITUDE_RANGE[0]) | (lon > config.LONGITUDE_RANGE[1])),
             "range:location.longitude",
         ),
@@ -143,13 +149,15 @@ def _field_checks(decoded: DataFrame) -> DataFrame:
         kind("timestamp") == "string",
         F.try_variant_get(F.element_at(m, F.lit("timestamp")), "$", "string"),
     )
-    return step.select(
-        "*",
-        F.when(is_obj, _sorted(missing)).alias("missing"),
-        F.when(is_obj, _sorted(unknown)).alias("unknown"),
-        F.when(is_obj, _sorted(type_errors)).alias("type_errors"),
-        F.when(is_obj, _sorted(value_errors)).alias("value_errors"),
-        ts_text.alias("_ts_text"),
+    return computed_once(
+        step,
+        {
+            "missing": F.when(is_obj, _sorted(missing)),
+            "unknown": F.when(is_obj, _sorted(unknown)),
+            "type_errors": F.when(is_obj, _sorted(type_errors)),
+            "value_errors": F.when(is_obj, _sorted(value_errors)),
+            "_ts_text": ts_text,
+        },
     )
 
 
@@ -174,11 +182,9 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
             )
         )
     )
-    step = checked.select(
-        "*",
-        F.col("doc").isNotNull().alias("is_json"),
-        schema_codes.alias("_schema_codes"),
-        parse_iso_instant(F.col("_ts_text")).alias("event_ts"),
+    step = computed_once(
+        checked.select("*", F.col("doc").isNotNull().alias("is_json")),
+        {"_schema_codes": schema_codes, "event_ts": parse_iso_instant(F.col("_ts_text"))},
     )
     stage = (
         F.when(~F.col("utf8_ok"), F.lit("encoding"))
