@@ -10,6 +10,8 @@ The state transition is :func:`replay_card`.  In batch it runs in
 ``mapInPandas`` over partitions hashed by card and sorted by
 ``(card_id, arrival_seq)``, streaming row batches through bounded state (a heap of
 live entries and the last position) instead of materialising any card's rows.
+A card too large for one task switches the batch job to the exact chunked
+algorithm in :mod:`cardwatch.operators.arrival_split`.
 The streaming job calls the same function from ``applyInPandasWithState``.
 Distances and flags are computed afterwards by the same Column expressions as
 event-time mode.
@@ -169,13 +171,35 @@ def arrival_order_features(
     passthrough=("arrival_seq", "transaction_id", "card_id", "timestamp", "amount"),
     window_seconds: int = config.WINDOW_SECONDS,
     num_partitions: int | None = None,
+    max_card_rows: int = 1_000_000,
 ) -> DataFrame:
     """Arrival-order features of valid events, one row per input row.
 
     Output columns: ``passthrough`` then the same feature columns as
-    :func:`cardwatch.operators.features.event_time_features`.  One shuffle by card;
-    the row's own columns travel through the kernel, so no join is needed.
+    :func:`cardwatch.operators.features.event_time_features`.
+
+    The largest card's row count is measured first (a column-pruned count per
+    card).  When every card fits in ``max_card_rows``, each card is replayed in
+    one pass: one shuffle by card, the row's own columns travel through the
+    kernel, and no join is needed.  When a card is larger, the exact chunked
+    algorithm of :mod:`cardwatch.operators.arrival_split` spreads it over tasks of
+    at most ``max_card_rows`` queue positions each.
     """
+    largest = events.groupBy("card_id").count().agg(F.max("count")).first()[0] or 0
+    if largest > max_card_rows:
+        from cardwatch.operators.arrival_split import arrival_order_features_split
+
+        return arrival_order_features_split(events, passthrough, window_seconds, chunk_size=max_card_rows)
+    return replay_by_card(events, passthrough, window_seconds, num_partitions)
+
+
+def replay_by_card(
+    events: DataFrame,
+    passthrough=("arrival_seq", "transaction_id", "card_id", "timestamp", "amount"),
+    window_seconds: int = config.WINDOW_SECONDS,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Arrival-order features with each card replayed in one pass through bounded state."""
     kernel_in, stamps = to_kernel_input(events, passthrough)
     spread = (
         kernel_in.repartition(num_partitions, "card_id")

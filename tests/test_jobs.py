@@ -198,3 +198,16 @@ def test_dedupe_history_laws(spark):
     latest = raw.groupBy("transaction_id").agg(F.max("processed_timestamp").alias("m"))
     kept = once.join(latest, "transaction_id").where(F.col("processed_timestamp") != F.col("m"))
     assert kept.count() == 0
+
+
+def test_chunked_arrival_replay_matches_on_table(spark):
+    from compare import data_dir
+
+    from cardwatch.operators.arrival import replay_by_card
+    from cardwatch.operators.arrival_split import arrival_order_features_split
+
+    valid = events.valid_card_events(spark, data_dir("sf0.001"))
+    ok, diff = same_rows(
+        spark_rows(replay_by_card(valid)), spark_rows(arrival_order_features_split(valid, chunk_size=37))
+    )
+    assert ok, diff

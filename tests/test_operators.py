@@ -291,3 +291,23 @@ def test_projections(spark):
     alert = outputs.project_alerts(outputs.filter_alerts(tx))
     assert alert.columns == [f.name for f in schemas.ALERTS.fields]
     assert alert.collect()[0].fraud_probability == 0.95
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3])
+def test_chunked_arrival_replay_on_late_rows(spark, chunk):
+    from cardwatch.operators.arrival_split import arrival_order_features_split
+
+    late = events_frame(spark, [(0, 0, 10), (1, 700, 20), (2, 50, 5), (3, 60, 1), (4, 710, 2), (5, 2000, 1),
+                                (6, 100, 3), (7, 2001, 4)])
+    got = arrival_order_features_split(late, chunk_size=chunk).orderBy("arrival_seq").collect()
+    want = arrival_order_features(late).orderBy("arrival_seq").collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    assert [(r.tx_count_10m, r.tx_sum_10m) for r in got][:5] == [(1, 10.0), (1, 20.0), (2, 25.0), (3, 26.0), (2, 22.0)]
+
+
+def test_hot_card_switches_to_chunked_replay(spark):
+    rows = [(i, i * 7 % 900, 1.5) for i in range(30)]
+    df = events_frame(spark, rows)
+    whole = arrival_order_features(df).orderBy("arrival_seq").collect()
+    split = arrival_order_features(df, max_card_rows=4).orderBy("arrival_seq").collect()
+    assert [tuple(r) for r in split] == [tuple(r) for r in whole]
