@@ -66,10 +66,15 @@ def dedupe_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "1 hour",
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
-    """Drop redeliveries of a transaction arriving within ``delay`` of its first arrival."""
+    """Keep the first arrival of each transaction id on a stream of the typed feed.
+
+    See :func:`cardwatch.streaming.state.first_arrivals`: a copy arriving more than
+    ``delay`` (of arrival time) after the first may be kept again.
+    """
+    from cardwatch.streaming.state import first_arrivals
+
     events = read_stream(spark, source, "card_events", max_files_per_trigger)
-    deduped = events.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(["transaction_id"])
-    return _start(deduped, out, checkpoint, available_now, "dedupe_stream")
+    return _start(first_arrivals(events, delay), out, checkpoint, available_now, "dedupe_stream")
 
 
 SCORED_PASSTHROUGH = (

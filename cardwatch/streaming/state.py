@@ -95,3 +95,54 @@ def stream_features(
         GroupStateTimeout.NoTimeout,
     )
     return from_kernel_output(replayed, passthrough, stamps, keep_position)
+
+
+def _first_arrival(delay_ms: int):
+    def run(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("arrival_seq", kind="stable")
+        if state.exists:
+            return
+        first = pdf.iloc[:1]
+        state.update((True,))
+        seen_at = int(pd.Timestamp(first["ingest_ts"].iloc[0]).value // 1_000_000)
+        state.setTimeoutTimestamp(seen_at + delay_ms)
+        yield first
+
+    return run
+
+
+def first_arrivals(events: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """The first arrival (smallest ``arrival_seq``) of each transaction id on a stream.
+
+    Copies in the same micro-batch are ordered by ``arrival_seq``; a later
+    micro-batch's copies are dropped while the id is remembered.  An id is
+    forgotten once the ``ingest_ts`` watermark passes its first arrival plus
+    ``delay``, so state stays bounded.
+    """
+    from pyspark.sql import functions as F
+
+    delay_ms = _interval_ms(delay)
+    flat = events.select(
+        *[c for c in events.columns if c != "location"],
+        F.col("location.latitude").alias("_lat"),
+        F.col("location.longitude").alias("_lon"),
+        F.col("location").isNull().alias("_no_location"),
+    ).withWatermark("ingest_ts", delay)
+    schema = ", ".join(f"`{n}` {t}" for n, t in flat.dtypes)
+    firsts = flat.groupBy("transaction_id").applyInPandasWithState(
+        _first_arrival(delay_ms), schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    location = F.when(
+        ~F.col("_no_location"), F.struct(F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"))
+    )
+    return firsts.select(*[location.alias(c) if c == "location" else F.col(c) for c in events.columns])
+
+
+def _interval_ms(delay: str) -> int:
+    """Milliseconds in a delay such as '1 hour' or '90 seconds'."""
+    units = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+    amount, unit = delay.split()
+    return int(float(amount) * units[unit.rstrip("s")])

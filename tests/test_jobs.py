@@ -211,3 +211,18 @@ def test_chunked_arrival_replay_matches_on_table(spark):
         spark_rows(replay_by_card(valid)), spark_rows(arrival_order_features_split(valid, chunk_size=37))
     )
     assert ok, diff
+
+
+def test_dedupe_stream_keeps_first_arrival(spark, small_root):
+    from cardwatch.plans import jobs
+
+    work = fresh_dir(spark, "test-dedupe-stream")
+    table = read_table(spark, small_root, "card_events")
+    paths = split_into_files(table, os.path.join(work, "chunks"), 4)
+    source = os.path.join(work, "source")
+    stage_files(spark, paths, source)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    streams.dedupe_stream(spark, source, out, ckpt, delay="30 days", max_files_per_trigger=1)
+    streamed = spark.read.schema(schemas.CARD_EVENTS).parquet(out)
+    ok, diff = same_rows(spark_rows(streamed), spark_rows(jobs.dedupe_redeliveries(spark, small_root)))
+    assert ok, diff
