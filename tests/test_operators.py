@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -311,3 +312,26 @@ def test_hot_card_switches_to_chunked_replay(spark):
     whole = arrival_order_features(df).orderBy("arrival_seq").collect()
     split = arrival_order_features(df, max_card_rows=4).orderBy("arrival_seq").collect()
     assert [tuple(r) for r in split] == [tuple(r) for r in whole]
+
+
+def test_user_predictor_with_row_fallback(spark):
+    from cardwatch.operators.predictor import score_with_predictor
+
+    rows = [(25.0, 1, 25.0, 0), (1500.0, 1, 1500.0, 0), (66.6, 1, 66.6, 0), (10.0, 1, 10.0, 0)]
+    df = spark.createDataFrame(rows, "amount double, tx_count_10m long, tx_sum_10m double, impossible_travel long")
+
+    def make():
+        # A made-up predictor: fails on the 66.6 row, returns an out-of-range value for 10.0.
+        def predict(x):
+            if (x[:, 0] == 66.6).any():
+                raise ValueError("bad row")
+            return np.where(x[:, 0] == 10.0, 1.7, x[:, 0] / 2000.0)
+
+        return predict
+
+    got = {r.amount: (r.fraud_probability, r.model_version, r.is_fraud)
+           for r in score_with_predictor(df, make, "local-model").collect()}
+    assert got[25.0] == (0.0125, "local-model", False)
+    assert got[1500.0] == (0.75, "local-model", False)
+    assert got[66.6] == (0.01, "local-heuristic-fallback", False)
+    assert got[10.0] == (0.01, "local-heuristic-fallback", False)
