@@ -182,3 +182,29 @@ def dedupe_first_arrival(events: DataFrame) -> DataFrame:
         *[F.col("transaction_id") if c == "transaction_id" else F.col(f"_first.{c}").alias(c) for c in cols]
     )
 
+
+
+def notify_latency(alerts: DataFrame, target_seconds: float = 120.0, accuracy: int = 10000) -> DataFrame:
+    """Per UTC event day: alerts, alerts written within ``target_seconds`` of the event, and
+    approximate median and p99 of the event-to-alert delay in seconds.
+
+    Repeated alert rows count once per row, as they were each written.
+    """
+    delay = seconds_between(F.col("processed_timestamp"), F.col("timestamp"))
+    q = F.percentile_approx(delay, [0.5, 0.99], accuracy)
+    return (
+        alerts.groupBy(utc_date(F.col("timestamp")).alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.count(F.when(delay <= F.lit(target_seconds), 1)).alias("within_target"),
+            q.alias("_q"),
+        )
+        .select(
+            "event_date",
+            "alerts",
+            "within_target",
+            (F.col("within_target") / F.col("alerts")).alias("within_target_share"),
+            F.col("_q")[0].alias("p50_seconds"),
+            F.col("_q")[1].alias("p99_seconds"),
+        )
+    )

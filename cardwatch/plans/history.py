@@ -84,3 +84,8 @@ def processing_latency(spark: SparkSession, root: str) -> DataFrame:
 def fraud_volume_alert(spark: SparkSession, root: str, threshold: int = 20) -> DataFrame:
     """Minutes in which more than ``threshold`` fraud alerts were written."""
     return monitoring.fraud_volume_alert(read_table(spark, root, "alert_history"), threshold)
+
+
+def notify_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, how many fraud alerts were written within two minutes of the event."""
+    return audit.notify_latency(read_table(spark, root, "alert_history"))

@@ -73,3 +73,10 @@ SELECT make_timestamp(b * 60000000) AS window_start, make_timestamp((b + 1) * 60
        count(*) AS alerts
 FROM (SELECT epoch_us(processed_timestamp) // 60000000 AS b FROM alert_history)
 GROUP BY b HAVING count(*) > 20"""
+
+# Event-to-alert delay per UTC event day (the percentiles are approximate, so only counts).
+NOTIFY_LATENCY_COUNTS_SQL = """
+SELECT CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS event_date, count(*) AS alerts,
+       count(*) FILTER (WHERE (epoch_us(processed_timestamp) - epoch_us("timestamp")) / 1e6 <= 120)
+         AS within_target
+FROM alert_history GROUP BY 1"""

@@ -37,3 +37,22 @@ def test_processing_latency_bounds(spark, small_root):
         assert r.rows == len(values)
         assert r.under_500ms == sum(v < 0.5 for v in values)
         assert within_rank_bound(values, 0.5, r.p50_seconds) and within_rank_bound(values, 0.99, r.p99_seconds)
+
+
+def test_notify_latency(spark, small_root):
+    from compare import duck, duck_rows, same_rows, spark_rows
+
+    from cardwatch.plans import history_sql
+
+    got = history.notify_latency(spark, small_root)
+    ok, diff = same_rows(
+        spark_rows(got.select("event_date", "alerts", "within_target")),
+        duck_rows(duck(small_root), history_sql.NOTIFY_LATENCY_COUNTS_SQL),
+    )
+    assert ok, diff
+    per_day = defaultdict(list)
+    for r in read_table(spark, small_root, "alert_history").collect():
+        per_day[r.timestamp.date()].append((r.processed_timestamp - r.timestamp).total_seconds())
+    for r in got.collect():
+        values = per_day[r.event_date]
+        assert within_rank_bound(values, 0.5, r.p50_seconds) and within_rank_bound(values, 0.99, r.p99_seconds)
