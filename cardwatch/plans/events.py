@@ -6,6 +6,8 @@ returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from cardwatch import config
 from cardwatch.operators import outputs, scoring
 from cardwatch.operators.arrival import arrival_order_features
 from cardwatch.operators.features import event_time_features
-from cardwatch.operators.validate import clean_events, invalid_events
+from cardwatch.operators.monitoring import arrival_delay_by_hour
+from cardwatch.operators.validate import clean_events, invalid_events, write_quarantine
+from cardwatch.session import fresh_dir
 from cardwatch.sources.tables import read_table
 
 FEATURE_OUTPUT = (
@@ -40,11 +44,6 @@ def validate_events_table(spark: SparkSession, root: str) -> DataFrame:
     The breaking rows carry their sorted violation codes; both tables are written
     under a new folder of the session's shared folder.
     """
-    import os
-
-    from cardwatch.operators.validate import write_quarantine
-    from cardwatch.session import fresh_dir
-
     out = fresh_dir(spark, "validate_events_table")
     write_quarantine(
         read_table(spark, root, "card_events"), os.path.join(out, "clean"), os.path.join(out, "quarantine")
@@ -238,6 +237,4 @@ def score_with_fallback(
 
 def ingest_latency(spark: SparkSession, root: str) -> DataFrame:
     """Hourly arrival delay of events: on time, late, from the future, and the worst delay."""
-    from cardwatch.operators.monitoring import arrival_delay_by_hour
-
     return arrival_delay_by_hour(read_table(spark, root, "card_events"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,22 +115,13 @@ def score_batch_job(
     rows twice.  The validated messages are checkpointed once so the valid and the
     rejected branches do not parse the payloads twice.
     """
-    import os
-
     checked = check_payloads(payloads).select(
         "arrival_seq", "payload", "ingest_ts", "stage", "errors", "_m", "_loc", "event_ts"
     )
     checked = checked.checkpoint(eager=True)
     tx_path = os.path.join(out, "raw_transactions")
     alert_path = sinks.alerts_path_for(tx_path)
-    for path, create in (
-        (tx_path, sinks.create_transactions_table),
-        (alert_path, sinks.create_alerts_table),
-    ):
-        try:
-            spark.read.parquet(path).limit(0).collect()
-        except Exception:
-            create(spark, path)
+    sinks.ensure_tables(spark, tx_path, alert_path)
     tx = transactions_from_events(valid_events(checked), processed_at).checkpoint(eager=True)
     sinks.write_transactions(tx, tx_path, batch_id=run_id, replace=True)
     sinks.write_alerts(outputs.project_alerts(outputs.filter_alerts(tx)), alert_path, batch_id=run_id,

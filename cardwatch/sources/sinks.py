@@ -70,11 +70,26 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     )
 
 
-def _require_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether a table folder exists at ``path`` (created, possibly still empty)."""
     try:
         spark.read.schema(_table_schema(schema)).parquet(path).limit(0).collect()
-    except AnalysisException as err:
-        raise TableMissingError(f"table does not exist: {path}") from err
+        return True
+    except AnalysisException:
+        return False
+
+
+def ensure_tables(spark: SparkSession, transactions_path: str, alerts_path: str) -> None:
+    """Create the transaction and alert tables where they do not exist yet (job set-up)."""
+    if not table_exists(spark, transactions_path, schemas.TRANSACTIONS):
+        create_transactions_table(spark, transactions_path)
+    if not table_exists(spark, alerts_path, schemas.ALERTS):
+        create_alerts_table(spark, alerts_path)
+
+
+def _require_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    if not table_exists(spark, path, schema):
+        raise TableMissingError(f"table does not exist: {path}")
 
 
 def checked_rows(df: DataFrame, schema: T.StructType, required) -> DataFrame:

@@ -114,9 +114,7 @@ def score_stream(
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
     tx_path = os.path.join(out, "raw_transactions")
     alert_path = sinks.alerts_path_for(tx_path)
-    for path, create in ((tx_path, sinks.create_transactions_table), (alert_path, sinks.create_alerts_table)):
-        if not _exists(spark, path):
-            create(spark, path)
+    sinks.ensure_tables(spark, tx_path, alert_path)
     raw = read_stream(spark, source, "tx_payloads", max_files_per_trigger)
     checked = check_payloads(raw)
     scored = scored_stream(valid_events(checked))
@@ -151,10 +149,3 @@ def score_stream(
         letters_query.awaitTermination()
     return scoring_query, letters_query
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
