@@ -226,3 +226,25 @@ def test_dedupe_stream_keeps_first_arrival(spark, small_root):
     streamed = spark.read.schema(schemas.CARD_EVENTS).parquet(out)
     ok, diff = same_rows(spark_rows(streamed), spark_rows(jobs.dedupe_redeliveries(spark, small_root)))
     assert ok, diff
+
+
+def test_replayed_micro_batch_replaces_its_output(spark, small_root):
+    work = fresh_dir(spark, "test-score-replay")
+    table = read_table(spark, small_root, "tx_payloads")
+    paths = split_into_files(table, os.path.join(work, "chunks"), 2)
+    source = os.path.join(work, "source")
+    stage_files(spark, paths, source)
+    streams.score_stream(spark, source, work, max_files_per_trigger=1)
+    tx_path = os.path.join(work, "raw_transactions")
+    before = spark_rows(sinks.read_written(spark, tx_path, schemas.TRANSACTIONS).drop("processed_timestamp"))
+    commits = os.path.join(work, "_checkpoints", "scoring", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # Forget that the last batch was committed (this test's own checkpoint), so it runs again.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    streams.score_stream(spark, source, work, max_files_per_trigger=1)
+    after = spark_rows(sinks.read_written(spark, tx_path, schemas.TRANSACTIONS).drop("processed_timestamp"))
+    ok, diff = same_rows(before, after)
+    assert ok, diff
+    assert str(last) in os.listdir(commits)
