@@ -13,12 +13,6 @@ def to_micros(amount: Column) -> Column:
     return (amount.cast(MICRO_DECIMAL) * F.lit(1_000_000)).cast("long")
 
 
-def micros_to_cents(micros: Column) -> Column:
-    """Micro-units rounded to cents, half away from zero, returned as a double."""
-    exact = micros.cast("decimal(38,0)") / F.lit(1_000_000)
-    return F.round(exact.cast("decimal(38,6)"), 2).cast("double")
-
-
 def round_cents(x: Column) -> Column:
     """A double rounded to cents, half away from zero, through its six-place decimal value."""
     return F.round(x.cast(MICRO_DECIMAL), 2).cast("double")

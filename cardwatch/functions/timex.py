@@ -58,9 +58,3 @@ def utc_date(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with microsecond precision, as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))
-
-
-def bucket_start(ts: Column, seconds: int) -> Column:
-    """Start of the epoch-aligned bucket of ``seconds`` holding ``ts`` (UTC minutes, hours)."""
-    width = seconds * MICROS_PER_SECOND
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(width)).cast("long") * F.lit(width))

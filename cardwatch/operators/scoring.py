@@ -157,12 +157,3 @@ def with_model_fallback(scored: DataFrame, probability: Column, model_label: str
             "model_version"
         ),
     )
-
-
-def first_calls(responses: DataFrame) -> DataFrame:
-    """The first call of each transaction (by requested_at, then call_id)."""
-    return responses.groupBy("transaction_id").agg(
-        F.min(F.struct("requested_at", "call_id")).alias("first")
-    ).select("transaction_id", F.col("first.requested_at").alias("requested_at"),
-             F.col("first.call_id").alias("call_id"))
-
