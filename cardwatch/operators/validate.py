@@ -217,6 +217,14 @@ def dead_letters(checked: DataFrame) -> DataFrame:
 
 def valid_events(checked: DataFrame) -> DataFrame:
     """Accepted messages from :func:`check_payloads` as typed events, values as given."""
+    return event_fields(checked.where(F.col("stage").isNull()))
+
+
+def event_fields(checked: DataFrame, keep=()) -> DataFrame:
+    """Typed event columns of checked messages (NULL where a message has no such field).
+
+    Columns named in ``keep`` are carried along after the event columns.
+    """
     m = F.col("_m")
 
     def text(name: str) -> Column:
@@ -225,7 +233,7 @@ def valid_events(checked: DataFrame) -> DataFrame:
     def num(v: Column) -> Column:
         return F.try_variant_get(v, "$", "double")
 
-    return checked.where(F.col("stage").isNull()).select(
+    return checked.select(
         "arrival_seq",
         "ingest_ts",
         text("transaction_id").alias("transaction_id"),
@@ -239,6 +247,7 @@ def valid_events(checked: DataFrame) -> DataFrame:
             num(F.element_at(F.col("_loc"), F.lit("longitude"))).alias("longitude"),
         ).alias("location"),
         text("device_id").alias("device_id"),
+        *keep,
     )
 
 

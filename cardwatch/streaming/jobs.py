@@ -15,8 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch import schemas
 from cardwatch.operators import outputs, scoring
-from cardwatch.operators.validate import check_payloads, clean_events, dead_letters, valid_events
+from cardwatch.operators.validate import check_payloads, clean_events
 from cardwatch.sources import sinks
 from cardwatch.sources.tables import read_stream
 from cardwatch.streaming.state import stream_features
@@ -86,12 +87,28 @@ SCORED_PASSTHROUGH = (
     "merchant_id",
     "merchant_category",
     "device_id",
+    "ingest_ts",
+    "payload",
+    "stage",
+    "errors",
 )
 
 
-def scored_stream(valid: DataFrame) -> DataFrame:
-    """Valid events with arrival-order features, rule scores and flags (location rebuilt)."""
-    featured = stream_features(valid, passthrough=SCORED_PASSTHROUGH, keep_position=True)
+def scored_stream(checked: DataFrame) -> DataFrame:
+    """Checked messages with arrival-order features, rule scores and flags for the valid ones.
+
+    Rejected messages ride along (``stage`` set, payload kept); valid ones drop their
+    payload before the shuffle.
+    """
+    from cardwatch.operators.validate import event_fields
+    from cardwatch.streaming.state import stream_features_with_rejects
+
+    rejected = F.col("stage").isNotNull()
+    rows = event_fields(
+        checked,
+        keep=(F.when(rejected, F.col("payload")).alias("payload"), F.col("stage"), F.col("errors")),
+    )
+    featured = stream_features_with_rejects(rows, SCORED_PASSTHROUGH)
     featured = featured.withColumn(
         "location", F.struct(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
     )
@@ -106,27 +123,32 @@ def score_stream(
     """The whole live job over raw messages: validate, keep features, score, write three tables.
 
     ``out`` receives ``raw_transactions/`` and ``fraud_alerts/`` (partitioned by UTC
-    event day and micro-batch id), ``dead_letters/`` and ``_checkpoints/``.  Each
-    micro-batch stamps one processing time on its transaction and alert rows and
-    replaces its own partitions, so a replayed batch writes the same rows once.
-    Returns the two queries (scoring, dead letters).
+    event day and micro-batch id), ``dead_letters/`` (by micro-batch id) and
+    ``_checkpoints/``.  One query parses each message once; each micro-batch stamps
+    one processing time on its transaction and alert rows and replaces its own
+    partitions of all three tables, so a replayed batch writes the same rows once.
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
     tx_path = os.path.join(out, "raw_transactions")
     alert_path = sinks.alerts_path_for(tx_path)
+    letters_path = os.path.join(out, "dead_letters")
     sinks.ensure_tables(spark, tx_path, alert_path)
     raw = read_stream(spark, source, "tx_payloads", max_files_per_trigger)
-    checked = check_payloads(raw)
-    scored = scored_stream(valid_events(checked))
+    scored = scored_stream(check_payloads(raw))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tx = outputs.project_transactions(batch, clock()).persist()
+        batch = batch.persist()
         try:
+            tx = outputs.project_transactions(batch.where(F.col("stage").isNull()), clock())
             sinks.write_transactions(tx, tx_path, batch_id=str(batch_id), replace=True)
             alerts = outputs.project_alerts(outputs.filter_alerts(tx))
             sinks.write_alerts(alerts, alert_path, batch_id=str(batch_id), replace=True)
+            letters = batch.where(F.col("stage").isNotNull()).select(
+                *[f.name for f in schemas.DEAD_LETTERS.fields]
+            )
+            sinks.write_dead_letters(letters, letters_path, batch_id=str(batch_id), replace=True)
         finally:
-            tx.unpersist()
+            batch.unpersist()
 
     writer = (
         scored.writeStream.foreachBatch(write_batch)
@@ -134,18 +156,7 @@ def score_stream(
         .queryName("score_stream")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    scoring_query = writer.start()
-    letters = dead_letters(checked)
-    dl_writer = (
-        letters.writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", "dead_letters"))
-        .outputMode("append")
-        .queryName("score_stream_dead_letters")
-    )
-    dl_writer = dl_writer.trigger(availableNow=True) if available_now else dl_writer
-    letters_query = dl_writer.start(os.path.join(out, "dead_letters"))
+    query = writer.start()
     if available_now:
-        scoring_query.awaitTermination()
-        letters_query.awaitTermination()
-    return scoring_query, letters_query
-
+        query.awaitTermination()
+    return query

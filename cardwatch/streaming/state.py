@@ -78,6 +78,55 @@ def _update(window_us: int):
     return run
 
 
+def _update_or_pass(window_us: int, whole_numbers: list):
+    update = _update(window_us)
+
+    def run(key, pdfs, state):
+        if key[0] is None:
+            # Rejected messages carry no card: passed through, state untouched.
+            pdf = pd.concat(list(pdfs), ignore_index=True)
+            for c in whole_numbers:
+                pdf[c] = pdf[c].fillna(0).astype("int64")
+            n = len(pdf)
+            yield pdf.assign(
+                tx_count_10m=np.zeros(n, dtype=np.int64),
+                sum_us=np.zeros(n, dtype=np.int64),
+                prev_lat=np.full(n, np.nan),
+                prev_lon=np.full(n, np.nan),
+                prev_ts_us=np.zeros(n, dtype=np.int64),
+                has_prev=np.zeros(n, dtype=bool),
+            )
+            return
+        yield from update(key, pdfs, state)
+
+    return run
+
+
+def stream_features_with_rejects(
+    rows: DataFrame, passthrough, window_seconds: int = config.WINDOW_SECONDS
+) -> DataFrame:
+    """Like :func:`stream_features` over valid and rejected messages together.
+
+    Rows whose ``stage`` is set are grouped under a NULL key and pass through
+    untouched, so one streaming query both keeps feature state and carries the
+    dead letters, and each message is parsed once.
+    """
+    from pyspark.sql import functions as F
+
+    kernel_in, stamps = to_kernel_input(rows, passthrough)
+    kernel_in = kernel_in.withColumn("_key", F.when(F.col("stage").isNull(), F.col("card_id")))
+    whole = [n for n, t in kernel_in.dtypes if t in ("bigint", "int")]
+    out_schema = ", ".join(f"`{n}` {t}" for n, t in kernel_in.dtypes) + ", " + REPLAY_FIELDS
+    replayed = kernel_in.groupBy("_key").applyInPandasWithState(
+        _update_or_pass(window_seconds * MICROS, whole),
+        out_schema,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return from_kernel_output(replayed, passthrough, stamps, keep_position=True)
+
+
 def stream_features(
     events: DataFrame,
     passthrough=("arrival_seq", "transaction_id", "card_id", "timestamp", "amount"),
