@@ -126,16 +126,24 @@ def _write(df: DataFrame, path: str, batch_id: str, replace: bool) -> None:
 
 
 def write_transactions(
-    df: DataFrame, path: str, batch_id: str = "append", replace: bool = False
+    df: DataFrame, path: str, batch_id: str = "append", replace: bool = False, check_table: bool = True
 ) -> None:
-    """Append transaction rows to an existing table (or replace this batch's partitions)."""
-    _require_table(df.sparkSession, path, schemas.TRANSACTIONS)
+    """Append transaction rows to an existing table (or replace this batch's partitions).
+
+    ``check_table=False`` skips the existence check, for a job that ensured the
+    table once at start-up and then writes every micro-batch.
+    """
+    if check_table:
+        _require_table(df.sparkSession, path, schemas.TRANSACTIONS)
     _write(checked_rows(df, schemas.TRANSACTIONS, schemas.TRANSACTIONS_REQUIRED), path, batch_id, replace)
 
 
-def write_alerts(df: DataFrame, path: str, batch_id: str = "append", replace: bool = False) -> None:
+def write_alerts(
+    df: DataFrame, path: str, batch_id: str = "append", replace: bool = False, check_table: bool = True
+) -> None:
     """Append alert rows to an existing table (or replace this batch's partitions)."""
-    _require_table(df.sparkSession, path, schemas.ALERTS)
+    if check_table:
+        _require_table(df.sparkSession, path, schemas.ALERTS)
     _write(checked_rows(df, schemas.ALERTS, schemas.ALERTS_REQUIRED), path, batch_id, replace)
 
 

@@ -140,9 +140,9 @@ def score_stream(
         batch = batch.persist()
         try:
             tx = outputs.project_transactions(batch.where(F.col("stage").isNull()), clock())
-            sinks.write_transactions(tx, tx_path, batch_id=str(batch_id), replace=True)
+            sinks.write_transactions(tx, tx_path, batch_id=str(batch_id), replace=True, check_table=False)
             alerts = outputs.project_alerts(outputs.filter_alerts(tx))
-            sinks.write_alerts(alerts, alert_path, batch_id=str(batch_id), replace=True)
+            sinks.write_alerts(alerts, alert_path, batch_id=str(batch_id), replace=True, check_table=False)
             letters = batch.where(F.col("stage").isNotNull()).select(
                 *[f.name for f in schemas.DEAD_LETTERS.fields]
             )
