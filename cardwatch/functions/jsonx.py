@@ -14,7 +14,7 @@ at any depth.  Two gaps remain and are closed here without leaving the JVM:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON string token, or a JSON number token (used only on text that parsed).
@@ -41,17 +41,8 @@ _KINDS = {
 _MAYBE_HUGE = r"[eE][+]?[0-9]{3}|[0-9]{200}"
 
 
-def strict_json(text: Column) -> Column:
-    """Parse ``text`` as strict RFC 8259 JSON; a variant, or SQL NULL when not strict JSON."""
-    tag = F.md5(F.coalesce(text, F.lit("")))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), tag, F.lit('"]')))
-    one_value = (
-        wrapped.isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "string") == tag)
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    value = F.try_variant_get(wrapped, "$[0]", "variant")
-    overflow = F.when(
+def _overflows(text: Column) -> Column:
+    return F.when(
         text.rlike(_MAYBE_HUGE),
         F.exists(
             F.regexp_extract_all(text, F.lit(_TOKEN), 0),
@@ -59,7 +50,46 @@ def strict_json(text: Column) -> Column:
             & (F.abs(tok.try_cast("double")) == F.lit(float("inf"))),
         ),
     ).otherwise(F.lit(False))
-    return F.when(one_value & ~overflow, value)
+
+
+def _wrapped(text: Column, tag: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), tag, F.lit('"]')))
+
+
+def _value(wrapped: Column, tag: Column, text: Column) -> Column:
+    one_value = (
+        wrapped.isNotNull()
+        & (F.try_variant_get(wrapped, "$[1]", "string") == tag)
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    )
+    return F.when(one_value & ~_overflows(text), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def strict_json(text: Column) -> Column:
+    """Parse ``text`` as strict RFC 8259 JSON; a variant, or SQL NULL when not strict JSON.
+
+    As one expression this parses the text more than once; on DataFrames prefer
+    :func:`with_strict_json`, which parses each row once.
+    """
+    tag = F.md5(F.coalesce(text, F.lit("")))
+    return _value(_wrapped(text, tag), tag, text)
+
+
+def with_strict_json(df: DataFrame, text: Column, out: str, when: Column | None = None) -> DataFrame:
+    """Add column ``out``: ``text`` parsed as strict JSON (see :func:`strict_json`).
+
+    The wrapped parse and its tag are computed once per row behind a generator,
+    which the optimizer cannot inline into the later checks.  With ``when``, rows
+    where it is false get NULL without being parsed.
+    """
+    tag = F.md5(F.coalesce(text, F.lit("")))
+    wrapped = _wrapped(text, tag) if when is None else F.when(when, _wrapped(text, tag))
+    step = df.select(
+        "*", F.inline(F.array(F.struct(tag.alias("_json_tag"), wrapped.alias("_json_wrapped"))))
+    )
+    value = _value(F.col("_json_wrapped"), F.col("_json_tag"), text)
+    step = step.select(*df.columns, F.inline(F.array(F.struct(value.alias(out)))))
+    return step
 
 
 def json_kind(v: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import config
-from cardwatch.functions.jsonx import as_array, json_kind, strict_json
+from cardwatch.functions.jsonx import as_array, json_kind, with_strict_json
 
 
 def feature_array(amount: Column = None) -> Column:
@@ -83,7 +83,7 @@ def with_prediction_probability(df: DataFrame, response: str = "response", out:
     from cardwatch.operators.validate import computed_once
 
     cols = df.columns
-    step = computed_once(df, {"_doc": strict_json(F.col(response))})
+    step = with_strict_json(df, F.col(response), "_doc")
     step = computed_once(step, {"_items": as_array(F.when(json_kind(F.col("_doc")) == "array", F.col("_doc")))})
     step = computed_once(step, {"_first": F.try_element_at(F.col("_items"), F.lit(1))})
     step = computed_once(step, {"_fkind": json_kind(F.col("_first"))})

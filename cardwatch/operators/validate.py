@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import config
-from cardwatch.functions.jsonx import as_object, json_kind, strict_json
+from cardwatch.functions.jsonx import as_object, json_kind, with_strict_json
 from cardwatch.functions.timex import parse_iso_instant
 
 ALLOWED_FIELDS = config.REQUIRED_FIELDS + config.OPTIONAL_FIELDS
@@ -53,8 +53,8 @@ def computed_once(df: DataFrame, columns: dict) -> DataFrame:
 def decode_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``utf8_ok``, the parsed JSON value ``doc`` (NULL unless strict JSON) and ``root_type``."""
     text = F.col("payload").cast("string")
-    utf8_ok = F.is_valid_utf8(text)
-    step = computed_once(payloads, {"utf8_ok": utf8_ok, "doc": F.when(utf8_ok, strict_json(text))})
+    step = computed_once(payloads, {"utf8_ok": F.is_valid_utf8(text)})
+    step = with_strict_json(step, text, "doc", when=F.col("utf8_ok"))
     return step.select("*", json_kind(F.col("doc")).alias("root_type"))
 
 
