@@ -248,3 +248,36 @@ def test_replayed_micro_batch_replaces_its_output(spark, small_root):
     ok, diff = same_rows(before, after)
     assert ok, diff
     assert str(last) in os.listdir(commits)
+
+
+def test_model_scores_match_in_batch_and_on_a_stream(spark, small_root):
+    from pyspark.ml import PipelineModel
+
+    from cardwatch.operators.scoring import with_model_fallback
+    from cardwatch.operators.training import positive_probability
+    from cardwatch.plans import training as jobs_training
+    from cardwatch.sources.tables import read_stream
+
+    _, path = jobs_training.fitted_model(spark, small_root)
+    model = PipelineModel.load(path)
+
+    def scored(rows):
+        probs = positive_probability(model, rows, "p")
+        return with_model_fallback(probs, F.col("p"), "m").select("row_id", "fraud_probability", "model_version")
+
+    def exact(df):
+        return {r.row_id: (r.fraud_probability, r.model_version) for r in df.collect()}
+
+    batch = exact(scored(read_table(spark, small_root, "training_rows")))
+    assert batch == exact(scored(read_table(spark, small_root, "training_rows")))
+    work = fresh_dir(spark, "test-model-stream")
+    stream = read_stream(spark, os.path.join(small_root, "training_rows.parquet"), "training_rows")
+    query = (
+        scored(stream).writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(work, "ckpt"))
+        .trigger(availableNow=True)
+        .start(os.path.join(work, "out"))
+    )
+    query.awaitTermination()
+    streamed = exact(spark.read.parquet(os.path.join(work, "out")))
+    assert streamed == batch
