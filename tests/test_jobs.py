@@ -281,3 +281,27 @@ def test_model_scores_match_in_batch_and_on_a_stream(spark, small_root):
     query.awaitTermination()
     streamed = exact(spark.read.parquet(os.path.join(work, "out")))
     assert streamed == batch
+
+
+def test_in_order_cards_never_disagree(spark, small_root):
+    from pyspark.sql import Window
+
+    valid = events.valid_card_events(spark, small_root)
+    by_arrival = Window.partitionBy("card_id").orderBy("arrival_seq")
+    late = valid.select(
+        "card_id", (F.col("timestamp") < F.max("timestamp").over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))).alias("late")
+    )
+    disordered = {r.card_id for r in late.where("late").select("card_id").distinct().collect()}
+    flagged = {r.card_id for r in events.feature_mode_disagreement(spark, small_root).select("card_id").distinct().collect()}
+    assert flagged <= disordered
+    assert flagged
+
+
+def test_ingest_stream_equals_batch(spark, small_root):
+    from cardwatch.plans import jobs
+
+    streamed = jobs.ingest_stream(spark, small_root)
+    batch = read_table(spark, small_root, "tx_payloads").select("arrival_seq", "payload", "ingest_ts")
+    got = {r.arrival_seq: (bytes(r.payload), r.ingest_ts) for r in streamed.collect()}
+    want = {r.arrival_seq: (bytes(r.payload), r.ingest_ts) for r in batch.collect()}
+    assert got == want and streamed.count() == batch.count()
