@@ -52,7 +52,7 @@ ORDERED = {"audit_features", "suspicious_transactions"}
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_sql(spark, name, scale):
     from compare import data_dir
 
     root = data_dir(scale)

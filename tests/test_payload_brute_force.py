@@ -120,7 +120,7 @@ def expected(body: bytes):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_validation_matches_python_reference(spark, scale):
+def test_validation_match_plain_python(spark, scale):
     from compare import data_dir
 
     root = data_dir(scale)
@@ -150,7 +150,7 @@ def python_probability(text):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_predictions_match_python_reference(spark, scale):
+def test_predictions_match_plain_python(spark, scale):
     from compare import data_dir
 
     root = data_dir(scale)
@@ -163,7 +163,7 @@ def _minute(ts: dt.datetime) -> dt.datetime:
     return ts.replace(second=0, microsecond=0)
 
 
-def test_reject_rollups_match_python_reference(spark, small_root):
+def test_reject_rollups_match_plain_python(spark, small_root):
     from collections import Counter
 
     rows = read_table(spark, small_root, "tx_payloads").collect()
@@ -176,7 +176,7 @@ def test_reject_rollups_match_python_reference(spark, small_root):
     assert summary == {k: (n, n / len(rows)) for k, n in per_code.items()}
 
 
-def test_endpoint_failure_rate_matches_python_reference(spark, small_root):
+def test_endpoint_failure_rate_match_plain_python(spark, small_root):
     from collections import defaultdict
 
     calls = read_table(spark, small_root, "model_responses").collect()
