@@ -10,7 +10,7 @@ copy of an id into one sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import config, schemas
@@ -208,3 +208,24 @@ def notify_latency(alerts: DataFrame, target_seconds: float = 120.0, accuracy: i
             F.col("_q")[1].alias("p99_seconds"),
         )
     )
+
+
+def scorer_share_by_day(history: DataFrame) -> DataFrame:
+    """Per UTC event day and scorer: rows, their share of the day, and the scorer's flag rate.
+
+    A jump in the fallback scorer's share shows when the model endpoint was failing.
+    A NULL scorer is its own group.  The day totals come from a window over the
+    (day, scorer) aggregate, which holds one row per scorer and day.
+    """
+    per = history.groupBy(utc_date(F.col("timestamp")).alias("event_date"), "model_version").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("is_fraud") == F.lit(True), 1)).alias("flagged"),
+    )
+    day = Window.partitionBy("event_date")
+    return per.select(
+        "event_date",
+        "model_version",
+        "rows",
+        (F.col("rows") / F.sum("rows").over(day)).alias("share_of_day"),
+        (F.col("flagged") / F.col("rows")).alias("flag_rate"),
+    )

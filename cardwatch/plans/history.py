@@ -87,3 +87,8 @@ def fraud_volume_alert(spark: SparkSession, root: str, threshold: int = 20) -> D
 def notify_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per event day, how many fraud alerts were written within two minutes of the event."""
     return audit.notify_latency(read_table(spark, root, "alert_history"))
+
+
+def scorer_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, the share of stored rows each scorer produced and its flag rate."""
+    return audit.scorer_share_by_day(read_table(spark, root, "txn_history"))

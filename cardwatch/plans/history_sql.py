@@ -80,3 +80,13 @@ SELECT CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS event_date, count(
        count(*) FILTER (WHERE (epoch_us(processed_timestamp) - epoch_us("timestamp")) / 1e6 <= 120)
          AS within_target
 FROM alert_history GROUP BY 1"""
+
+SCORER_SHARE_BY_DAY_SQL = """
+WITH per AS (
+  SELECT CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS event_date, model_version,
+         count(*) AS rows, count(*) FILTER (WHERE is_fraud) AS flagged
+  FROM txn_history GROUP BY 1, 2
+)
+SELECT event_date, model_version, rows, rows / sum(rows) OVER (PARTITION BY event_date) AS share_of_day,
+       flagged / rows AS flag_rate
+FROM per"""

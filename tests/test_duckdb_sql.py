@@ -25,6 +25,7 @@ CASES = {
     "daily_fraud_summary": (history.daily_fraud_summary, history_sql.DAILY_FRAUD_SUMMARY_SQL),
     "rule_model_agreement": (history.rule_model_agreement, history_sql.RULE_MODEL_AGREEMENT_SQL),
     "fraud_volume_alert": (history.fraud_volume_alert, history_sql.FRAUD_VOLUME_ALERT_SQL),
+    "scorer_share_by_day": (history.scorer_share_by_day, history_sql.SCORER_SHARE_BY_DAY_SQL),
     "card_features": (events.card_features, events_sql.CARD_FEATURES_SQL),
     "previous_position": (events.previous_position, events_sql.PREVIOUS_POSITION_SQL),
     "travel_distance": (events.travel_distance, events_sql.TRAVEL_DISTANCE_SQL),
