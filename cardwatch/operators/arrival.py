@@ -6,123 +6,113 @@ older than ``t`` are evicted for good, the new entry is added, and the count and
 exact sum of what is kept are the features.  Entries *later* than ``t`` stay, so
 late rows see newer ones.  The previous position is that of the previous arrival.
 
-The state transition is :func:`replay_card`.  In batch it runs in
-``mapInPandas`` over partitions hashed by card and sorted by
-``(card_id, arrival_seq)``, streaming row batches through bounded state (a heap of
-live entries and the last position) instead of materialising any card's rows.
-A card too large for one task switches the batch job to the exact chunked
-algorithm in :mod:`cardwatch.operators.arrival_split`.
-The streaming job calls the same function from ``applyInPandasWithState``.
-Distances and flags are computed afterwards by the same Column expressions as
-event-time mode.
+The state transition is :func:`replay_card`, in array steps.  The batch job calls it
+for each chunk of a card (:mod:`cardwatch.operators.arrival_split`), the streaming job
+from ``applyInPandasWithState``.  Distances and flags are computed afterwards by the
+same Column expressions as event-time mode.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch import config
 from cardwatch.functions.money import to_micros
 from cardwatch.operators.features import finish_features
 
 MICROS = 1_000_000
 
 
+UNIT = 1_000_000_000  # sums are carried as UNIT * high + low, so they cannot overflow
+SLICE_ROWS = 1 << 16  # rows replayed at once; bounds the working arrays
+
+
+def _no_rows() -> np.ndarray:
+    return np.zeros(0, np.int64)
+
+
 @dataclass
 class CardState:
-    """Live rolling entries (a min-heap on event time) and the last arrival's position."""
+    """Live rolling entries (times and amounts) and the last arrival's position."""
 
-    entries: list = field(default_factory=list)
-    total: int = 0
+    ts: np.ndarray = field(default_factory=_no_rows)
+    amounts: np.ndarray = field(default_factory=_no_rows)
     last: tuple | None = None  # (lat, lon, ts_us)
 
 
-def replay_card(state: CardState, ts_us, amt_us, lat, lon, window_us: int):
+def _first_above(ts: np.ndarray, start: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """For each start, the first position from there on with ``ts`` above its limit (or the length).
+
+    Maxima over spans of doubling length let every search skip ahead in ``log2(n)`` steps.
+    """
+    tables, span = [ts], 1
+    while 2 * span <= len(ts):
+        tables.append(np.maximum(tables[-1][:-span], tables[-1][span:]))
+        span *= 2
+    at = start.copy()
+    for table in reversed(tables):
+        inside = at + span <= len(ts)
+        skip = inside & (table[np.where(inside, at, 0)] <= limit)
+        at += span * skip
+        span //= 2
+    return at
+
+
+def _replay_slice(state: CardState, ts, amounts, lat, lon, window_us: int):
+    n, kept = len(ts), len(state.ts)
+    every_ts = np.concatenate((state.ts, ts))
+    every_amount = np.concatenate((state.amounts, amounts))
+    start = np.concatenate((np.zeros(kept, np.int64), np.arange(1, n + 1)))
+    dies = _first_above(ts, start, every_ts + window_us)
+    count = kept + np.arange(1, n + 1) - np.cumsum(np.bincount(dies, minlength=n + 1)[:n])
+
+    def total(part: np.ndarray) -> np.ndarray:
+        # Weights are doubles: exact, as a slice's parts add up to less than 2**53.
+        gone = np.bincount(dies, part.astype(float), n + 1)[:n].astype(np.int64)
+        return part[:kept].sum() + np.cumsum(part[kept:]) - np.cumsum(gone)
+
+    first = state.last or (np.nan, np.nan, 0)
+    previous = [np.concatenate(([x], v[:-1])) for x, v in zip(first, (lat, lon, ts), strict=True)]
+    has_previous = np.ones(n, bool)
+    has_previous[0] = state.last is not None
+    alive = dies == n
+    out = (count, total(every_amount // UNIT), total(every_amount % UNIT), *previous[:2],
+           previous[2].astype(np.int64), has_previous)
+    state.ts, state.amounts = every_ts[alive], every_amount[alive]
+    state.last = (float(lat[-1]), float(lon[-1]), int(ts[-1]))
+    return out
+
+
+def replay_card(state: CardState, ts_us, amt_us, lat, lon, window_us: int) -> dict:
     """Advance one card's state over its rows in arrival order.
 
-    Returns arrays (count, sum in micro-units, prev lat, prev lon, prev ts_us,
-    has_prev) aligned with the input rows.
+    Returns the ``REPLAY_FIELDS`` columns, aligned with the input rows.
     """
-    n = len(ts_us)
-    count = np.empty(n, dtype=np.int64)
-    total_out = np.empty(n, dtype=np.int64)
-    prev_lat = np.full(n, np.nan)
-    prev_lon = np.full(n, np.nan)
-    prev_ts = np.zeros(n, dtype=np.int64)
-    has_prev = np.zeros(n, dtype=bool)
-    entries = state.entries
-    total = state.total
-    last = state.last
-    for i in range(n):
-        t = int(ts_us[i])
-        a = int(amt_us[i])
-        horizon = t - window_us
-        while entries and entries[0][0] < horizon:
-            total -= heapq.heappop(entries)[1]
-        heapq.heappush(entries, (t, a))
-        total += a
-        count[i] = len(entries)
-        total_out[i] = total
-        if last is not None:
-            prev_lat[i], prev_lon[i], prev_ts[i] = last
-            has_prev[i] = True
-        last = (float(lat[i]), float(lon[i]), t)
-    state.total = total
-    state.last = last
-    return count, total_out, prev_lat, prev_lon, prev_ts, has_prev
-
-
-def _replay_partition(window_us: int):
-    def run(batches):
-        card = None
-        state = CardState()
-        for pdf in batches:
-            cards = pdf["card_id"].to_numpy()
-            ts = pdf["ts_us"].to_numpy()
-            amt = pdf["amt_us"].to_numpy()
-            lat = pdf["lat"].to_numpy(dtype=float, na_value=np.nan)
-            lon = pdf["lon"].to_numpy(dtype=float, na_value=np.nan)
-            n = len(pdf)
-            outs = [np.empty(n, dtype=np.int64), np.empty(n, dtype=np.int64), np.empty(n),
-                    np.empty(n), np.empty(n, dtype=np.int64), np.empty(n, dtype=bool)]
-            start = 0
-            while start < n:
-                if cards[start] != card:
-                    card = cards[start]
-                    state = CardState()
-                end = start
-                while end < n and cards[end] == card:
-                    end += 1
-                res = replay_card(state, ts[start:end], amt[start:end], lat[start:end],
-                                  lon[start:end], window_us)
-                for o, r in zip(outs, res):
-                    o[start:end] = r
-                start = end
-            yield pdf.assign(
-                tx_count_10m=outs[0],
-                sum_us=outs[1],
-                prev_lat=outs[2],
-                prev_lon=outs[3],
-                prev_ts_us=outs[4],
-                has_prev=outs[5],
-            )
-
-    return run
+    ts, amounts = np.asarray(ts_us, np.int64), np.asarray(amt_us, np.int64)
+    parts = [
+        _replay_slice(state, ts[a:b], amounts[a:b], lat[a:b], lon[a:b], window_us)
+        for a in range(0, len(ts), SLICE_ROWS)
+        for b in (min(a + SLICE_ROWS, len(ts)),)
+    ]
+    columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [_no_rows()] * 7
+    return dict(zip(REPLAY_NAMES, columns, strict=True))
 
 
+REPLAY_NAMES = ("tx_count_10m", "sum_high", "sum_low", "prev_lat", "prev_lon", "prev_ts_us", "has_prev")
 REPLAY_FIELDS = (
-    "tx_count_10m long, sum_us long, prev_lat double, prev_lon double, "
+    "tx_count_10m long, sum_high long, sum_low long, prev_lat double, prev_lon double, "
     "prev_ts_us long, has_prev boolean"
 )
 
 
-def to_kernel_input(events: DataFrame, passthrough) -> tuple[DataFrame, list]:
-    """Project the kernel's input: passthrough columns (timestamps as micros) and keys."""
+def to_kernel_input(events: DataFrame, passthrough, amount: Column | None = None) -> tuple[DataFrame, list]:
+    """Project the kernel's input: passthrough columns (timestamps as micros) and keys.
+
+    ``amount`` replaces the amount that goes into the sums.
+    """
     types = dict(events.dtypes)
     stamps = [c for c in passthrough if types.get(c) == "timestamp"]
     cols = [
@@ -135,7 +125,7 @@ def to_kernel_input(events: DataFrame, passthrough) -> tuple[DataFrame, list]:
         F.col("location.latitude").alias("lat"),
         F.col("location.longitude").alias("lon"),
         F.unix_micros("timestamp").alias("ts_us"),
-        to_micros(F.col("amount")).alias("amt_us"),
+        to_micros(F.col("amount") if amount is None else amount).alias("amt_us"),
     ]
     return events.select(*cols), stamps
 
@@ -148,7 +138,8 @@ def from_kernel_output(replayed: DataFrame, passthrough, stamps, keep_position:
     featured = replayed.select(
         *[(F.timestamp_micros(c).alias(c) if c in stamps else F.col(c)) for c in passthrough],
         "tx_count_10m",
-        "sum_us",
+        "sum_high",
+        "sum_low",
         "lat",
         "lon",
         "ts_us",
@@ -162,51 +153,5 @@ def from_kernel_output(replayed: DataFrame, passthrough, stamps, keep_position:
         ).alias("_prev"),
     )
     out = tuple(passthrough) + (("lat", "lon") if keep_position else ())
-    return finish_features(featured, out, F.col("sum_us").cast("decimal(38,0)") / F.lit(MICROS))
-
-
-def arrival_order_features(
-    events: DataFrame,
-    passthrough=("arrival_seq", "transaction_id", "card_id", "timestamp", "amount"),
-    window_seconds: int = config.WINDOW_SECONDS,
-    num_partitions: int | None = None,
-    max_card_rows: int = 1_000_000,
-) -> DataFrame:
-    """Arrival-order features of valid events, one row per input row.
-
-    Output columns: ``passthrough`` then the same feature columns as
-    :func:`cardwatch.operators.features.event_time_features`.
-
-    The largest card's row count is measured first (a column-pruned count per
-    card).  When every card fits in ``max_card_rows``, each card is replayed in
-    one pass: one shuffle by card, the row's own columns travel through the
-    kernel, and no join is needed.  When a card is larger, the exact chunked
-    algorithm of :mod:`cardwatch.operators.arrival_split` spreads it over tasks of
-    at most ``max_card_rows`` queue positions each.
-    """
-    largest = events.groupBy("card_id").count().agg(F.max("count")).first()[0] or 0
-    if largest > max_card_rows:
-        from cardwatch.operators.arrival_split import arrival_order_features_split
-
-        return arrival_order_features_split(events, passthrough, window_seconds, chunk_size=max_card_rows)
-    return replay_by_card(events, passthrough, window_seconds, num_partitions)
-
-
-def replay_by_card(
-    events: DataFrame,
-    passthrough=("arrival_seq", "transaction_id", "card_id", "timestamp", "amount"),
-    window_seconds: int = config.WINDOW_SECONDS,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Arrival-order features with each card replayed in one pass through bounded state."""
-    kernel_in, stamps = to_kernel_input(events, passthrough)
-    spread = (
-        kernel_in.repartition(num_partitions, "card_id")
-        if num_partitions
-        else kernel_in.repartition("card_id")
-    )
-    out_schema = ", ".join(f"`{n}` {t}" for n, t in kernel_in.dtypes) + ", " + REPLAY_FIELDS
-    replayed = spread.sortWithinPartitions("card_id", "arrival_seq").mapInPandas(
-        _replay_partition(window_seconds * MICROS), out_schema
-    )
-    return from_kernel_output(replayed, passthrough, stamps)
+    total = F.col("sum_high").cast("decimal(20,0)") * F.lit(UNIT) + F.col("sum_low")
+    return finish_features(featured, out, total.cast("decimal(38,0)") / F.lit(MICROS))

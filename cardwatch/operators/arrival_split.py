@@ -1,4 +1,4 @@
-"""Arrival-order features with a hot card spread over many tasks, exactly.
+"""Arrival-order features of a whole table, exactly, with every card spread over many tasks.
 
 Each card's rows are cut into chunks of ``arrival_seq`` (``chunk_size`` queue
 positions each), and every (card, chunk) is one group.  An entry ``j`` (time
@@ -34,6 +34,7 @@ from cardwatch import config
 from cardwatch.session import checkpoint_root
 from cardwatch.operators.arrival import (
     REPLAY_FIELDS,
+    UNIT,
     CardState,
     from_kernel_output,
     replay_card,
@@ -67,26 +68,30 @@ def _group_kernel(window_us: int, columns: list):
             own["lon"].to_numpy(dtype=float, na_value=np.nan),
             window_us,
         )
-        count, total = res[0].copy(), res[1].copy()
         if len(carried):
-            count += int(carried["_aux_count"].sum())
-            total += int(carried["_aux_sum"].sum())
+            res["tx_count_10m"] += int(carried["_aux_count"].sum())
+            res["sum_high"] += int(carried["_aux_high"].sum())
+            res["sum_low"] += int(carried["_aux_low"].sum())
         if len(dying):
             order = np.argsort(dying["ts_us"].to_numpy(dtype=np.int64), kind="stable")
             limits = dying["ts_us"].to_numpy(dtype=np.int64)[order] + window_us
             amounts = dying["amt_us"].to_numpy(dtype=np.int64)[order]
-            tail = np.concatenate([np.cumsum(amounts[::-1])[::-1], [0]])
             newest = np.maximum.accumulate(ts)
             first_alive = np.searchsorted(limits, newest, side="left")
-            count += len(limits) - first_alive
-            total += tail[first_alive]
-        names = ("tx_count_10m", "sum_us", "prev_lat", "prev_lon", "prev_ts_us", "has_prev")
-        out = own[columns].assign(**dict(zip(names, (count, total, *res[2:]))))
-        return out
+            res["tx_count_10m"] += len(limits) - first_alive
+            for name, part in (("sum_high", amounts // UNIT), ("sum_low", amounts % UNIT)):
+                res[name] += np.concatenate([np.cumsum(part[::-1])[::-1], [0]])[first_alive]
+        return own[columns].assign(**res)
 
     return run
 
 
+def _parts(sign):
+    """The amount, signed, as high and low parts that add up without overflow."""
+    high = F.floor(F.col("amt_us") / F.lit(UNIT).cast("decimal(10,0)")).cast("long")
+    return (high * sign).alias("high"), ((F.col("amt_us") - high * F.lit(UNIT)) * sign).alias("low")
+
+
 def _lifting_tables(chunks: DataFrame, levels: int) -> list[DataFrame]:
     """Per (card, idx): the newest time over chunks idx .. idx + 2^k - 1, for k = 0..levels."""
     by_card = Window.partitionBy("card_id").orderBy("idx")
@@ -103,13 +108,17 @@ def _lifting_tables(chunks: DataFrame, levels: int) -> list[DataFrame]:
     return tables
 
 
-def arrival_order_features_split(
+def arrival_order_features(
     events: DataFrame,
     passthrough=("arrival_seq", "transaction_id", "card_id", "timestamp", "amount"),
     window_seconds: int = config.WINDOW_SECONDS,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
 ) -> DataFrame:
-    """Arrival-order features, equal to the sequential replay, without a per-card task."""
+    """Arrival-order features of valid events, one row per input row.
+
+    Output columns: ``passthrough`` then the same feature columns as
+    :func:`cardwatch.operators.features.event_time_features`.
+    """
     window_us = window_seconds * MICROS
     checkpoint_root(events.sparkSession)
     kernel_in, stamps = to_kernel_input(events, passthrough)
@@ -164,7 +173,7 @@ def arrival_order_features_split(
             # Whole-number columns get 0, not NULL, so pandas keeps them as exact int64.
             fill = F.lit(0) if types[c] in ("bigint", "int") else F.lit(None)
             out.append(extra[c].alias(c) if c in extra else fill.cast(types[c]).alias(c))
-        for c, t in (("_kind", "int"), ("_aux_count", "long"), ("_aux_sum", "long")):
+        for c, t in (("_kind", "int"), ("_aux_count", "long"), ("_aux_high", "long"), ("_aux_low", "long")):
             out.append(extra[c].cast(t).alias(c) if c in extra else F.lit(0).cast(t).alias(c))
         return df.select(*out)
 
@@ -179,21 +188,21 @@ def arrival_order_features_split(
         },
     )
     marks = resolved.select(
-        "card_id", (F.col("idx") + 1).alias("at"), F.lit(1).alias("n"), F.col("amt_us").alias("s")
+        "card_id", (F.col("idx") + 1).alias("at"), F.lit(1).alias("n"), *_parts(F.lit(1))
     ).unionByName(
         resolved.where(F.col("_dies_in").isNotNull()).select(
-            "card_id", F.col("pos").alias("at"), F.lit(-1).alias("n"), (-F.col("amt_us")).alias("s")
+            "card_id", F.col("pos").alias("at"), F.lit(-1).alias("n"), *_parts(F.lit(-1))
         )
     )
-    marks = marks.groupBy("card_id", "at").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    marks = marks.groupBy("card_id", "at").agg(*[F.sum(c).alias(c) for c in ("n", "high", "low")])
+    by_index = Window.partitionBy("card_id").orderBy("idx")
     running = (
         chunks.select("card_id", "_chunk", "idx")
         .join(marks.withColumnRenamed("at", "idx"), ["card_id", "idx"], "left")
         .select(
             "card_id",
             "_chunk",
-            F.sum(F.coalesce("n", F.lit(0))).over(Window.partitionBy("card_id").orderBy("idx")).alias("n"),
-            F.sum(F.coalesce("s", F.lit(0))).over(Window.partitionBy("card_id").orderBy("idx")).alias("s"),
+            *[F.sum(F.coalesce(c, F.lit(0))).over(by_index).alias(c) for c in ("n", "high", "low")],
         )
         .where(F.col("n") != 0)
     )
@@ -204,7 +213,8 @@ def arrival_order_features_split(
             "_chunk": F.col("_chunk"),
             "_kind": F.lit(CARRIED),
             "_aux_count": F.col("n"),
-            "_aux_sum": F.col("s"),
+            "_aux_high": F.col("high"),
+            "_aux_low": F.col("low"),
         },
     )
     previous = typed(

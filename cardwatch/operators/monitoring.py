@@ -72,12 +72,13 @@ def lag_alert(samples: DataFrame, threshold: float = 60.0) -> DataFrame:
 
     Sustained for 60 s is one bucket, so every qualifying minute fires.
     """
-    per_job = (
-        lag_per_minute(samples)
-        .groupBy("job_name", "window_start", "window_end")
-        .agg(F.max("max_lag").alias("job_lag"))
+    return (
+        samples.where((F.col("metric") == "lag_seconds") & F.col("value").isNotNull())
+        .groupBy("job_name", F.window("ts", MINUTE).alias("window"))
+        .agg(F.max("value").alias("job_lag"))
+        .where(F.col("job_lag") > F.lit(threshold))
+        .select("job_name", *_bounds(), "job_lag")
     )
-    return per_job.where(F.col("job_lag") > F.lit(threshold))
 
 
 def sustained(

@@ -72,6 +72,11 @@ def flag_fraud(scored: DataFrame, threshold: float = config.FRAUD_THRESHOLD) ->
     return scored.select("*", flag(F.col("fraud_probability"), threshold).alias("is_fraud"))
 
 
+def by_rules(featured: DataFrame) -> DataFrame:
+    """Score and flag with the rules: the default scorer of the jobs."""
+    return flag_fraud(score_rules(featured))
+
+
 def with_prediction_probability(df: DataFrame, response: str = "response", out: str = "probability") -> DataFrame:
     """Add ``out``: the fraud probability in a raw prediction text, or NULL for a failed call.
 

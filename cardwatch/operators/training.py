@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import config
 from cardwatch.functions.money import round_cents
+from cardwatch.operators.scoring import with_model_fallback
 
 # Bits of the row hash that name a split bucket.  Buckets are counted per class;
 # only the one bucket that straddles the cut is ranked row by row.
@@ -66,22 +67,20 @@ def stratified_split(
     before = by_class.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     total = F.sum("_n").over(by_class)
     want = F.round(F.lit(test_share).cast("decimal(10,6)") * total, 0).cast("long")
-    cuts = buckets.select(
-        label_col, "_b", "_n",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-        want.alias("_want"),
-    ).select(
-        label_col,
-        "_b",
-        F.when(F.col("_before") + F.col("_n") <= F.col("_want"), F.lit("test"))
-        .when(F.col("_before") >= F.col("_want"), F.lit("train"))
-        .otherwise(F.lit("cut"))
-        .alias("_side"),
-        (F.col("_want") - F.col("_before")).alias("_take"),
+    # One row for each class: the bucket in which its test rows end, and how many it gives.
+    before_bucket = F.coalesce(F.sum("_n").over(before), F.lit(0))
+    cuts = (
+        buckets.select(label_col, "_b", "_n", before_bucket.alias("_before"), want.alias("_want"))
+        .where((F.col("_before") <= F.col("_want")) & (F.col("_want") < F.col("_before") + F.col("_n")))
+        .select(
+            F.col(label_col).alias("_label"), F.col("_b").alias("_cut"), (F.col("_want") - F.col("_before")).alias("_take")
+        )
     )
-    joined = keyed.join(cuts, [label_col, "_b"])
-    whole = joined.where(F.col("_side") != "cut").select(*rows.columns, F.col("_side").alias("split"))
-    ranked = joined.where(F.col("_side") == "cut").select(
+    joined = keyed.join(F.broadcast(cuts), F.col(label_col).eqNullSafe(F.col("_label")), "left")
+    side = F.when(F.col("_cut").isNull() | (F.col("_b") < F.col("_cut")), "test").otherwise("train")
+    at_cut = F.coalesce(F.col("_b") == F.col("_cut"), F.lit(False))
+    whole = joined.where(~at_cut).select(*rows.columns, side.alias("split"))
+    ranked = joined.where(at_cut).select(
         "*",
         F.row_number().over(Window.partitionBy(label_col, "_b").orderBy("_h", id_col)).alias("_r"),
     )
@@ -131,3 +130,14 @@ def positive_probability(model: PipelineModel, rows: DataFrame, out: str = "prob
     scored = model.transform(rows)
     prob = model.stages[-1].getProbabilityCol()
     return scored.select(*rows.columns, vector_to_array(F.col(prob))[1].alias(out))
+
+
+def model_scorer(spark: SparkSession, path: str, model_label: str):
+    """A scorer for the live job and the backfill: the model saved at ``path``, else the rules."""
+    model = PipelineModel.read().session(spark).load(path)
+
+    def score(featured: DataFrame) -> DataFrame:
+        scored = positive_probability(model, featured, "_model_probability")
+        return with_model_fallback(scored, F.col("_model_probability"), model_label).drop("_model_probability")
+
+    return score

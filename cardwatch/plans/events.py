@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import config
 from cardwatch.operators import outputs, scoring
-from cardwatch.operators.arrival import arrival_order_features
+from cardwatch.operators.arrival_split import arrival_order_features
 from cardwatch.operators.features import event_time_features
 from cardwatch.operators.monitoring import arrival_delay_by_hour
 from cardwatch.operators.validate import clean_events, invalid_events, write_quarantine
@@ -202,10 +202,9 @@ TRANSACTION_PASSTHROUGH = (
 )
 
 
-def transactions_from_events(events: DataFrame, processed_at=None) -> DataFrame:
-    """Valid events featured, rule-scored, flagged and flattened to the transaction row."""
-    featured = event_time_features(events, passthrough=TRANSACTION_PASSTHROUGH)
-    scored = scoring.flag_fraud(scoring.score_rules(featured))
+def transactions_from_events(events: DataFrame, processed_at=None, score=scoring.by_rules) -> DataFrame:
+    """Valid events featured, scored, flagged and flattened to the transaction row."""
+    scored = score(event_time_features(events, passthrough=TRANSACTION_PASSTHROUGH))
     return outputs.project_transactions(scored, processed_at)
 
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch import schemas
 from cardwatch.functions.timex import utc_date
@@ -30,31 +29,48 @@ def audit_fraud(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_history(spark: SparkSession, root: str) -> DataFrame:
-    """The stored transaction table rewritten with one row per transaction id.
+    """The stored transactions, kept as a day-partitioned table, after its duplicates are repaired."""
+    path = f"{fresh_dir(spark, 'dedupe_history')}/txn_history"
+    history = read_table(spark, root, "txn_history").withColumn("event_date", utc_date(F.col("timestamp")))
+    history.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+    repair_history(spark, path)
+    return read_history(spark, path).drop("event_date")
 
-    The deduplicated rows replace each affected event day of a day-partitioned
-    copy in one commit (see :func:`rewrite_history`); the result is read back.
-    """
-    path = os.path.join(fresh_dir(spark, "dedupe_history"), "txn_history")
-    rewrite_history(read_table(spark, root, "txn_history"), path)
-    return spark.read.parquet(path).select(*[f.name for f in schemas.TRANSACTIONS.fields])
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """A day-partitioned transaction table with its ``event_date``."""
+    schema = T.StructType([*schemas.TRANSACTIONS.fields, T.StructField("event_date", T.DateType())])
+    return spark.read.schema(schema).parquet(path)
 
-def rewrite_history(history: DataFrame, path: str) -> None:
-    """Replace each affected event-day partition of the table at ``path`` with deduplicated rows.
 
-    The deduplicated rows are checkpointed first, which cuts their lineage from
-    the table being overwritten; the write then replaces exactly the days present,
-    in one job commit, through dynamic partition overwrite.
+def repair_history(spark: SparkSession, path: str) -> None:
+    """Leave one row per transaction id in the day-partitioned table at ``path``, in place.
+
+    Only days that hold a copy of a repeated id are read again and rewritten.  Their new
+    rows are checkpointed first, which cuts them from the files being replaced.  A day
+    whose rows were all copies of another day's is left empty.
     """
-    deduped = audit.dedupe_history(history).checkpoint(eager=True)
+    table = read_history(spark, path)
+    repeated = table.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.collect_set("event_date").alias("days")
+    )
+    days = [r.day for r in repeated.where("rows > 1").select(F.explode("days").alias("day")).distinct().collect()]
+    if not days:
+        return
+    affected = table.where(F.col("event_date").isin(days)).drop("event_date")
+    once = audit.dedupe_history(affected).withColumn("event_date", utc_date(F.col("timestamp")))
+    once = once.checkpoint(eager=True)
     (
-        deduped.select("*", utc_date(F.col("timestamp")).alias("event_date"))
+        once.hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(path)
     )
+    left = {r.event_date for r in once.select("event_date").distinct().collect()}
+    for day in set(days) - left:
+        empty = once.where(F.lit(False)).drop("event_date")
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/event_date={day}")
 
 
 def reconcile_alerts(spark: SparkSession, root: str) -> DataFrame:

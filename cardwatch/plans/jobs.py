@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch import schemas
 from cardwatch.operators.audit import dedupe_first_arrival
+from cardwatch.operators.training import model_scorer
 from cardwatch.operators.validate import dead_letters
-from cardwatch.plans import events, payloads
+from cardwatch.plans import events, payloads, training
 from cardwatch.session import fresh_dir
 from cardwatch.sources import sinks
 from cardwatch.sources.tables import read_table, table_path
@@ -56,6 +57,31 @@ def score_batch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+MODEL_LABEL = "gbt-fraud-model"
+
+
+def score_stream_with_model(spark: SparkSession, root: str) -> DataFrame:
+    """The live job scored by a model trained on the labelled rows; the transaction table it wrote."""
+    _, model_path = training.fitted_model(spark, root)
+    out = fresh_dir(spark, "score_stream_with_model")
+    score = model_scorer(spark, model_path, MODEL_LABEL)
+    streams.score_stream(spark, table_path(root, "tx_payloads"), out, score=score)
+    return sinks.read_written(spark, os.path.join(out, "raw_transactions"), schemas.TRANSACTIONS).drop(
+        "event_date"
+    )
+
+
+def score_batch_with_model(spark: SparkSession, root: str) -> DataFrame:
+    """The backfill scored by a model trained on the labelled rows; the transaction table it wrote."""
+    _, model_path = training.fitted_model(spark, root)
+    out = fresh_dir(spark, "score_batch_with_model")
+    score = model_scorer(spark, model_path, MODEL_LABEL)
+    payloads.score_batch_job(spark, read_table(spark, root, "tx_payloads"), out, score=score)
+    return sinks.read_written(spark, os.path.join(out, "raw_transactions"), schemas.TRANSACTIONS).drop(
+        "event_date"
+    )
+
+
 def sink_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Append the transaction rows of the typed feed to a new table and read it back."""
     path = os.path.join(fresh_dir(spark, "sink_transactions"), "raw_transactions")

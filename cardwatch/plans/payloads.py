@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import monitoring, outputs
+from cardwatch.operators import monitoring, outputs, scoring
 from cardwatch.operators.validate import check_payloads, dead_letters, valid_events
 from cardwatch.plans.events import transactions_from_events
 from cardwatch.sources import sinks
@@ -107,22 +107,25 @@ def ingest_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_batch_job(
-    spark: SparkSession, payloads: DataFrame, out: str, run_id: str = "backfill", processed_at=None
+    spark: SparkSession, payloads: DataFrame, out: str, run_id: str = "backfill", processed_at=None,
+    score=scoring.by_rules, alerts_path: str | None = None,
 ) -> None:
     """Backfill: validate, feature in event time, score and write all three tables under ``out``.
 
-    A rerun with the same ``run_id`` replaces its own partitions instead of adding
-    rows twice.  The validated messages are checkpointed once so the valid and the
+    A rerun with the same ``run_id`` replaces all that its earlier run wrote, days that
+    no longer occur included.  ``score`` and ``alerts_path`` are as in the live job.  The validated messages are checkpointed once so the valid and the
     rejected branches do not parse the payloads twice.
     """
     checked = check_payloads(payloads).select(
-        "arrival_seq", "payload", "ingest_ts", "stage", "errors", "_m", "_loc", "event_ts"
+        "arrival_seq",
+        F.when(F.col("stage").isNotNull(), F.col("payload")).alias("payload"),  # only dead letters need it
+        "ingest_ts", "stage", "errors", "_m", "_loc", "event_ts",
     )
     checked = checked.checkpoint(eager=True)
     tx_path = os.path.join(out, "raw_transactions")
-    alert_path = sinks.alerts_path_for(tx_path)
+    alert_path = alerts_path or sinks.alerts_path_for(tx_path)
     sinks.ensure_tables(spark, tx_path, alert_path)
-    tx = transactions_from_events(valid_events(checked), processed_at).checkpoint(eager=True)
+    tx = transactions_from_events(valid_events(checked), processed_at, score).checkpoint(eager=True)
     sinks.write_transactions(tx, tx_path, batch_id=run_id, replace=True)
     sinks.write_alerts(outputs.project_alerts(outputs.filter_alerts(tx)), alert_path, batch_id=run_id,
                        replace=True)

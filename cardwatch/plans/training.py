@@ -1,14 +1,11 @@
 """Training, evaluation and anomaly-injection jobs.
 
-The fraud model is fitted once per session and input folder and shared by the
-jobs that need it; every fit is also saved under the session's shared folder so
-that a scoring job can load it.
+Every job that needs a new model fits one on the rows it is given.  Each fit is saved
+under the session's shared folder, and scoring jobs load it from its path.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +17,6 @@ from cardwatch.plans.events import featured_events, valid_card_events
 from cardwatch.session import fresh_dir
 from cardwatch.sources.tables import read_table
 
-_MODELS: dict = {}
-
 
 def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
     """The labelled feature table, money rounded to cents."""
@@ -43,20 +38,17 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
     return training.class_balance(split_rows(spark, root))
 
 
-def _fit(spark: SparkSession, key: tuple, train_rows: DataFrame) -> tuple[PipelineModel, str]:
-    cache_key = (spark.sparkContext.applicationId, *key)
-    if cache_key not in _MODELS:
-        model = training.train_model(train_rows)
-        path = fresh_dir(spark, "models")
-        model.write().save(path)
-        _MODELS[cache_key] = (model, path)
-    return _MODELS[cache_key]
+def _fit(spark: SparkSession, train_rows: DataFrame) -> tuple[PipelineModel, str]:
+    model = training.train_model(train_rows)
+    path = fresh_dir(spark, "models")
+    model.write().save(path)
+    return model, path
 
 
 def fitted_model(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
     """The fraud model fitted on the train split of the labelled rows, and where it is saved."""
     split = split_rows(spark, root).checkpoint(eager=True)
-    return _fit(spark, ("training_rows", os.path.abspath(root)), split.where(F.col("split") == "train"))
+    return _fit(spark, split.where(F.col("split") == "train"))
 
 
 def train_model(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +161,7 @@ def train_from_events(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = events_training_table(spark, root)
     split = training.stratified_split(rows, "arrival_seq").checkpoint(eager=True)
-    model, _ = _fit(spark, ("card_events", os.path.abspath(root)), split.where(F.col("split") == "train"))
+    model, _ = _fit(spark, split.where(F.col("split") == "train"))
     test = split.where(F.col("split") == "test")
     scored = training.positive_probability(model, test).select("*", rule_score().alias("rule_score"))
     rule_auc = evaluation.rank_auc(scored, "is_fraud", "rule_score").select("auc").scalar()

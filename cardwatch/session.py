@@ -36,13 +36,15 @@ def build_session(master: str | None = None, app_name: str = "cardwatch", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is made
-    and registered as the session's checkpoint folder.
+    When a local session names none, a fresh folder is made and registered as its
+    checkpoint folder.  On a cluster that is an error, since executors do not share one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cardwatch-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

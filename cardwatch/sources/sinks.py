@@ -1,17 +1,17 @@
 """Writers of the transaction, alert and dead-letter tables.
 
 The transaction and alert tables are Parquet folders partitioned by
-``event_date`` (the UTC day of the event) and ``batch_id`` (the writing run or
-micro-batch).  Appends never create a table: a missing table fails the write.
+``batch_id`` (the writing run or micro-batch) and ``event_date`` (the UTC day of the event).  Appends never create a table: a missing table fails the write.
 Required columns are checked inside the write itself, so a bad row fails the
 job and the commit protocol leaves nothing behind, with no extra pass over the
-data.  Writing with ``replace=True`` overwrites only the partitions of that
-batch id, so a retried batch replaces its own rows.
+data.  Writing with ``replace=True`` overwrites everything that batch
+id wrote before, days without rows this time included, and nothing else.
 """
 
 from __future__ import annotations
 
 import os
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from cardwatch import schemas
 from cardwatch.functions.timex import utc_date
 
-PARTITIONS = ("event_date", "batch_id")
+PARTITIONS = ("batch_id", "event_date")
 
 
 class TableMissingError(RuntimeError):
@@ -114,15 +114,18 @@ def checked_rows(df: DataFrame, schema: T.StructType, required) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, batch_id: str, replace: bool) -> None:
-    out = df.select(
-        "*", utc_date(F.col("timestamp")).alias("event_date"), F.lit(batch_id).alias("batch_id")
-    )
-    writer = out.write.partitionBy(*PARTITIONS)
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
+    # Rows of a day go to few tasks, so that each writes few files.
+    out = df.select("*", utc_date(F.col("timestamp")).alias("event_date")).hint("rebalance", "event_date")
+    _write_batch(out, path, batch_id, replace, ["event_date"])
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: str, replace: bool, partitions: list) -> None:
+    """Write into the batch's own folder of the table, replacing or extending what it holds."""
+    mode = "overwrite" if replace else "append"
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    writer.parquet(f"{path}/batch_id={quote(batch_id, safe=' ')}")
 
 
 def write_transactions(
@@ -149,13 +152,7 @@ def write_alerts(
 
 def write_dead_letters(df: DataFrame, path: str, batch_id: str = "append", replace: bool = False) -> None:
     """Write rejected messages (bytes unchanged, stage, errors) to their own folder."""
-    out = df.select(*[f.name for f in schemas.DEAD_LETTERS.fields], F.lit(batch_id).alias("batch_id"))
-    writer = out.write.partitionBy("batch_id")
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
+    _write_batch(df.select(*[f.name for f in schemas.DEAD_LETTERS.fields]), path, batch_id, replace, [])
 
 
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:

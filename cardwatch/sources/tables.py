@@ -18,16 +18,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the job's tables with its declared schema.
 
     The schema is given to the reader, so Parquet never infers types and the
-    scan reads only the columns a query uses.  A table stored in fewer splits
-    than the cluster has cores (one small file) is spread round-robin so that
-    per-row work such as payload validation uses every core; a table that is
-    already split is left as it is.
+    scan reads only the columns a query uses.  Split sizes are the session's
+    (``spark.sql.files.maxPartitionBytes``).
     """
-    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever storage Spark reads it from."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(target) and system.getFileStatus(target).isFile()
 
 
 def read_stream(
@@ -40,7 +41,7 @@ def read_stream(
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         # A single file: watch its folder for exactly that name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)

@@ -94,8 +94,8 @@ SCORED_PASSTHROUGH = (
 )
 
 
-def scored_stream(checked: DataFrame) -> DataFrame:
-    """Checked messages with arrival-order features, rule scores and flags for the valid ones.
+def scored_stream(checked: DataFrame, score=scoring.by_rules) -> DataFrame:
+    """Checked messages with arrival-order features, scores and flags for the valid ones.
 
     Rejected messages ride along (``stage`` set, payload kept); valid ones drop their
     payload before the shuffle.
@@ -112,16 +112,22 @@ def scored_stream(checked: DataFrame) -> DataFrame:
     featured = featured.withColumn(
         "location", F.struct(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
     )
-    return scoring.flag_fraud(scoring.score_rules(featured))
+    return score(featured)
 
 
 def score_stream(
-    spark: SparkSession, source: str, out: str,
+    spark: SparkSession, source: str | DataFrame, out: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
-    clock=None,
+    clock=None, score=scoring.by_rules, alerts_path: str | None = None,
 ):
     """The whole live job over raw messages: validate, keep features, score, write three tables.
 
+    ``source`` is a folder of Parquet files or any streaming DataFrame with the columns
+    of ``tx_payloads``, such as a queue reader's.  ``score`` adds the score, the flag and
+    the scorer's label to featured rows: the rules, :func:`cardwatch.operators.training.model_scorer`
+    or :func:`cardwatch.operators.predictor.predictor_scorer`.  Alerts go to ``alerts_path``
+    when one is given.
+
     ``out`` receives ``raw_transactions/`` and ``fraud_alerts/`` (partitioned by UTC
     event day and micro-batch id), ``dead_letters/`` (by micro-batch id) and
     ``_checkpoints/``.  One query parses each message once; each micro-batch stamps
@@ -130,11 +136,13 @@ def score_stream(
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
     tx_path = os.path.join(out, "raw_transactions")
-    alert_path = sinks.alerts_path_for(tx_path)
+    alert_path = alerts_path or sinks.alerts_path_for(tx_path)
     letters_path = os.path.join(out, "dead_letters")
     sinks.ensure_tables(spark, tx_path, alert_path)
-    raw = read_stream(spark, source, "tx_payloads", max_files_per_trigger)
-    scored = scored_stream(check_payloads(raw))
+    raw = source
+    if isinstance(source, str):
+        raw = read_stream(spark, source, "tx_payloads", max_files_per_trigger)
+    scored = scored_stream(check_payloads(raw), score)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

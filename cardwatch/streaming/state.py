@@ -10,8 +10,6 @@ from the checkpoint.  State never expires and no row is dropped as late.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,30 +25,28 @@ from cardwatch.operators.arrival import (
 )
 
 STATE_SCHEMA = (
-    "entries_ts array<long>, entries_amt array<long>, total long, "
+    "entries_ts array<long>, entries_amt array<long>, "
     "last_lat double, last_lon double, last_ts long, has_last boolean"
 )
 
 MICROS = 1_000_000
+REJECT_GROUPS = 1024
 
 
 def _load(state) -> CardState:
     if not state.exists:
         return CardState()
-    ts, amt, total, lat, lon, last_ts, has_last = state.get
-    entries = list(zip((int(t) for t in ts), (int(a) for a in amt)))
-    heapq.heapify(entries)
+    ts, amt, lat, lon, last_ts, has_last = state.get
     last = (float(lat), float(lon), int(last_ts)) if has_last else None
-    return CardState(entries=entries, total=int(total), last=last)
+    return CardState(np.array(ts, np.int64), np.array(amt, np.int64), last)
 
 
 def _save(state, card: CardState) -> None:
     last = card.last
     state.update(
         (
-            [int(e[0]) for e in card.entries],
-            [int(e[1]) for e in card.entries],
-            int(card.total),
+            card.ts.tolist(),
+            card.amounts.tolist(),
             float(last[0]) if last else None,
             float(last[1]) if last else None,
             int(last[2]) if last else None,
@@ -72,8 +68,7 @@ def _update(window_us: int):
             window_us,
         )
         _save(state, card)
-        names = ("tx_count_10m", "sum_us", "prev_lat", "prev_lon", "prev_ts_us", "has_prev")
-        yield pdf.assign(**dict(zip(names, res)))
+        yield pdf.assign(**res)
 
     return run
 
@@ -83,19 +78,14 @@ def _update_or_pass(window_us: int, whole_numbers: list):
 
     def run(key, pdfs, state):
         if key[0] is None:
-            # Rejected messages carry no card: passed through, state untouched.
-            pdf = pd.concat(list(pdfs), ignore_index=True)
-            for c in whole_numbers:
-                pdf[c] = pdf[c].fillna(0).astype("int64")
-            n = len(pdf)
-            yield pdf.assign(
-                tx_count_10m=np.zeros(n, dtype=np.int64),
-                sum_us=np.zeros(n, dtype=np.int64),
-                prev_lat=np.full(n, np.nan),
-                prev_lon=np.full(n, np.nan),
-                prev_ts_us=np.zeros(n, dtype=np.int64),
-                has_prev=np.zeros(n, dtype=bool),
-            )
+            # Rejected messages carry no card: passed through batch by batch, state untouched.
+            for pdf in pdfs:
+                for c in whole_numbers:
+                    pdf[c] = pdf[c].fillna(0).astype("int64")
+                yield pdf.assign(
+                    tx_count_10m=0, sum_high=0, sum_low=0, prev_lat=np.nan, prev_lon=np.nan, prev_ts_us=0,
+                    has_prev=False,
+                )
             return
         yield from update(key, pdfs, state)
 
@@ -107,17 +97,20 @@ def stream_features_with_rejects(
 ) -> DataFrame:
     """Like :func:`stream_features` over valid and rejected messages together.
 
-    Rows whose ``stage`` is set are grouped under a NULL key and pass through
-    untouched, so one streaming query both keeps feature state and carries the
-    dead letters, and each message is parsed once.
+    Rows whose ``stage`` is set pass through untouched, spread over many groups by
+    their queue position, so one streaming query both keeps feature state and carries
+    the dead letters, and each message is parsed once.  Their amounts, which may be
+    anything, are not converted.
     """
     from pyspark.sql import functions as F
 
-    kernel_in, stamps = to_kernel_input(rows, passthrough)
-    kernel_in = kernel_in.withColumn("_key", F.when(F.col("stage").isNull(), F.col("card_id")))
+    valid = F.col("stage").isNull()
+    kernel_in, stamps = to_kernel_input(rows, passthrough, F.when(valid, F.col("amount")))
+    spread = F.when(valid, F.lit(0)).otherwise(F.pmod(F.hash("arrival_seq"), F.lit(REJECT_GROUPS)))
+    kernel_in = kernel_in.withColumn("_key", F.when(valid, F.col("card_id"))).withColumn("_spread", spread)
     whole = [n for n, t in kernel_in.dtypes if t in ("bigint", "int")]
     out_schema = ", ".join(f"`{n}` {t}" for n, t in kernel_in.dtypes) + ", " + REPLAY_FIELDS
-    replayed = kernel_in.groupBy("_key").applyInPandasWithState(
+    replayed = kernel_in.groupBy("_key", "_spread").applyInPandasWithState(
         _update_or_pass(window_seconds * MICROS, whole),
         out_schema,
         STATE_SCHEMA,

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 import shutil
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch import schemas
 from cardwatch.operators import inject, training
@@ -203,12 +206,11 @@ def test_dedupe_history_laws(spark):
 def test_chunked_arrival_replay_matches_on_table(spark):
     from compare import data_dir
 
-    from cardwatch.operators.arrival import replay_by_card
-    from cardwatch.operators.arrival_split import arrival_order_features_split
+    from cardwatch.operators.arrival_split import arrival_order_features
 
     valid = events.valid_card_events(spark, data_dir("sf0.001"))
     ok, diff = same_rows(
-        spark_rows(replay_by_card(valid)), spark_rows(arrival_order_features_split(valid, chunk_size=37))
+        spark_rows(arrival_order_features(valid)), spark_rows(arrival_order_features(valid, chunk_size=37))
     )
     assert ok, diff
 
@@ -305,3 +307,77 @@ def test_ingest_stream_equals_batch(spark, small_root):
     got = {r.arrival_seq: (bytes(r.payload), r.ingest_ts) for r in streamed.collect()}
     want = {r.arrival_seq: (bytes(r.payload), r.ingest_ts) for r in batch.collect()}
     assert got == want and streamed.count() == batch.count()
+
+
+def message(i, **changes):
+    """A raw message made up for the test."""
+    body = {
+        "transaction_id": f"0d8f7a52-3c41-4b6e-9a17-{i:012d}", "timestamp": f"2026-03-0{2 + i % 3}T10:00:0{i % 10}Z",
+        "card_id": "5f0c2b9e-77d1-4e3a-8b64-c19a0de25f83", "amount": 900.0, "merchant_id": "m",
+        "merchant_category": "retail", "location": {"latitude": 1.0, "longitude": 2.0},
+    }
+    return json.dumps(body | changes).encode()
+
+
+def payload_frame(spark, bodies):
+    rows = [(i, bytearray(b), dt.datetime(2026, 3, 2)) for i, b in enumerate(bodies)]
+    return spark.createDataFrame(rows, schemas.TX_PAYLOADS)
+
+
+def test_live_job_survives_any_amount_and_takes_any_stream_and_scorer(spark, tmp_path):
+    from cardwatch.operators.predictor import predictor_scorer
+
+    near = [message(i, timestamp=f"2026-03-02T10:00:{i:02d}Z", amount=999_999_999_999.0) for i in range(12)]
+    payload_frame(spark, [*near, message(20, amount=1e15), message(21, amount=1e25), b"{"]).write.parquet(
+        str(tmp_path / "in")
+    )
+    stream = spark.readStream.schema(schemas.TX_PAYLOADS).parquet(str(tmp_path / "in"))
+
+    def make():
+        return lambda x: np.where(x[:, 1] == 3, np.nan, 0.9)  # made up: no answer for the third purchase
+
+    out, alerts = str(tmp_path / "out"), str(tmp_path / "mine")
+    streams.score_stream(spark, stream, out, score=predictor_scorer(make, "mine"), alerts_path=alerts)
+    rows = sinks.read_written(spark, f"{out}/raw_transactions", schemas.TRANSACTIONS).orderBy("timestamp").collect()
+    assert [r.tx_count_10m for r in rows] == list(range(1, 13))
+    assert [r.tx_sum_10m for r in rows] == [999_999_999_999.0 * k for k in range(1, 13)]
+    assert [r.model_version == "mine" for r in rows] == [k != 2 for k in range(12)]
+    assert sinks.read_dead_letters(spark, f"{out}/dead_letters").count() == 3
+    assert sinks.read_written(spark, alerts, schemas.ALERTS).count() == sum(r.is_fraud for r in rows)
+
+
+def test_rerun_replaces_days_and_alerts_that_are_gone(spark, tmp_path):
+    from cardwatch.plans.payloads import score_batch_job
+
+    out = str(tmp_path / "out")
+    far = {"latitude": 60.0, "longitude": 100.0}
+    first = [message(0), message(3, location=far), message(1), message(2), b"junk"]
+    score_batch_job(spark, payload_frame(spark, first), out, run_id="r1")
+    score_batch_job(spark, payload_frame(spark, [message(5)]), out, run_id="r2")
+    assert sinks.read_written(spark, f"{out}/fraud_alerts", schemas.ALERTS).count() == 1
+    score_batch_job(spark, payload_frame(spark, [message(1)]), out, run_id="r1")
+    table = sinks.read_written(spark, f"{out}/raw_transactions", schemas.TRANSACTIONS)
+    assert sorted(r.transaction_id[-1] for r in table.collect()) == ["1", "5"]
+    assert sinks.read_written(spark, f"{out}/fraud_alerts", schemas.ALERTS).count() == 0
+    assert sinks.read_dead_letters(spark, f"{out}/dead_letters").count() == 0
+
+
+def test_history_repair_rewrites_only_days_with_copies(spark, tmp_path):
+    from cardwatch.functions.timex import utc_date
+    from cardwatch.plans import history
+
+    def row(name, day, written):
+        stamp = dt.datetime(2026, 3, day, 12)
+        values = {"transaction_id": name, "timestamp": stamp, "processed_timestamp": dt.datetime(2026, 3, 9, written)}
+        return tuple(values.get(f.name) for f in schemas.TRANSACTIONS.fields)
+
+    rows = [row("a", 2, 1), row("b", 3, 1), row("b", 3, 2), row("c", 4, 1), row("c", 3, 5)]
+    table = spark.createDataFrame(rows, T.StructType([T.StructField(f.name, f.dataType) for f in schemas.TRANSACTIONS]))
+    path = str(tmp_path / "history")
+    table.withColumn("event_date", utc_date(F.col("timestamp"))).write.partitionBy("event_date").parquet(path)
+    files = lambda: {p.name for p in (tmp_path / "history" / "event_date=2026-03-02").iterdir()}
+    untouched = files()
+    history.repair_history(spark, path)
+    left = sorted((r.transaction_id, r.event_date.day) for r in history.read_history(spark, path).collect())
+    assert left == [("a", 2), ("b", 3), ("c", 3)]
+    assert files() == untouched

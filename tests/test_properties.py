@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cardwatch import schemas
-from cardwatch.operators.arrival import arrival_order_features
+from cardwatch.operators.arrival_split import arrival_order_features
 from cardwatch.operators.features import event_time_features
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
