@@ -25,12 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.bitmap import BITMAP_BITS, hash_bitmap
 from cardwatch.llm.text import LOOSE_BYTES, checkpointed, chunks, read_documents, shingle_hashes, word_hashes
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.5
-FILTER_BITS = 1 << 26  # 8 MB, whatever the benchmark's size
-_BUCKET = 1 << 15  # bits of one row of Spark's bitmap aggregate
 
 
 def tile(seeds: list[tuple[int, int]], width: int = SEED_WORDS) -> list[tuple[int, int, int]]:
@@ -81,7 +80,7 @@ def seeds_of(texts: DataFrame, key: str, passing: np.ndarray | None = None) -> D
                 seeds, text, position = shingle_hashes(hashes, offsets, SEED_WORDS)
                 use = counts[text] >= SEED_WORDS
                 if shared is not None:
-                    slot = (seeds & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                    slot = (seeds & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
                     use &= (shared.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -98,21 +97,6 @@ def seeds_of(texts: DataFrame, key: str, passing: np.ndarray | None = None) -> D
     )
 
 
-def seed_bitmap(seeds: DataFrame) -> np.ndarray:
-    """Bits of all seeds, combined on the executors.  Never more than ``FILTER_BITS``."""
-    slot = F.col("seed").bitwiseAND(F.lit(FILTER_BITS - 1))
-    rows = (
-        seeds.select(F.floor(slot / _BUCKET).cast("int").alias("bucket"), (slot % _BUCKET).alias("bit"))
-        .groupBy("bucket")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
-    )
-    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in rows.toLocalIterator():
-        start = row.bucket * (_BUCKET // 8)
-        bitmap[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return bitmap
-
-
 _TILED = "doc_id long, item_id long, coverage double, longest int, tiles array<struct<start:int,item_start:int,words:int>>"
 
 
@@ -143,7 +127,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     wanted = checkpointed(seeds_of(benchmark.select("item_id", "text"), "item_id")).select(
         "item_id", F.col("position").alias("item_position"), "seed", "n_words"
     )
-    found = seeds_of(docs, "doc_id", seed_bitmap(wanted)).select("doc_id", "position", "seed")
+    found = seeds_of(docs, "doc_id", hash_bitmap(wanted, "seed")).select("doc_id", "position", "seed")
     pairs = (
         found.join(wanted, "seed")
         .groupBy("doc_id", "item_id")

@@ -4,9 +4,11 @@ Two documents link when they share at least ``percent`` % of their joint shingle
 The work goes in four steps:
 
 1. Each text becomes a set of shingle hashes.  Texts with equal sets are one.
-2. Sets that can link must agree on at least one part when both are split into one
-   part more than the largest number of shingles in which they can differ.  Parts
-   are hashed; sets that agree on a part meet under the smallest document that has it.
+2. Sets that can link must agree on some parts when both are split into more parts
+   than the largest number of shingles in which they can differ.  Parts are hashed;
+   sets that agree on a part meet under the smallest document that has it.  Long sets
+   get some parts to spare, so that a few chance agreements can be left out and every
+   linking pair still meets.
 3. Where sets meet, a signature tree joins them: nodes hold OR-combined bitmaps of
    their shingles and the range of set sizes, and pairs of nodes are followed only
    while they could still hold a linking pair.  Pairs that are already connected are
@@ -27,15 +29,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwatch.llm.bitmap import BITMAP_BITS, hash_bitmap
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.text import checkpointed, chunks, mix, read_documents, shingle_hashes, word_hashes
 
 _KEY_BITS = np.uint64(48)
 _KEY_MASK = np.uint64((1 << 48) - 1)
+_LEVELS = 128  # size classes; a part's hash ends in its class
 BLOCK_SHINGLES = 2_000_000  # shingles of one block of a tree join: 16 MB
+BROADCAST_IDS = 1_000_000  # 8 MB
 _FANOUT = 16
 
 
@@ -55,11 +60,18 @@ def size_classes(limit: int) -> np.ndarray:
     return np.array(bounds, np.int64)
 
 
+def parts_of_class(top, percent: int) -> tuple:
+    """(parts, spare ones) for sets whose smaller one has up to ``top`` shingles."""
+    differ = top * (100 - percent) // percent
+    return differ + 1 + differ // 6, differ // 6
+
+
 def part_hashes(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set number, hash) of the parts in which linking sets must agree at least once.
+    """(set number, hash) of the parts in which linking sets must agree.
 
     For a class of sizes up to ``top``, linking sets whose smaller one is in the class
-    differ in at most ``top * (100 - percent) / percent`` shingles, and get one part more.
+    differ in at most ``top * (100 - percent) / percent`` shingles.  They get more parts than
+    that, and so agree on one part more than the class has to spare.
     """
     sizes = np.diff(offsets)
     if not len(values):
@@ -74,7 +86,7 @@ def part_hashes(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
         use = (sizes > 0) & (level >= 0) & ((below == 0) | (percent * sizes <= 100 * top))
         if not use.any():
             break
-        parts = np.where(use, top * (100 - percent) // percent + 1, 0)
+        parts = np.where(use, parts_of_class(top, percent)[0], 0)
         parts[parts == 1] = 0  # only equal sets could link, and those are one already
         first = np.concatenate(([0], np.cumsum(parts)))
         inside = parts[owner] > 0
@@ -85,7 +97,8 @@ def part_hashes(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
         high = np.bincount(slot, (spread >> np.uint64(32)).astype(float), first[-1])
         whose = np.repeat(np.arange(len(sizes)), parts)
         place = (level[whose] * 1_000_003 + np.arange(first[-1]) - first[whose]).astype(np.uint64)
-        found.append((whose, mix(mix(low.astype(np.uint64) + place) ^ high.astype(np.uint64))))
+        hashes = mix(mix(low.astype(np.uint64) + place) ^ high.astype(np.uint64))
+        found.append((whose, hashes & ~np.uint64(_LEVELS - 1) | level[whose].astype(np.uint64)))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -94,45 +107,91 @@ def _set_digest(values: np.ndarray, offsets: np.ndarray, salt: int) -> np.ndarra
     return mix(sums[offsets[1:]] - sums[offsets[:-1]])
 
 
-_SUMMARY = "doc_id long, n_shingles long, f1 long, f2 long, parts array<long>"
+def _each_chunk(docs: DataFrame, width: int, columns, schema: str, extra=None, pick=None) -> DataFrame:
+    """``columns(ids, values, offsets)`` of the shingle sets of ``docs``, chunk by chunk.
 
-
-def summarise(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Set size, 128-bit set digest and part hashes of each text."""
+    ``pick`` may leave out rows of a batch first, by the column ``extra``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
+            batch = pick(batch) if pick else batch
             for first, texts in chunks(batch.column(1).to_pylist()):
-                values, offsets = shingle_sets(texts, width)
-                whose, parts = part_hashes(values, offsets, percent)
-                order = np.argsort(whose, kind="stable")
-                ends = np.searchsorted(whose[order], np.arange(len(texts) + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.slice(first, len(texts)),
-                        pa.array(np.diff(offsets)),
-                        pa.array(_set_digest(values, offsets, 1).view(np.int64)),
-                        pa.array(_set_digest(values, offsets, 2).view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(parts[order].view(np.int64))),
-                    ],
-                    ["doc_id", "n_shingles", "f1", "f2", "parts"],
-                )
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(run, _SUMMARY)
-
-
-def meetings(sets: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, hub): under which documents each set has to be compared."""
-    parts = sets.select("doc_id", F.explode("parts").alias("part"))
-    shared = (
-        parts.groupBy("part")
-        .agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other"))
+                found = columns(batch.column(0).slice(first, len(texts)), *shingle_sets(texts, width))
+                yield pa.RecordBatch.from_pydict(found)
+
+    more = [] if extra is None else [extra.alias("extra")]
+    return docs.select(F.col("doc_id").cast("long"), "text", *more).mapInArrow(run, schema)
+
+
+def summarise(docs: DataFrame, width: int) -> DataFrame:
+    """Size and 128-bit digest of each text's shingle set."""
+
+    def columns(ids, values, offsets):
+        digests = [pa.array(_set_digest(values, offsets, salt).view(np.int64)) for salt in (1, 2)]
+        return {"doc_id": ids, "n_shingles": pa.array(np.diff(offsets)), "f1": digests[0], "f2": digests[1]}
+
+    return _each_chunk(docs, width, columns, "doc_id long, n_shingles long, f1 long, f2 long")
+
+
+def set_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, part): the part hashes of each text's shingle set."""
+
+    def columns(ids, values, offsets):
+        whose, parts = part_hashes(values, offsets, percent)
+        return {"doc_id": ids.take(pa.array(whose)), "part": pa.array(parts.view(np.int64))}
+
+    return _each_chunk(docs, width, columns, "doc_id long, part long")
+
+
+def sets_of(docs: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``wanted``, and of few others.
+
+    A bitmap of fixed size picks them where they are read, so no other text is moved.
+    """
+    slots = wanted.select(F.xxhash64("doc_id").alias("slot"))
+    passing = docs.sparkSession.sparkContext.broadcast(hash_bitmap(slots, "slot"))
+    slot = F.xxhash64(F.col("doc_id").cast("long")).bitwiseAND(F.lit(BITMAP_BITS - 1))
+
+    def picked(batch: pa.RecordBatch) -> pa.RecordBatch:
+        slots = batch.column(2).to_numpy()
+        return batch.filter(pa.array((passing.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1))
+
+    def columns(ids, values, offsets):
+        data = [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        return {"doc_id": ids, "shingles": pa.array(data, pa.binary())}
+
+    return _each_chunk(docs, width, columns, "doc_id long, shingles binary", slot, picked)
+
+
+def meetings(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, hub): under which documents each set has to be compared.
+
+    A linking pair agrees on at least one part more than its class has to spare.  Each of
+    the two may therefore skip the hubs of up to half the spare parts, those it shares
+    least with, and one agreed part is left whose hub both keep.
+    """
+    tops = size_classes(10**12)[1 : _LEVELS + 1] - 1
+    spare = F.array(*(F.lit(int(parts_of_class(int(top), percent)[1])) for top in tops))
+    # A part has one row a document at most, and a document many parts, so even a large
+    # group of copies spreads over all partitions.
+    holders = Window.partitionBy("part")
+    level = F.col("part").bitwiseAND(F.lit(_LEVELS - 1)).cast("int")
+    agreed = (
+        parts.withColumn("hub", F.min("doc_id").over(holders))
+        .withColumn("other", F.max("doc_id").over(holders))
         .filter("hub < other")
-        .select("part", "hub")
+        .groupBy("doc_id", level.alias("level"), "hub")
+        .agg(F.count(F.lit(1)).alias("agreed"))
+    )
+    least_first = Window.partitionBy("doc_id", "level").orderBy("agreed", "hub")  # a set's own parts only
+    met = (
+        agreed.withColumn("skipped", F.sum("agreed").over(least_first))
+        .filter(2 * F.col("skipped") > F.get(spare, F.col("level")))
+        .select("doc_id", "hub")
+        .distinct()
     )
-    met = parts.join(shared, "part").select("doc_id", "hub").distinct()
-    return met.join(sets.select("doc_id", "n_shingles"), "doc_id")
+    return met.join(sets, "doc_id")  # one document for all that have its set
 
 
 class SignatureTree:
@@ -245,33 +304,21 @@ def _join_blocks(percent: int):
 
 def links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """(a, b): links that connect every group of similar sets."""
-    met = checkpointed(meetings(sets))
+    texts = docs.filter("doc_id is not null")
+    met = checkpointed(meetings(set_parts(texts, width, percent), sets, percent))
     blocks = (
         met.groupBy("hub")
-        .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count(F.lit(1)).alias("members"))
+        .filter("members > 1")
     )
     # Each set goes to every pair of blocks that has its own.
-    placed = (
+    placed = checkpointed(
         met.join(blocks, "hub")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("hub", "block", "blocks")).alias("places"))
     )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, places = batch.column(0), batch.column(2)
-            for first, texts in chunks(batch.column(1).to_pylist()):
-                values, offsets = shingle_sets(texts, width)
-                data = [values[offsets[i] : offsets[i + 1]].tobytes() for i in range(len(texts))]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, len(texts)), places.slice(first, len(texts)), pa.array(data, pa.binary())],
-                    ["doc_id", "places", "shingles"],
-                )
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id")
-    place = "array<struct<hub:long,block:int,blocks:int>>"
-    tables = texts.mapInArrow(run, f"doc_id long, places {place}, shingles binary")
+    tables = sets_of(texts, width, placed).join(placed, "doc_id")
     pairs = (
         tables.select("doc_id", "shingles", F.explode("places").alias("p"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("p.blocks") - 1)))
@@ -292,12 +339,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     ``component_id`` is the smallest doc_id that links lead to, the own one included.
     """
-    summary = checkpointed(summarise(docs, width, percent))
+    summary = checkpointed(summarise(docs, width))
     named = summary.filter("doc_id is not null and n_shingles > 0")
-    first = checkpointed(named.groupBy("f1", "f2").agg(F.min("doc_id").alias("first_id")))
-    placed = named.join(first, ["f1", "f2"])
-    # One document stands for all that have its set.
-    sets = placed.filter("doc_id = first_id").select("doc_id", "n_shingles", "parts")
+    first = checkpointed(
+        named.groupBy("f1", "f2").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
+    )
+    placed = named.select("doc_id", "f1", "f2").join(first, ["f1", "f2"])
+    sets = first.groupBy(F.col("first_id").alias("doc_id")).agg(F.max("n_shingles").alias("n_shingles"))
     # Different texts under one doc_id tie their sets together.
     repeated = (
         placed.groupBy("doc_id")
@@ -319,7 +367,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the near copies of a document with a smaller doc_id."""
     groups = similar_groups(docs, width, percent)
-    copies = groups.filter("component_id < doc_id").select("doc_id").distinct()
+    copies = checkpointed(groups.filter("component_id < doc_id").select("doc_id").distinct())
+    if copies.count() <= BROADCAST_IDS:  # saves moving every text
+        copies = F.broadcast(copies)
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
