@@ -13,10 +13,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round sends every node the smallest label among its neighbours and then
     the label of that label, so distances to the smallest node shrink by more than
-    half on long chains.  Rounds end when no label changes.
+    half on long chains.  Rounds end when no label changes.  ``edges`` is computed once, so
+    both directions of an edge are there even if another run would find other edges.
     """
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = checkpointed(both)
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = checkpointed(edges.select(F.explode(ways).alias("way")).select("way.a", "way.b").distinct())
     labels = checkpointed(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")))
     while True:
         offered = (

@@ -275,9 +275,10 @@ def tree_links(left: SignatureTree, right: SignatureTree, percent: int) -> list[
 
 
 def _join_blocks(percent: int):
-    """Links among the sets of one pair of blocks."""
+    """Links among the sets of one pair of blocks, the same ones in whatever order rows arrive."""
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("shingles", "ascending")])
         ids = table["doc_id"].to_numpy()
         block = table["block"].to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from rows import WORD, frame, lower, odd_texts, sentence
@@ -104,3 +105,29 @@ def test_components_of_long_chains(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert {got[i] for i in range(100, 161)} == {100}
     assert got[7] == got[300] == got[5] == 5 and got[9] == 9
+
+
+def test_components_of_edges_that_change_when_computed_again(spark):
+    later = F.udf(lambda node: random.SystemRandom().randrange(node + 1, 300), "long").asNondeterministic()
+    edges = spark.range(299).select(F.col("id").alias("a")).withColumn("b", later("a"))
+    got = connected_components(edges).collect()
+    assert len(got) == 300 and {r.component for r in got} == {0}
+
+
+def test_links_do_not_depend_on_the_order_of_rows():
+    rng = np.random.default_rng(5)
+    base = np.unique(rng.integers(0, 1 << 48, 200, np.uint64))
+    sets = [np.delete(base, rng.integers(0, len(base), 5)) for _ in range(40)]
+    table = pa.table(
+        {
+            "doc_id": range(40),
+            "first": [0] * 40,
+            "second": [0] * 40,
+            "block": [0] * 40,
+            "shingles": [s.tobytes() for s in sets],
+        }
+    )
+    join = ngram_join._join_blocks(80)
+    found = join(table)
+    assert found.num_rows == 39
+    assert join(table.take(pa.array(rng.permutation(40)))).equals(found)
