@@ -108,10 +108,14 @@ def test_components_of_long_chains(spark):
 
 
 def test_components_of_edges_that_change_when_computed_again(spark):
-    later = F.udf(lambda node: random.SystemRandom().randrange(node + 1, 300), "long").asNondeterministic()
-    edges = spark.range(299).select(F.col("id").alias("a")).withColumn("b", later("a"))
-    got = connected_components(edges).collect()
-    assert len(got) == 300 and {r.component for r in got} == {0}
+    trees = [[(0, 1), (0, 2)], [(0, 1), (1, 2)], [(0, 2), (1, 2)]]
+    any_tree = F.udf(
+        lambda first: [(first + a, first + b) for a, b in random.SystemRandom().choice(trees)],
+        "array<struct<a:long,b:long>>",
+    ).asNondeterministic()
+    edges = spark.range(0, 300, 3).select(F.explode(any_tree("id")).alias("edge")).select("edge.a", "edge.b")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {node: node - node % 3 for node in range(300)}
 
 
 def test_links_do_not_depend_on_the_order_of_rows():
