@@ -4,7 +4,8 @@ Two tests decide.  The first looks at a document alone: too few words, or too
 many words inside eight-word windows that the text repeats.  The second looks
 across documents: normalised lines are hashed and counted by distinct contents
 for each host, lines above the limit (menus, notices) are taken out, and a
-document that has too few words of its own left is rejected as depleted.  Copies
+document that has too few words of its own left is rejected as depleted.  The limit
+is a share of the host's contents, with a least count for small hosts.  Copies
 of one text count as one content, so copying alone does not condemn a document.
 
 Defined cases: null and empty texts have no words and fail.  A null source is a
@@ -22,7 +23,8 @@ from cardwatch.llm.text import ascii_lower, checkpointed, let, read_documents, s
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MAX_LINE_DOCUMENTS = 100  # different contents of one host that may hold a line
+MAX_LINE_SHARE = 0.01  # of a host's different contents may hold a line,
+MAX_LINE_DOCUMENTS = 5  # and so many may on any host
 SYMBOLS = "#*$%&|<>"
 
 
@@ -96,13 +98,27 @@ def _content_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _large_hosts(docs: DataFrame, max_documents: int) -> DataFrame:
+    """(host, limit) of the hosts whose share of contents is above ``max_documents``."""
+    contents = docs.select(F.xxhash64("source").alias("host"), F.xxhash64("text").alias("content")).distinct()
+    return (
+        contents.groupBy("host")
+        .agg((F.count(F.lit(1)) * MAX_LINE_SHARE).alias("limit"))
+        .filter(F.col("limit") > max_documents)
+    )
+
+
 def frequent_line_words(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
     """(host, content, removed): words of each content in lines above its host's limit."""
     lines = checkpointed(_content_lines(docs))
+    # Large hosts are few, one in some hundred documents at most, so their limits are broadcast.
     frequent = (
         lines.groupBy("host", "h1", "h2")
         .agg(F.count(F.lit(1)).alias("documents"))
         .filter(F.col("documents") > max_documents)
+        .join(F.broadcast(_large_hosts(docs, max_documents)), "host", "left")
+        .filter(F.col("documents") > F.coalesce("limit", F.lit(0.0)))
+        .select("host", "h1", "h2")
     )
     return (
         lines.join(frequent, ["host", "h1", "h2"])
