@@ -9,7 +9,9 @@ or similar mentions however far apart (the skips).  Loopy belief propagation car
 the certain labels over to the rest; mentions with a sure label are added.
 
 The field's weights are counts over the whole corpus of how often patterns accept a
-mention of some shape, and how often neighbours carry the same label.
+mention of some shape, and how often neighbours carry the same label.  Mentions that no
+pattern accepts are mostly unrelated numbers, and the more so the larger the corpus.  So
+these weights are bounded: together they never outweigh a skip from a certain label.
 
 Spans are (kind, start, end) in code points, end exclusive.  Defined cases: null and
 empty texts have no spans.  Equal rows give equal results, one for each row.  An empty
@@ -33,7 +35,11 @@ from cardwatch.llm.text import read_documents
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
 SURE = 0.9
-SKIP_WEIGHT = 4.0  # log-potential of equal labels on similar mentions
+SKIP_WEIGHT = 8.0  # log-potential of equal labels on similar mentions
+# Bounds of the other log-potentials.  Against a skip stand at most SHAPE_RANGE and, from each of
+# two neighbours, 2 * CHAIN_LIMIT: 4 of 8, which leaves a probability of 0.93.
+SHAPE_RANGE = 2.0
+CHAIN_LIMIT = 0.5
 ROUNDS = 50  # messages settle long before; loops could swing
 SETTLED = 1e-4
 
@@ -131,13 +137,15 @@ class Field(NamedTuple):
         own = np.array([self.shapes.get(x.shape, unknown) for x in nodes])
         for i, x in enumerate(nodes):
             if x.kind != OTHER:
-                own[i] = np.where(np.arange(k) == x.kind, 0.0, -30.0)
-        last: dict[str, int] = {}
+                own[i] = np.where(np.arange(k) == x.kind, 0.0, -1e9)  # more than any number of repeats can say
+        certain: dict[str, dict[int, int]] = {}
+        for i, x in enumerate(nodes):
+            if x.kind != OTHER:
+                certain.setdefault(x.key, {}).setdefault(x.kind, i)
         edges = [(i, i + 1, 0) for i in range(n - 1)]
         for i, x in enumerate(nodes):
-            if x.key in last:  # a chain through all similar mentions reaches each from any
-                edges.append((last[x.key], i, 1))
-            last[x.key] = i
+            if x.kind == OTHER:  # straight from a certain mention, as labels fade from hop to hop
+                edges += [(j, i, 1) for j in certain.get(x.key, {}).values()]
         if not edges:
             edge = np.zeros((0, 3), int)
         else:
@@ -215,7 +223,8 @@ def fit_field(docs: DataFrame) -> Field:
             chain[r.a, r.b] += r.n
     together = chain / chain.sum()
     chance = together.sum(axis=1, keepdims=True) * together.sum(axis=0, keepdims=True)
-    return Field({s: np.log(c / c.sum()) for s, c in shapes.items()}, np.clip(np.log(together / chance), -2, 2))
+    own = {s: np.maximum(np.log(c / c.max()), -SHAPE_RANGE) for s, c in shapes.items()}
+    return Field(own, np.clip(np.log(together / chance), -CHAIN_LIMIT, CHAIN_LIMIT))
 
 
 def find_personal_data(docs: DataFrame, field: Field) -> DataFrame:

@@ -71,3 +71,16 @@ def test_field_labels_repeated_numbers_and_leaves_others(spark):
     assert [text[s.start : s.end] for s in got[100].spans] == ["+49 30 1234567", "49 30 1234567"]
     assert len(got[100].base) == 1 and len(got[3].spans) == 1
     assert personal_data.find_personal_data(docs.limit(0), personal_data.fit_field(docs.limit(0))).count() == 0
+
+
+def test_repeats_stay_labelled_in_a_large_corpus(spark):
+    # Numbers are made up for the test.
+    text = "call +1 212 555 0187, order 3141592653, then 212 555 0187, order 2718281828" + ", or 2125550187" * 50
+    unrelated = [(i, f"orders {2_000_000_000 + i} and {3_000_000_000 + i} and {4_000_000_000 + i}") for i in range(3000)]
+    for others in ([], unrelated):
+        docs = frame(spark, [(-1, text), *others])
+        found = personal_data.find_personal_data(docs, personal_data.fit_field(docs)).filter("size(spans) > 0").collect()
+        assert [r.doc_id for r in found] == [-1]
+        assert [text[s.start : s.end] for s in found[0].spans] == [
+            "+1 212 555 0187", "212 555 0187", *["2125550187"] * 50
+        ]
