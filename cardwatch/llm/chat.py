@@ -3,13 +3,15 @@
 A dialogue is rendered once for every speaker in it: that speaker's turns become
 the assistant's, everyone else speaks as a named user, and the training mask
 covers the assistant's words only.  System turns stay system turns.  Long
-dialogues are cut every ``segment_turns`` turns, so an example and a task's group
-are bounded however long a conversation runs.
+dialogues are cut every ``segment_turns`` turns, so that an example does not grow
+with its conversation.  Each later segment opens with what it needs from before: all
+earlier system turns and the last few turns of the segment before it, none of them
+trained on again.  Everyone who speaks in the conversation gets a view of every segment.
 
 Defined cases: equal rows (same turn, speaker and text) count once; rows that
 share a turn are ordered by speaker and text.  A null speaker is called
 ``unknown``, a null text is empty.  A row without a turn number has no place in
-its dialogue and becomes one of its own.  Segments with system turns only give no
+its dialogue and becomes one of its own.  Conversations with system turns only give no
 example.  An empty table gives an empty result; other columns are ignored.
 """
 
@@ -21,17 +23,18 @@ from pyspark.sql import functions as F
 from cardwatch.llm.text import let, read_documents
 
 SEGMENT_TURNS = 64
+CONTEXT_TURNS = 4  # repeated from the segment before
 OPEN, CLOSE = "<|start|>", "<|end|>\n"
 
 
-def _message(turn: Column, participant: Column) -> Column:
-    """A turn as the participant sees it, with its header line."""
+def _message(turn: Column, participant: Column, new: bool) -> Column:
+    """A turn as the participant sees it, with its header line; only ``new`` turns are trained on."""
     own = turn["speaker"] == participant
     role = F.when(turn["speaker"] == "system", "system").when(own, "assistant").otherwise("user")
     name = F.when(role == "user", turn["speaker"])
     head = F.concat(F.lit(OPEN), role, F.coalesce(F.concat(F.lit(" "), name), F.lit("")), F.lit("\n"))
     return F.struct(
-        role.alias("role"), name.alias("name"), turn["text"].alias("content"), own.alias("train"), head.alias("head")
+        role.alias("role"), name.alias("name"), turn["text"].alias("content"), (own & F.lit(new)).alias("train"), head.alias("head")
     )
 
 
@@ -50,6 +53,33 @@ def _mask(messages: Column) -> Column:
     return F.aggregate(messages, empty, step, lambda state: state["spans"])
 
 
+def _context(placed: DataFrame, dialogues: DataFrame, segment_turns: int) -> DataFrame:
+    """(conv, part, everyone, before): speakers and earlier turns for each segment of the cut conversations."""
+    with_previous = lambda parts: F.transform(
+        parts, lambda part, k: F.struct(part.alias("part"), F.get(parts, k - 1).alias("previous"))
+    )
+    cut = (
+        placed.filter(F.col("said.turn").isNotNull())
+        .groupBy(F.col("conv_id").alias("conv"))
+        .agg(
+            F.collect_set("segment").alias("parts"),
+            F.collect_set("said.speaker").alias("everyone"),
+            F.collect_set(F.when(F.col("said.speaker") == "system", F.col("said"))).alias("system"),
+        )
+        .filter(F.size("parts") > 1)
+        .select("conv", "everyone", "system", F.explode(let(F.sort_array("parts"), with_previous)).alias("at"))
+        .select("conv", "everyone", "system", "at.*")
+    )
+    talk = F.filter("said", lambda turn: turn["speaker"] != "system")
+    last = let(talk, lambda t: F.slice(t, F.greatest(F.size(t) - (CONTEXT_TURNS - 1), F.lit(1)), CONTEXT_TURNS))
+    ends = dialogues.select("conv_id", "segment", last.alias("last"))
+    earlier = F.filter("system", lambda turn: turn["turn"] < F.col("part") * segment_turns)
+    before = F.when(F.col("last").isNull(), earlier).otherwise(F.array_union(earlier, "last"))
+    return cut.join(
+        ends, F.col("conv").eqNullSafe(F.col("conv_id")) & (F.col("previous") == F.col("segment")), "left"
+    ).select("conv", "part", "everyone", F.sort_array(before).alias("before"))
+
+
 def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """(conv_id, segment, participant, messages, text, train_spans) from (conv_id, turn, role, text)."""
     placed = turns.select(
@@ -64,8 +94,10 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
         ).alias("said"),
     )
     dialogues = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_set("said")).alias("said"))
-    speakers = F.array_sort(F.array_distinct(F.col("said.speaker")))
-    views = dialogues.withColumn("participant", F.explode(F.filter(speakers, lambda s: s != "system")))
+    context = _context(placed, dialogues, segment_turns)
+    here = F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("segment") == F.col("part"))
+    speakers = F.array_sort(F.coalesce("everyone", F.array_distinct(F.col("said.speaker"))))
+    views = dialogues.join(context, here, "left").withColumn("participant", F.explode(F.filter(speakers, lambda s: s != "system")))
 
     def example(messages: Column) -> Column:
         parts = F.transform(messages, lambda m: F.concat(m["head"], m["content"], F.lit(CLOSE)))
@@ -75,7 +107,10 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
             _mask(messages).alias("train_spans"),
         )
 
-    seen = F.transform("said", lambda turn: _message(turn, F.col("participant")))
+    seen = F.concat(
+        F.transform(F.coalesce("before", F.slice("said", 1, 0)), lambda t: _message(t, F.col("participant"), new=False)),
+        F.transform("said", lambda t: _message(t, F.col("participant"), new=True)),
+    )
     return views.select("conv_id", "segment", "participant", let(seen, example).alias("example")).select(
         "conv_id", "segment", "participant", "example.*"
     )

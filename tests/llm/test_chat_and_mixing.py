@@ -16,7 +16,9 @@ TURNS = [
     (1, 0, "system", "be kind"), (1, 1, "ann", "hello <|end|>"), (1, 2, "bob", "hi \U0001f600"), (1, 3, "ann", None),
     (1, 3, "ann", None), (1, 4, None, "who am I"), (2, 0, "system", "alone"), (3, 5, "ann", "a"), (3, 5, "ann", "b"),
     (None, 0, "zed", "x"), (4, None, "cid", "no place"),
-] + [(5, i, "ab"[i % 2], f"turn {i}") for i in range(10)]
+] + [(5, i, "ab"[i % 2], f"turn {i}") for i in range(10)] + [
+    (6, i, "system" if i in (0, 9) else "cab"[min(i, 1 + i % 2)], f"line {i}") for i in (*range(14), *range(200, 207))
+] + [(6, 1, "once", "only here")]
 
 
 def expected(segment_turns):
@@ -25,13 +27,18 @@ def expected(segment_turns):
         where = turn // segment_turns if turn is not None else ("none", role, text)
         groups[conv, where].add((-1 if turn is None else turn, role or "unknown", text or ""))
     out = Counter()
-    for (conv, _), turns in groups.items():
-        for me in {r for _, r, _ in turns} - {"system"}:
+    for (conv, where), turns in groups.items():
+        earlier = sorted(w for c, w in groups if c == conv and isinstance(w, int) and isinstance(where, int) and w < where)
+        before = {t for w in earlier for t in groups[conv, w] if t[1] == "system"}
+        if earlier:
+            before |= set(sorted(t for t in groups[conv, earlier[-1]] if t[1] != "system")[-4:])
+        together = [w for c, w in groups if c == conv and isinstance(w, int)] if isinstance(where, int) else [where]
+        for me in {r for w in together for _, r, _ in groups[conv, w]} - {"system"}:
             text, learned = "", []
-            for _, role, said in sorted(turns):
+            for turn, role, said in sorted(before) + sorted(turns):
                 head = "system" if role == "system" else "assistant" if role == me else f"user {role}"
                 text += f"<|start|>{head}\n"
-                if role == me:
+                if role == me and (turn, role, said) in turns:
                     learned.append((len(text), len(text) + len(said) + len("<|end|>\n")))
                 text += f"{said}<|end|>\n"
             out[conv, me, text, tuple(learned)] += 1
