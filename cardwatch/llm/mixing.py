@@ -24,6 +24,8 @@ FLATTENING = 0.5
 # Rate tables up to this many sources are broadcast (about 100 bytes a row).
 BROADCAST_SOURCES = 50_000
 SALTS = 64
+# Largest mean drawn at once: beyond about 700 the first Poisson term is too small for a double.
+LARGEST_RATE = 500
 
 
 def _size(text: Column) -> Column:
@@ -55,12 +57,11 @@ def source_rates(
     return sized.select("source", rate.alias("rate"))
 
 
-def poisson_count(rate: Column, uniform: Column) -> Column:
-    """The Poisson quantile at ``uniform``: the number of cumulative probabilities below it.
+def _quantile(rate: Column, uniform: Column) -> Column:
+    """The number of cumulative Poisson probabilities below ``uniform``.
 
     Terms run far past the mean, where the rest of the distribution is below the
-    resolution of ``uniform``.  A rate above 500 is drawn as the sum of equal parts'
-    limit, a rounded normal, since its first term is too small for a double.
+    resolution of ``uniform``.
     """
     last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
     start = F.struct(F.exp(-rate).alias("term"), F.exp(-rate).alias("total"), F.lit(0).alias("count"))
@@ -73,12 +74,26 @@ def poisson_count(rate: Column, uniform: Column) -> Column:
             (state["count"] + F.when(state["total"] < uniform, 1).otherwise(0)).alias("count"),
         )
 
-    exact = F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["count"])
-    # Box-Muller with a second number taken from the low digits of the first.
-    other = uniform * 1048576 - F.floor(uniform * 1048576)
-    normal = F.sqrt(-2 * F.log(uniform)) * F.cos(other * 6.283185307179586)
-    large = F.greatest(F.lit(0), F.round(rate + F.sqrt(rate) * normal).cast("int"))
-    return F.when(rate <= 0, F.lit(0)).when(rate > 500, large).otherwise(exact)
+    return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["count"])
+
+
+def poisson_count(rate: Column, uniform: Column) -> Column:
+    """The Poisson quantile at ``uniform``.
+
+    A rate above ``LARGEST_RATE`` is drawn as the sum of equal parts below it, each at a
+    number of its own hashed from ``uniform``: a sum of Poisson draws is a Poisson draw.
+    """
+    parts = F.ceil(rate / LARGEST_RATE).cast("int")
+
+    def summed(share: Column) -> Column:
+        draw = lambda part: let(_uniform(uniform, part), lambda u: _quantile(share, u))
+        return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda total, part: total + draw(part))
+
+    return (
+        F.when(rate <= 0, F.lit(0))
+        .when(rate > LARGEST_RATE, let(rate / parts, summed))
+        .otherwise(_quantile(rate, uniform))
+    )
 
 
 def _with_rate(docs: DataFrame, rates: DataFrame) -> DataFrame:

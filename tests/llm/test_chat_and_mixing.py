@@ -71,6 +71,26 @@ def test_counts_invert_the_poisson_distribution(spark):
         assert r.n == n
 
 
+def test_large_rates_are_sums_of_poisson_draws(spark):
+    def quantile(rate, u):
+        n, term = 0, math.exp(-rate)
+        total = term
+        while total < u:
+            n += 1
+            term *= rate / n
+            total += term
+        return n
+
+    rng = random.Random(6)
+    df = spark.createDataFrame([(rate, rng.random()) for rate in (870.0, 1400.0) for _ in range(100)], "rate double, u double")
+    numbers = F.array(*(mixing._uniform(F.col("u"), F.lit(part)) for part in (1, 2, 3)))
+    rows = df.select("*", numbers.alias("us"), mixing.poisson_count(F.col("rate"), F.col("u")).alias("n")).collect()
+    for r in rows:
+        parts = math.ceil(r.rate / 500)
+        assert r.n == sum(quantile(r.rate / parts, u) for u in r.us[:parts])
+    assert abs(sum(r.n for r in rows[:100]) / 100 - 870) < 15
+
+
 def test_sources_reach_their_weights_and_reruns_agree(spark):
     rows = [(i, "same size", "big" if i % 10 else "small") for i in range(20_000)]
     docs = frame(spark, rows).withColumn("copy", F.lit("mine"))
