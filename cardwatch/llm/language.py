@@ -151,13 +151,17 @@ def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Lang
     """Learn the languages in ``lang`` from a bounded number of excerpts each."""
     spread = F.xxhash64("doc_id", "text")
     start = F.pmod(spread, F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    ranked = (
-        docs.filter(F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}"))
-        .select("lang", spread.alias("spread"), F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("spread", "excerpt")))
+    ranked = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}")).select(
+        "lang",
+        spread.alias("spread"),
+        F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"),
     )
+    # First within 256 parts of a language, so that no task meets the excerpts of all others.
+    for group in (("lang", F.pmod("spread", F.lit(256))), ("lang",)):
+        first = F.row_number().over(Window.partitionBy(*group).orderBy("spread", "excerpt"))
+        ranked = ranked.withColumn("place", first).filter(F.col("place") <= training_documents)
     texts: dict[str, list[str]] = {}
-    for row in ranked.filter(F.col("place") <= training_documents).orderBy("lang", "place").collect():
+    for row in ranked.orderBy("lang", "place").collect():
         texts.setdefault(row.lang, []).append(normalised(row.excerpt))
     return LanguageModel(list(texts), tuple("".join(t).encode("utf-8", "surrogatepass") for t in texts.values()))
 
