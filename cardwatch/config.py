@@ -68,3 +68,6 @@ FEATURE_COLUMNS = ("amount", "tx_count_10m", "tx_sum_10m", "impossible_travel")
 # Event-time features are computed per (card, time bucket) so that a hot card is
 # spread over many tasks; each bucket also sees the last window of its predecessor.
 DEFAULT_BUCKET_SECONDS = 3600
+
+# Rows of one card in one hour from which the hour is cut into seconds.
+BUSY_ROWS = 1_000_000

@@ -6,15 +6,16 @@ older than ``t`` are evicted for good, the new entry is added, and the count and
 exact sum of what is kept are the features.  Entries *later* than ``t`` stay, so
 late rows see newer ones.  The previous position is that of the previous arrival.
 
-The state transition is :func:`replay_card`, in array steps.  The batch job calls it
-for each chunk of a card (:mod:`cardwatch.operators.arrival_split`), the streaming job
-from ``applyInPandasWithState``.  Distances and flags are computed afterwards by the
+:class:`Replay` does this for many cards at once, in array steps: every entry looks up the
+arrival that evicts it, and running totals of arrivals minus evictions are the features.
+The batch job streams whole partitions through it (:mod:`cardwatch.operators.arrival_split`),
+the live job each card's new rows.  Distances and flags are computed afterwards by the
 same Column expressions as event-time mode.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,81 +25,123 @@ from cardwatch.functions.money import to_micros
 from cardwatch.operators.features import finish_features
 
 MICROS = 1_000_000
+UNIT = 1_000_000_000  # sums are carried as UNIT * high + low, so they cannot overflow
 
+# Row kinds of a group, in the order in which they come.
+HEAD, ENTRY, OWN = 0, 1, 2
 
-UNIT = 1_000_000_000  # sums are carried as UNIT * high + low, so they cannot overflow
-SLICE_ROWS = 1 << 16  # rows replayed at once; bounds the working arrays
 
+class Rows(NamedTuple):
+    """Rows of groups one after the other, each group's in the order of their kinds and arrival.
+
+    A head brings the position before the group (``lat``, ``lon``, ``ts``; none if ``ts`` is ``NO_TIME``)
+    and what is alive throughout it (``count``, ``high``, ``low``).  Entries are alive when the group begins.
+    """
+
+    kind: np.ndarray
+    ts: np.ndarray
+    amount: np.ndarray
+    lat: np.ndarray
+    lon: np.ndarray
+    count: np.ndarray
+    high: np.ndarray
+    low: np.ndarray
 
-def _no_rows() -> np.ndarray:
-    return np.zeros(0, np.int64)
 
+NO_TIME = np.iinfo(np.int64).min
 
-@dataclass
-class CardState:
-    """Live rolling entries (times and amounts) and the last arrival's position."""
 
-    ts: np.ndarray = field(default_factory=_no_rows)
-    amounts: np.ndarray = field(default_factory=_no_rows)
-    last: tuple | None = None  # (lat, lon, ts_us)
+def own_rows(ts, amount, lat, lon) -> Rows:
+    """Rows of one card without a head."""
+    none = np.zeros(len(ts), np.int64)
+    return Rows(none + OWN, ts, amount, lat, lon, none, none, none)
 
 
-def _first_above(ts: np.ndarray, start: np.ndarray, limit: np.ndarray) -> np.ndarray:
-    """For each start, the first position from there on with ``ts`` above its limit (or the length).
+def _first_above(values: np.ndarray, start: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """For each start, the first position from there on with a value above its limit (or the length).
 
     Maxima over spans of doubling length let every search skip ahead in ``log2(n)`` steps.
     """
-    tables, span = [ts], 1
-    while 2 * span <= len(ts):
+    if not len(values):
+        return start
+    tables, span = [values], 1
+    while 2 * span <= len(values):
         tables.append(np.maximum(tables[-1][:-span], tables[-1][span:]))
         span *= 2
     at = start.copy()
     for table in reversed(tables):
-        inside = at + span <= len(ts)
+        inside = at + span <= len(values)
         skip = inside & (table[np.where(inside, at, 0)] <= limit)
         at += span * skip
         span //= 2
     return at
 
 
-def _replay_slice(state: CardState, ts, amounts, lat, lon, window_us: int):
-    n, kept = len(ts), len(state.ts)
-    every_ts = np.concatenate((state.ts, ts))
-    every_amount = np.concatenate((state.amounts, amounts))
-    start = np.concatenate((np.zeros(kept, np.int64), np.arange(1, n + 1)))
-    dies = _first_above(ts, start, every_ts + window_us)
-    count = kept + np.arange(1, n + 1) - np.cumsum(np.bincount(dies, minlength=n + 1)[:n])
-
-    def total(part: np.ndarray) -> np.ndarray:
-        # Weights are doubles: exact, as a slice's parts add up to less than 2**53.
-        gone = np.bincount(dies, part.astype(float), n + 1)[:n].astype(np.int64)
-        return part[:kept].sum() + np.cumsum(part[kept:]) - np.cumsum(gone)
-
-    first = state.last or (np.nan, np.nan, 0)
-    previous = [np.concatenate(([x], v[:-1])) for x, v in zip(first, (lat, lon, ts), strict=True)]
-    has_previous = np.ones(n, bool)
-    has_previous[0] = state.last is not None
-    alive = dies == n
-    out = (count, total(every_amount // UNIT), total(every_amount % UNIT), *previous[:2],
-           previous[2].astype(np.int64), has_previous)
-    state.ts, state.amounts = every_ts[alive], every_amount[alive]
-    state.last = (float(lat[-1]), float(lon[-1]), int(ts[-1]))
-    return out
-
-
-def replay_card(state: CardState, ts_us, amt_us, lat, lon, window_us: int) -> dict:
-    """Advance one card's state over its rows in arrival order.
-
-    Returns the ``REPLAY_FIELDS`` columns, aligned with the input rows.
-    """
-    ts, amounts = np.asarray(ts_us, np.int64), np.asarray(amt_us, np.int64)
-    parts = [
-        _replay_slice(state, ts[a:b], amounts[a:b], lat[a:b], lon[a:b], window_us)
-        for a in range(0, len(ts), SLICE_ROWS)
-        for b in (min(a + SLICE_ROWS, len(ts)),)
-    ]
-    columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [_no_rows()] * 7
-    return dict(zip(REPLAY_NAMES, columns, strict=True))
+class Replay:
+    """The state of the group being read: its live entries, last position and head."""
+
+    def __init__(self, window_us: int, ts=(), amounts=(), last: tuple | None = None):
+        self.window_us = window_us
+        self.ts, self.amounts = np.array(ts, np.int64), np.array(amounts, np.int64)
+        self.last = last or (np.nan, np.nan, NO_TIME)  # (lat, lon, ts_us)
+        self.head = np.zeros(3, np.int64)
+
+    def advance(self, rows: Rows, begins: np.ndarray) -> dict[str, np.ndarray]:
+        """Features of the own rows among ``rows``; ``begins`` marks the first row of each new group."""
+        group = np.cumsum(begins)  # 0 goes on from the rows before
+        groups = int(group[-1]) + 1 if len(group) else 1
+        own, entry, head = (rows.kind == kind for kind in (OWN, ENTRY, HEAD))
+        ts, of = rows.ts[own], group[own]
+        n = len(ts)
+        first, end = (np.searchsorted(of, np.arange(groups), side) for side in ("left", "right"))
+
+        kept_of = np.concatenate((np.zeros(len(self.ts), np.int64), group[entry]))
+        entry_ts = np.concatenate((self.ts, rows.ts[entry], ts))
+        amounts = np.concatenate((self.amounts, rows.amount[entry], rows.amount[own]))
+        entry_of = np.concatenate((kept_of, of))
+        start = np.concatenate((first[kept_of], np.arange(1, n + 1)))
+        # Times as ranks, higher in each later group, so that no search passes a group's end.
+        times = np.unique(ts)
+        step = len(times) + 1
+        limit = np.searchsorted(times, entry_ts + self.window_us, side="right") - 1 + entry_of * step
+        dies = np.minimum(_first_above(np.searchsorted(times, ts) + of * step, start, limit), end[entry_of])
+        alive = dies == end[entry_of]
+
+        heads = np.zeros((3, groups), np.int64)
+        heads[:, 0] = self.head
+        heads[:, group[head]] += np.stack((rows.count[head], rows.high[head], rows.low[head]))
+
+        def total(part: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+            # What arrived minus what was evicted, within each group.  Weights are exact as doubles.
+            gone = np.bincount(dies[~alive], part[~alive].astype(float), n).astype(np.int64)
+            change = np.concatenate(([0], np.cumsum(part[len(kept_of) :] - gone)))
+            before = np.bincount(kept_of, part[: len(kept_of)].astype(float), groups).astype(np.int64)
+            return change[1:] + (before + ahead - change[first])[of]
+
+        last = [np.full(groups, x) for x in (np.nan, np.nan, NO_TIME)]
+        previous = []
+        for value, at_start, column in zip(self.last, last, (rows.lat, rows.lon, rows.ts), strict=True):
+            at_start[0] = value
+            at_start[group[head]] = column[head]
+            mine = column[own]
+            shifted = np.concatenate((mine[:1], mine[:-1]))
+            busy = end > first
+            shifted[first[busy]] = at_start[busy]
+            previous.append(shifted)
+            if busy[-1]:
+                at_start[-1] = mine[-1]
+
+        found = (
+            total(np.ones(len(entry_ts), np.int64), heads[0]),
+            total(amounts // UNIT, heads[1]),
+            total(amounts % UNIT, heads[2]),
+            *previous,
+            previous[2] != NO_TIME,
+        )
+        left = alive & (entry_of == groups - 1)
+        self.ts, self.amounts = entry_ts[left], amounts[left]
+        self.last, self.head = tuple(x[-1].item() for x in last), heads[:, -1]
+        return dict(zip(REPLAY_NAMES, found, strict=True))
 
 
 REPLAY_NAMES = ("tx_count_10m", "sum_high", "sum_low", "prev_lat", "prev_lon", "prev_ts_us", "has_prev")

@@ -1,11 +1,13 @@
-"""Arrival-order features of a whole table, exactly, with every card spread over many tasks.
+"""Arrival-order features of a whole table, exactly, with busy cards spread over many tasks.
 
-Each card's rows are cut into chunks of ``arrival_seq`` (``chunk_size`` queue
-positions each), and every (card, chunk) is one group.  An entry ``j`` (time
-``t_j``) is alive at a later arrival ``i`` while no arrival between them is more
+Partitions hold many cards each, sorted by arrival, and stream through one replay
+(:class:`cardwatch.operators.arrival.Replay`), so the number of cards costs nothing.
+
+A card with more than ``chunk_size`` rows is cut into chunks of queue positions.  An entry ``j``
+(time ``t_j``) is alive at a later arrival ``i`` while no arrival between them is more
 than 600 s newer than ``t_j``.  For a row ``i`` of chunk ``c`` the live entries are
 
-* entries of chunk ``c`` itself: a local replay of the group, from empty state;
+* entries of chunk ``c`` itself: a replay of the chunk, from empty state;
 * *survivors* of earlier chunks (entries still alive at the end of their own
   chunk) that are still alive at ``i``.  A survivor ``j`` dies in the first later
   chunk ``D_j`` whose newest time exceeds ``t_j + 600 s``.  It is alive in every
@@ -16,72 +18,66 @@ Survivors and running maxima come from window functions.  ``D_j`` comes from
 a binary-lifting descent over the per-card table of chunk maxima: at most
 ``log2(chunks per card)`` equi-joins of the survivors with a doubling table.
 Survivors alive across whole chunks become per-chunk counts and sums through
-running totals over that chunk table.  The survivors that die inside a chunk,
-those totals and the previous chunk's last position join the chunk's own rows
-in its group, and one pandas kernel per group finishes the features.  Every
-shuffle is keyed by (card, chunk), so a card with a third of all rows is spread
-over as many tasks as it has chunks.
+running totals over that chunk table.  The survivors that die inside a chunk, and one head row with
+those totals and the previous chunk's last position, come before the chunk's own rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import config
-from cardwatch.session import checkpoint_root
 from cardwatch.operators.arrival import (
+    ENTRY,
+    HEAD,
+    NO_TIME,
+    OWN,
     REPLAY_FIELDS,
+    REPLAY_NAMES,
     UNIT,
-    CardState,
+    Replay,
+    Rows,
     from_kernel_output,
-    replay_card,
     to_kernel_input,
 )
+from cardwatch.session import checkpoint_root
 
 MICROS = 1_000_000
 DEFAULT_CHUNK_SIZE = 1_000_000
-
-# Row kinds inside a (card, chunk) group.
-OWN, DYING, CARRIED, PREVIOUS = 0, 1, 2, 3
-
-
-def _group_kernel(window_us: int, columns: list):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        kind = pdf["_kind"].to_numpy()
-        own = pdf[kind == OWN].sort_values("arrival_seq", kind="stable")
-        dying = pdf[kind == DYING]
-        carried = pdf[kind == CARRIED]
-        previous = pdf[kind == PREVIOUS]
-        state = CardState()
-        if len(previous):
-            p = previous.iloc[0]
-            state.last = (float(p["lat"]), float(p["lon"]), int(p["ts_us"]))
-        ts = own["ts_us"].to_numpy(dtype=np.int64)
-        res = replay_card(
-            state,
-            ts,
-            own["amt_us"].to_numpy(dtype=np.int64),
-            own["lat"].to_numpy(dtype=float, na_value=np.nan),
-            own["lon"].to_numpy(dtype=float, na_value=np.nan),
-            window_us,
-        )
-        if len(carried):
-            res["tx_count_10m"] += int(carried["_aux_count"].sum())
-            res["sum_high"] += int(carried["_aux_high"].sum())
-            res["sum_low"] += int(carried["_aux_low"].sum())
-        if len(dying):
-            order = np.argsort(dying["ts_us"].to_numpy(dtype=np.int64), kind="stable")
-            limits = dying["ts_us"].to_numpy(dtype=np.int64)[order] + window_us
-            amounts = dying["amt_us"].to_numpy(dtype=np.int64)[order]
-            newest = np.maximum.accumulate(ts)
-            first_alive = np.searchsorted(limits, newest, side="left")
-            res["tx_count_10m"] += len(limits) - first_alive
-            for name, part in (("sum_high", amounts // UNIT), ("sum_low", amounts % UNIT)):
-                res[name] += np.concatenate([np.cumsum(part[::-1])[::-1], [0]])[first_alive]
-        return own[columns].assign(**res)
+BROADCAST_CARDS = 500_000  # some 40 MB
+_AUX = ("_kind", "_count", "_high", "_low")
+
+
+def _replay_stream(window_us: int, columns: list[str]):
+    """Arrow batches of rows sorted by card, chunk, kind and arrival -> own rows with their features."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        replay, before = Replay(window_us), None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            group = [batch.column(name) for name in ("card_id", "_chunk")]
+            begins = np.zeros(batch.num_rows, bool)
+            for keys in group:
+                begins[1:] |= pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
+            begins[0] = before != [keys[0].as_py() for keys in group]
+            before = [keys[-1].as_py() for keys in group]
+            values = {
+                name: batch.column(name).to_numpy(zero_copy_only=False)
+                for name in ("_kind", "ts_us", "amt_us", "lat", "lon", "_count", "_high", "_low")
+            }
+            found = replay.advance(Rows(*values.values()), begins)
+            own = batch.filter(pa.array(values["_kind"] == OWN))
+            yield pa.RecordBatch.from_arrays(
+                [own.column(name) for name in columns] + [pa.array(found[name]) for name in REPLAY_NAMES],
+                [*columns, *REPLAY_NAMES],
+            )
 
     return run
 
@@ -108,23 +104,20 @@ def _lifting_tables(chunks: DataFrame, levels: int) -> list[DataFrame]:
     return tables
 
 
-def arrival_order_features(
-    events: DataFrame,
-    passthrough=("arrival_seq", "transaction_id", "card_id", "timestamp", "amount"),
-    window_seconds: int = config.WINDOW_SECONDS,
-    chunk_size: int = DEFAULT_CHUNK_SIZE,
-) -> DataFrame:
-    """Arrival-order features of valid events, one row per input row.
+def _busy_cards(rows: DataFrame, chunk_size: int) -> DataFrame:
+    """(card_id, _width): queue positions of a chunk of each card with more than ``chunk_size`` rows."""
+    seq = F.col("arrival_seq")
+    return (
+        rows.groupBy("card_id")
+        .agg(F.count(F.lit(1)).alias("n"), (F.max(seq) - F.min(seq) + 1).alias("span"))
+        .where(F.col("n") > chunk_size)
+        .select("card_id", F.ceil(F.col("span") / F.ceil(F.col("n") / chunk_size)).alias("_width"))
+        .checkpoint()
+    )
 
-    Output columns: ``passthrough`` then the same feature columns as
-    :func:`cardwatch.operators.features.event_time_features`.
-    """
-    window_us = window_seconds * MICROS
-    checkpoint_root(events.sparkSession)
-    kernel_in, stamps = to_kernel_input(events, passthrough)
-    columns = kernel_in.columns
-    rows = kernel_in.select("*", F.floor(F.col("arrival_seq") / F.lit(chunk_size)).cast("long").alias("_chunk"))
 
+def _between_chunks(rows: DataFrame, window_us: int) -> DataFrame:
+    """Head and entry rows that carry what earlier chunks of a card leave for later ones."""
     in_chunk = Window.partitionBy("card_id", "_chunk").orderBy("arrival_seq")
     later = in_chunk.rowsBetween(1, Window.unboundedFollowing)
     survivors = (
@@ -132,7 +125,6 @@ def arrival_order_features(
         .where(F.col("_after").isNull() | (F.col("_after") <= F.col("ts_us") + F.lit(window_us)))
         .drop("_after")
     )
-
     chunks = rows.groupBy("card_id", "_chunk").agg(
         F.max("ts_us").alias("newest"),
         F.max(F.struct("arrival_seq", "lat", "lon", "ts_us")).alias("last"),
@@ -166,27 +158,6 @@ def arrival_order_features(
         "left",
     )
 
-    def typed(df: DataFrame, extra: dict) -> DataFrame:
-        types = dict(rows.dtypes)
-        out = []
-        for c in columns + ["_chunk"]:
-            # Whole-number columns get 0, not NULL, so pandas keeps them as exact int64.
-            fill = F.lit(0) if types[c] in ("bigint", "int") else F.lit(None)
-            out.append(extra[c].alias(c) if c in extra else fill.cast(types[c]).alias(c))
-        for c, t in (("_kind", "int"), ("_aux_count", "long"), ("_aux_high", "long"), ("_aux_low", "long")):
-            out.append(extra[c].cast(t).alias(c) if c in extra else F.lit(0).cast(t).alias(c))
-        return df.select(*out)
-
-    dying = typed(
-        resolved.where(F.col("_dies_in").isNotNull()),
-        {
-            "card_id": F.col("card_id"),
-            "_chunk": F.col("_dies_in"),
-            "ts_us": F.col("ts_us"),
-            "amt_us": F.col("amt_us"),
-            "_kind": F.lit(DYING),
-        },
-    )
     marks = resolved.select(
         "card_id", (F.col("idx") + 1).alias("at"), F.lit(1).alias("n"), *_parts(F.lit(1))
     ).unionByName(
@@ -197,40 +168,68 @@ def arrival_order_features(
     marks = marks.groupBy("card_id", "at").agg(*[F.sum(c).alias(c) for c in ("n", "high", "low")])
     by_index = Window.partitionBy("card_id").orderBy("idx")
     running = (
-        chunks.select("card_id", "_chunk", "idx")
+        chunks.select("card_id", "_chunk", "idx", "prev_last")
         .join(marks.withColumnRenamed("at", "idx"), ["card_id", "idx"], "left")
         .select(
             "card_id",
             "_chunk",
+            "prev_last",
             *[F.sum(F.coalesce(c, F.lit(0))).over(by_index).alias(c) for c in ("n", "high", "low")],
         )
-        .where(F.col("n") != 0)
     )
-    carried = typed(
-        running,
-        {
-            "card_id": F.col("card_id"),
-            "_chunk": F.col("_chunk"),
-            "_kind": F.lit(CARRIED),
-            "_aux_count": F.col("n"),
-            "_aux_high": F.col("high"),
-            "_aux_low": F.col("low"),
-        },
+    heads = running.select(
+        "card_id",
+        "_chunk",
+        F.col("prev_last.lat").alias("lat"),
+        F.col("prev_last.lon").alias("lon"),
+        F.coalesce("prev_last.ts_us", F.lit(NO_TIME)).alias("ts_us"),
+        F.lit(HEAD).alias("_kind"),
+        F.col("n").alias("_count"),
+        F.col("high").alias("_high"),
+        F.col("low").alias("_low"),
     )
-    previous = typed(
-        chunks.where(F.col("prev_last").isNotNull()),
-        {
-            "card_id": F.col("card_id"),
-            "_chunk": F.col("_chunk"),
-            "lat": F.col("prev_last.lat"),
-            "lon": F.col("prev_last.lon"),
-            "ts_us": F.col("prev_last.ts_us"),
-            "_kind": F.lit(PREVIOUS),
-        },
+    dying = resolved.where(F.col("_dies_in").isNotNull()).select(
+        "card_id", F.col("_dies_in").alias("_chunk"), "ts_us", "amt_us", F.lit(ENTRY).alias("_kind")
+    )
+    return heads.unionByName(dying, allowMissingColumns=True)
+
+
+def arrival_order_features(
+    events: DataFrame,
+    passthrough=("arrival_seq", "transaction_id", "card_id", "timestamp", "amount"),
+    window_seconds: int = config.WINDOW_SECONDS,
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
+) -> DataFrame:
+    """Arrival-order features of valid events, one row per input row.
+
+    Output columns: ``passthrough`` then the same feature columns as
+    :func:`cardwatch.operators.features.event_time_features`.
+    """
+    window_us = window_seconds * MICROS
+    checkpoint_root(events.sparkSession)
+    kernel_in, stamps = to_kernel_input(events, passthrough)
+    rows = kernel_in.withColumn("_kind", F.lit(OWN))
+    busy = _busy_cards(kernel_in, chunk_size)
+    cards = busy.count()
+    if cards:
+        widths = F.broadcast(busy) if cards <= BROADCAST_CARDS else busy
+        rows = rows.join(widths, "card_id", "left").withColumn(
+            "_chunk", F.coalesce(F.floor(F.col("arrival_seq") / F.col("_width")), F.lit(0)).cast("long")
+        )
+        ahead = _between_chunks(rows.where(F.col("_width").isNotNull()), window_us)
+        rows = rows.drop("_width").unionByName(ahead, allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("_chunk", F.lit(0).cast("long"))
+    # Arrow hands over whole numbers with nulls as floats, so there are none.
+    missing = {c: F.lit(0) for c in _AUX if c not in rows.columns}
+    rows = rows.withColumns(missing).withColumns(
+        {c: F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in ("ts_us", "amt_us", *_AUX)}
     )
-    own = typed(rows, {**{c: F.col(c) for c in columns + ["_chunk"]}, "_kind": F.lit(OWN)})
-    groups = own.unionByName(dying).unionByName(carried).unionByName(previous)
     out_schema = ", ".join(f"`{n}` {t}" for n, t in kernel_in.dtypes) + ", " + REPLAY_FIELDS
-    replayed = groups.groupBy("card_id", "_chunk").applyInPandas(_group_kernel(window_us, columns), out_schema)
+    group = ("card_id", "_chunk")
+    replayed = (
+        rows.repartition(*group)
+        .sortWithinPartitions(*group, "_kind", "arrival_seq")
+        .mapInArrow(_replay_stream(window_us, kernel_in.columns), out_schema)
+    )
     return from_kernel_output(replayed, passthrough, stamps)
-

@@ -22,6 +22,9 @@ The count and sum are two running totals: rows up to this one minus rows more
 than 600 s older, so equal timestamps follow arrival order.  One shuffle on
 ``(card_id, bucket)``, one sort and two window passes do the main work; the
 carry-in comes from a map-side-combined aggregate one row per card and bucket.
+
+A card with more than ``busy_rows`` rows in one bucket takes another way, as that bucket would fill a
+task (:mod:`cardwatch.operators.busy_cards`).
 """
 
 from __future__ import annotations
@@ -32,9 +35,12 @@ from pyspark.sql import functions as F
 from cardwatch import config
 from cardwatch.functions.geo import haversine_km, impossible_travel_flag
 from cardwatch.functions.money import MICRO_DECIMAL
+from cardwatch.session import checkpoint_root
 
 MICROS = 1_000_000
 
+BROADCAST_BUCKETS = 500_000  # some 30 MB
+
 # Columns every feature computation needs; others pass through untouched.
 _KEY_COLUMNS = ("card_id", "arrival_seq", "ts_us", "lat", "lon", "amt")
 
@@ -63,6 +69,7 @@ def event_time_features(
     passthrough=("arrival_seq", "transaction_id", "card_id", "timestamp", "amount"),
     bucket_seconds: int = config.DEFAULT_BUCKET_SECONDS,
     window_seconds: int = config.WINDOW_SECONDS,
+    busy_rows: int = config.BUSY_ROWS,
 ) -> DataFrame:
     """Event-time features of valid events (see the module docstring).
 
@@ -81,6 +88,31 @@ def event_time_features(
         *_KEY_COLUMNS,
         F.floor(F.col("ts_us") / F.lit(width)).cast("long").alias("bucket"),
     )
+    checkpoint_root(base.sparkSession)
+    last = (
+        base.groupBy("card_id", "bucket")
+        .agg(F.max(F.struct("ts_us", "arrival_seq", "lat", "lon")).alias("last"), F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
+    busy = last.where(F.col("n") > busy_rows).select("card_id", "bucket")
+    busy_buckets = busy.count()
+    if not busy_buckets:
+        return finish_features(_by_bucket(base, last, width, window), passthrough, F.col("_sum"))
+
+    from cardwatch.operators.busy_cards import by_moment
+
+    if busy_buckets <= BROADCAST_BUCKETS:
+        busy = F.broadcast(busy)
+    cards = busy.select("card_id").distinct()
+    others = _by_bucket(base.join(cards, "card_id", "left_anti"), last.join(cards, "card_id", "left_anti"), width, window)
+    split = by_moment(base.join(cards, "card_id", "left_semi"), busy, width, window)
+    columns = [*dict.fromkeys((*passthrough, "lat", "lon", "ts_us")), "tx_count_10m", "_sum", "_prev"]
+    both = others.select(columns).unionByName(split.select(columns))
+    return finish_features(both, passthrough, F.col("_sum"))
+
+
+def _by_bucket(base: DataFrame, last: DataFrame, width: int, window: int) -> DataFrame:
+    """Exact count, sum and previous position of rows whose (card, bucket) fits into a task."""
     types = dict(base.dtypes)
     types["kind"] = "int"
     columns = base.columns + ["kind"]
@@ -103,9 +135,6 @@ def event_time_features(
         ],
         "kind",
     )
-    last = base.groupBy("card_id", "bucket").agg(
-        F.max(F.struct("ts_us", "arrival_seq", "lat", "lon")).alias("last")
-    )
     by_card = Window.partitionBy("card_id").orderBy("bucket")
     carry = (
         last.select(
@@ -142,7 +171,7 @@ def event_time_features(
     amt = F.when(counted, F.col("amt"))
     zero = F.lit(0).cast(MICRO_DECIMAL)
 
-    featured = rows.select(
+    return rows.select(
         "*",
         (F.sum(one).over(upto) - F.coalesce(F.sum(one).over(older), F.lit(0))).alias("tx_count_10m"),
         (F.coalesce(F.sum(amt).over(upto), zero) - F.coalesce(F.sum(amt).over(older), zero)).alias(
@@ -150,7 +179,6 @@ def event_time_features(
         ),
         F.lag(F.struct("lat", "lon", "ts_us")).over(ordered).alias("_prev"),
     ).where(F.col("kind") == 0)
-    return finish_features(featured, passthrough, F.col("_sum"))
 
 
 def finish_features(featured: DataFrame, passthrough, exact_sum: Column) -> DataFrame:

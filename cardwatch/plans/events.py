@@ -106,6 +106,12 @@ def features_arrival_order(spark: SparkSession, root: str) -> DataFrame:
     return arrival_order_features(valid_card_events(spark, root)).select(*FEATURE_OUTPUT)
 
 
+def hot_card_arrival_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The same replay over a feed in which one shared company card has a third of all rows."""
+    valid = clean_events(read_table(spark, root, "shared_card_events"))
+    return arrival_order_features(valid).select(*FEATURE_OUTPUT)
+
+
 def feature_mode_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Transactions whose features differ between event-time and arrival-order computation."""
     valid = valid_card_events(spark, root)

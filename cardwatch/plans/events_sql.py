@@ -217,6 +217,8 @@ SELECT arrival_seq, transaction_id, card_id, timezone('UTC', "timestamp") AS "ti
             WHEN dist / gap * 3600 > 800 THEN 1 ELSE 0 END::BIGINT AS impossible_travel
 FROM hop JOIN roll USING (arrival_seq)"""
 
+HOT_CARD_ARRIVAL_REPLAY_SQL = FEATURES_ARRIVAL_ORDER_SQL.replace("FROM card_events", "FROM shared_card_events")
+
 DEDUPE_REDELIVERIES_SQL = """
 SELECT arrival_seq, timezone('UTC', ingest_ts) AS ingest_ts, transaction_id,
        timezone('UTC', "timestamp") AS "timestamp", card_id, amount, merchant_id, merchant_category,

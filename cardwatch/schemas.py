@@ -144,6 +144,7 @@ TXN_HISTORY = TRANSACTIONS
 
 TABLES = {
     "card_events": CARD_EVENTS,
+    "shared_card_events": CARD_EVENTS,
     "tx_payloads": TX_PAYLOADS,
     "txn_history": TXN_HISTORY,
     "alert_history": ALERT_HISTORY,

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch import schemas
 
 
+MICRO_BATCH_BYTES = 1 << 30
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under the folder ``root`` (one Parquet dataset per table)."""
     return os.path.join(root, f"{name}.parquet")
@@ -36,11 +39,15 @@ def read_stream(
 ) -> DataFrame:
     """Read a table as an unbounded stream of new files, with its fixed schema.
 
-    ``path`` is a folder that receives new Parquet files, or a single file.
+    ``path`` is a folder that receives new Parquet files, or a single file.  A micro-batch takes up to
+    ``max_files_per_trigger`` files, or ``MICRO_BATCH_BYTES`` of them, so that what piled up in an
+    outage does not arrive as one batch.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MICRO_BATCH_BYTES))
     if _is_file(spark, path):
         # A single file: watch its folder for exactly that name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))

@@ -22,6 +22,11 @@ from cardwatch.sources import sinks
 from cardwatch.sources.tables import read_stream
 from cardwatch.streaming.state import stream_features
 
+def _check_expiry(expire_seconds: float | None, available_now: bool) -> None:
+    if expire_seconds and available_now:
+        raise ValueError("expire_seconds needs a query that keeps running: set available_now=False")
+
+
 FEATURE_COLUMNS = (
     "arrival_seq",
     "transaction_id",
@@ -55,11 +60,16 @@ def ingest_stream(
 
 def features_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, expire_seconds: float | None = None,
 ):
-    """Keep per-card feature state over the typed feed read as a stream; write emitted rows."""
+    """Keep per-card feature state over the typed feed read as a stream; write emitted rows.
+
+    With ``expire_seconds``, a card not seen for that long is forgotten (not with ``available_now``,
+    as such a query waits for the last card to expire).
+    """
+    _check_expiry(expire_seconds, available_now)
     events = clean_events(read_stream(spark, source, "card_events", max_files_per_trigger))
-    featured = stream_features(events).select(*FEATURE_COLUMNS)
+    featured = stream_features(events, expire_seconds=expire_seconds).select(*FEATURE_COLUMNS)
     return _start(featured, out, checkpoint, available_now, "features_stream")
 
 
@@ -94,7 +104,7 @@ SCORED_PASSTHROUGH = (
 )
 
 
-def scored_stream(checked: DataFrame, score=scoring.by_rules) -> DataFrame:
+def scored_stream(checked: DataFrame, score=scoring.by_rules, expire_seconds: float | None = None) -> DataFrame:
     """Checked messages with arrival-order features, scores and flags for the valid ones.
 
     Rejected messages ride along (``stage`` set, payload kept); valid ones drop their
@@ -108,7 +118,7 @@ def scored_stream(checked: DataFrame, score=scoring.by_rules) -> DataFrame:
         checked,
         keep=(F.when(rejected, F.col("payload")).alias("payload"), F.col("stage"), F.col("errors")),
     )
-    featured = stream_features_with_rejects(rows, SCORED_PASSTHROUGH)
+    featured = stream_features_with_rejects(rows, SCORED_PASSTHROUGH, expire_seconds=expire_seconds)
     featured = featured.withColumn(
         "location", F.struct(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
     )
@@ -118,7 +128,7 @@ def scored_stream(checked: DataFrame, score=scoring.by_rules) -> DataFrame:
 def score_stream(
     spark: SparkSession, source: str | DataFrame, out: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
-    clock=None, score=scoring.by_rules, alerts_path: str | None = None,
+    clock=None, score=scoring.by_rules, alerts_path: str | None = None, expire_seconds: float | None = None,
 ):
     """The whole live job over raw messages: validate, keep features, score, write three tables.
 
@@ -126,7 +136,7 @@ def score_stream(
     of ``tx_payloads``, such as a queue reader's.  ``score`` adds the score, the flag and
     the scorer's label to featured rows: the rules, :func:`cardwatch.operators.training.model_scorer`
     or :func:`cardwatch.operators.predictor.predictor_scorer`.  Alerts go to ``alerts_path``
-    when one is given.
+    when one is given.  With ``expire_seconds``, a card not seen for that long is forgotten.
 
     ``out`` receives ``raw_transactions/`` and ``fraud_alerts/`` (partitioned by UTC
     event day and micro-batch id), ``dead_letters/`` (by micro-batch id) and
@@ -134,6 +144,7 @@ def score_stream(
     one processing time on its transaction and alert rows and replaces its own
     partitions of all three tables, so a replayed batch writes the same rows once.
     """
+    _check_expiry(expire_seconds, available_now)
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
     tx_path = os.path.join(out, "raw_transactions")
     alert_path = alerts_path or sinks.alerts_path_for(tx_path)
@@ -142,7 +153,7 @@ def score_stream(
     raw = source
     if isinstance(source, str):
         raw = read_stream(spark, source, "tx_payloads", max_files_per_trigger)
-    scored = scored_stream(check_payloads(raw), score)
+    scored = scored_stream(check_payloads(raw), score, expire_seconds)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -1,84 +1,48 @@
 """Per-card feature state on a stream, with the same transition as the batch replay.
 
 ``applyInPandasWithState`` hands each micro-batch's rows of one card to
-:func:`cardwatch.operators.arrival.replay_card` together with the state saved by
+:class:`cardwatch.operators.arrival.Replay` together with the state saved by
 the previous micro-batch: the live rolling entries and the last position.  The
 rows are taken in ``arrival_seq`` order, so the emitted features equal the
 batch replay however the stream is cut into micro-batches and across restarts
-from the checkpoint.  State never expires and no row is dropped as late.
+from the checkpoint.  No row is dropped as late.
+
+State never expires, unless ``expire_seconds`` is given: a card that is not seen for that long
+(processing time) is forgotten.  The last position matters for about a day, so shorter
+times can change travel flags.
 """
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardwatch import config
-from cardwatch.operators.arrival import (
-    REPLAY_FIELDS,
-    CardState,
-    from_kernel_output,
-    replay_card,
-    to_kernel_input,
-)
+from cardwatch.operators.arrival import REPLAY_FIELDS, Replay, from_kernel_output, own_rows, to_kernel_input
 
 STATE_SCHEMA = (
-    "entries_ts array<long>, entries_amt array<long>, "
-    "last_lat double, last_lon double, last_ts long, has_last boolean"
+    "entries_ts array<long>, entries_amt array<long>, last_lat double, last_lon double, last_ts long, seen_ms long"
 )
 
 MICROS = 1_000_000
 REJECT_GROUPS = 1024
+SLICE_ROWS = 1 << 16  # rows replayed at once; bounds the working arrays
 
 
-def _load(state) -> CardState:
-    if not state.exists:
-        return CardState()
-    ts, amt, lat, lon, last_ts, has_last = state.get
-    last = (float(lat), float(lon), int(last_ts)) if has_last else None
-    return CardState(np.array(ts, np.int64), np.array(amt, np.int64), last)
-
-
-def _save(state, card: CardState) -> None:
-    last = card.last
-    state.update(
-        (
-            card.ts.tolist(),
-            card.amounts.tolist(),
-            float(last[0]) if last else None,
-            float(last[1]) if last else None,
-            int(last[2]) if last else None,
-            last is not None,
-        )
-    )
-
-
-def _update(window_us: int):
-    def run(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("arrival_seq", kind="stable")
-        card = _load(state)
-        res = replay_card(
-            card,
-            pdf["ts_us"].to_numpy(),
-            pdf["amt_us"].to_numpy(),
-            pdf["lat"].to_numpy(dtype=float, na_value=np.nan),
-            pdf["lon"].to_numpy(dtype=float, na_value=np.nan),
-            window_us,
-        )
-        _save(state, card)
-        yield pdf.assign(**res)
-
-    return run
-
-
-def _update_or_pass(window_us: int, whole_numbers: list):
-    update = _update(window_us)
+def _update(window_us: int, whole_numbers: list[str], expire_seconds: float | None):
+    """The state function; rows without a card pass through batch by batch, state untouched."""
+    expire_ms = int(expire_seconds * 1000) if expire_seconds else None
 
     def run(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
         if key[0] is None:
-            # Rejected messages carry no card: passed through batch by batch, state untouched.
             for pdf in pdfs:
                 for c in whole_numbers:
                     pdf[c] = pdf[c].fillna(0).astype("int64")
@@ -87,13 +51,43 @@ def _update_or_pass(window_us: int, whole_numbers: list):
                     has_prev=False,
                 )
             return
-        yield from update(key, pdfs, state)
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("arrival_seq", kind="stable", ignore_index=True)
+        now = time.time_ns() // 1_000_000
+        replay = Replay(window_us)
+        if state.exists:
+            ts, amounts, *last, seen = state.get
+            # A card with new rows is never handed over as timed out.
+            if expire_ms is None or now - seen < expire_ms:
+                replay = Replay(window_us, ts, amounts, tuple(last))
+        values = [
+            pdf["ts_us"].to_numpy(np.int64),
+            pdf["amt_us"].to_numpy(np.int64),
+            *(pdf[c].to_numpy(dtype=float, na_value=np.nan) for c in ("lat", "lon")),
+        ]
+        for at in range(0, len(pdf), SLICE_ROWS):
+            part = slice(at, at + SLICE_ROWS)
+            fresh = own_rows(*(v[part] for v in values))
+            yield pdf[part].assign(**replay.advance(fresh, np.zeros(len(fresh.ts), bool)))
+        state.update((replay.ts.tolist(), replay.amounts.tolist(), *replay.last, now))
+        if expire_ms:
+            state.setTimeoutDuration(expire_ms)
 
     return run
 
 
+def _keep_features(kernel_in: DataFrame, keys: list[str], window_seconds: int, expire_seconds: float | None) -> DataFrame:
+    whole = [n for n, t in kernel_in.dtypes if t in ("bigint", "int")]
+    return kernel_in.groupBy(*keys).applyInPandasWithState(
+        _update(window_seconds * MICROS, whole, expire_seconds),
+        ", ".join(f"`{n}` {t}" for n, t in kernel_in.dtypes) + ", " + REPLAY_FIELDS,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.ProcessingTimeTimeout if expire_seconds else GroupStateTimeout.NoTimeout,
+    )
+
+
 def stream_features_with_rejects(
-    rows: DataFrame, passthrough, window_seconds: int = config.WINDOW_SECONDS
+    rows: DataFrame, passthrough, window_seconds: int = config.WINDOW_SECONDS, expire_seconds: float | None = None
 ) -> DataFrame:
     """Like :func:`stream_features` over valid and rejected messages together.
 
@@ -102,21 +96,11 @@ def stream_features_with_rejects(
     the dead letters, and each message is parsed once.  Their amounts, which may be
     anything, are not converted.
     """
-    from pyspark.sql import functions as F
-
     valid = F.col("stage").isNull()
     kernel_in, stamps = to_kernel_input(rows, passthrough, F.when(valid, F.col("amount")))
     spread = F.when(valid, F.lit(0)).otherwise(F.pmod(F.hash("arrival_seq"), F.lit(REJECT_GROUPS)))
     kernel_in = kernel_in.withColumn("_key", F.when(valid, F.col("card_id"))).withColumn("_spread", spread)
-    whole = [n for n, t in kernel_in.dtypes if t in ("bigint", "int")]
-    out_schema = ", ".join(f"`{n}` {t}" for n, t in kernel_in.dtypes) + ", " + REPLAY_FIELDS
-    replayed = kernel_in.groupBy("_key", "_spread").applyInPandasWithState(
-        _update_or_pass(window_seconds * MICROS, whole),
-        out_schema,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    replayed = _keep_features(kernel_in, ["_key", "_spread"], window_seconds, expire_seconds)
     return from_kernel_output(replayed, passthrough, stamps, keep_position=True)
 
 
@@ -125,17 +109,11 @@ def stream_features(
     passthrough=("arrival_seq", "transaction_id", "card_id", "timestamp", "amount"),
     window_seconds: int = config.WINDOW_SECONDS,
     keep_position: bool = False,
+    expire_seconds: float | None = None,
 ) -> DataFrame:
     """Arrival-order features of a stream of valid events, kept per card in state."""
     kernel_in, stamps = to_kernel_input(events, passthrough)
-    out_schema = ", ".join(f"`{n}` {t}" for n, t in kernel_in.dtypes) + ", " + REPLAY_FIELDS
-    replayed = kernel_in.groupBy("card_id").applyInPandasWithState(
-        _update(window_seconds * MICROS),
-        out_schema,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    replayed = _keep_features(kernel_in, ["card_id"], window_seconds, expire_seconds)
     return from_kernel_output(replayed, passthrough, stamps, keep_position)
 
 
@@ -164,8 +142,6 @@ def first_arrivals(events: DataFrame, delay: str = "1 hour") -> DataFrame:
     forgotten once the ``ingest_ts`` watermark passes its first arrival plus
     ``delay``, so state stays bounded.
     """
-    from pyspark.sql import functions as F
-
     delay_ms = _interval_ms(delay)
     flat = events.select(
         *[c for c in events.columns if c != "location"],

@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = (
     "card_events",
+    "shared_card_events",
     "tx_payloads",
     "txn_history",
     "alert_history",

@@ -30,6 +30,7 @@ CASES = {
     "previous_position": (events.previous_position, events_sql.PREVIOUS_POSITION_SQL),
     "travel_distance": (events.travel_distance, events_sql.TRAVEL_DISTANCE_SQL),
     "features_arrival_order": (events.features_arrival_order, events_sql.FEATURES_ARRIVAL_ORDER_SQL),
+    "hot_card_arrival_replay": (events.hot_card_arrival_replay, events_sql.HOT_CARD_ARRIVAL_REPLAY_SQL),
     "feature_vector": (events.feature_vector, events_sql.FEATURE_VECTOR_SQL),
     "flag_fraud": (events.flag_fraud, events_sql.FLAG_FRAUD_SQL),
     "suspicious_transactions": (events.suspicious_transactions, events_sql.SUSPICIOUS_TRANSACTIONS_SQL),

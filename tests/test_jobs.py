@@ -7,6 +7,7 @@ import json
 import math
 import os
 import shutil
+import time
 import uuid
 
 import numpy as np
@@ -74,6 +75,35 @@ def test_feature_stream_equals_replay_across_cuts_and_restart(spark, small_root)
     assert streamed.count() == streamed.select("arrival_seq").distinct().count()
 
 
+def test_idle_cards_are_forgotten_on_request(spark):
+    work = fresh_dir(spark, "test-expiry")
+    card = "0123abcd-0000-4000-8000-00000000000a"
+    at = dt.datetime(2026, 3, 4, 12)
+    rows = [(i, at, f"t{i}", at + dt.timedelta(seconds=i), card, 5.0, "m", "dining", (40.0, -74.0), None, "none") for i in range(3)]
+    paths = []
+    for i, row in enumerate(rows):
+        paths.append(os.path.join(work, "chunks", str(i)))
+        spark.createDataFrame([row], schemas.CARD_EVENTS).coalesce(1).write.parquet(paths[-1])
+    source, out, ckpt = (os.path.join(work, x) for x in ("source", "out", "ckpt"))
+    with pytest.raises(ValueError):
+        streams.features_stream(spark, source, out, ckpt, expire_seconds=1)
+    stage_files(spark, paths[:1], source)
+    query = streams.features_stream(spark, source, out, ckpt, available_now=False, expire_seconds=1)
+    try:
+        for path in (*paths[1:], None):
+            deadline = time.time() + 60
+            arrived = len(os.listdir(source))
+            while time.time() < deadline and sum(p["numInputRows"] for p in query.recentProgress) < arrived:
+                time.sleep(0.2)
+            time.sleep(1.1)
+            if path:
+                stage_files(spark, [path], source)
+    finally:
+        query.stop()
+    counts = [r.tx_count_10m for r in spark.read.parquet(out).orderBy("arrival_seq").collect()]
+    assert counts == [1, 1, 1]  # without expiry: 1, 2, 3
+
+
 def test_score_stream_laws(spark, small_root):
     work = fresh_dir(spark, "test-score-stream")
     table = read_table(spark, small_root, "tx_payloads")

@@ -217,6 +217,19 @@ def test_features_cross_time_buckets(spark):
     assert [tuple(r) for r in small] == [tuple(r) for r in got]
 
 
+def test_a_busy_hour_of_one_card_spreads_over_tasks(spark):
+    df = events_frame(spark, [(i, i / 2, 1, 40.0, -74.0) for i in range(6000)])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # such few rows would go into one task again
+    try:
+        got = event_time_features(df, busy_rows=1000).withColumn("task", F.spark_partition_id())
+        shares = [r["count"] for r in got.groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert sum(shares) == 6000 and max(shares) < 2000
+    assert got.where("arrival_seq >= 1200 and tx_count_10m != 1201").isEmpty()
+
+
 @pytest.mark.parametrize(
     "second, gap, flag",
     [
@@ -355,23 +368,24 @@ def test_one_bad_row_costs_no_other_row_its_model_score(spark):
     assert counts == {"m": 4999, "local-heuristic-fallback": 1}
 
 
-@pytest.mark.parametrize("slice_rows", [3, 1 << 16])
-def test_replay_matches_a_plain_loop(monkeypatch, slice_rows):
+def test_replay_matches_a_plain_loop():
     from cardwatch.operators import arrival
 
-    monkeypatch.setattr(arrival, "SLICE_ROWS", slice_rows)
     rng = np.random.default_rng(1)
-    ts = np.arange(200) * 40 + rng.choice([0, 0, 0, -900, 700], 200)
-    amounts = rng.integers(1, 10**18, 200)  # a dozen of these overflow 64 bits
-    state, live, last = arrival.CardState(), [], (np.nan, 0)
-    for part in (slice(0, 70), slice(70, 71), slice(71, 200)):
-        place = np.arange(200.0)[part]
-        got = arrival.replay_card(state, ts[part], amounts[part], place, place, 600)
-        for k, i in enumerate(range(200)[part]):
-            live = [(t, a) for t, a in live if t >= ts[i] - 600] + [(int(ts[i]), int(amounts[i]))]
+    cards = np.sort(rng.integers(0, 9, 300))  # several cards, cut into calls anywhere
+    ts = np.arange(300) * 40 + rng.choice([0, 0, 0, -900, 700], 300)
+    amounts = rng.integers(1, 10**18, 300)  # a dozen of these overflow 64 bits
+    begins = np.diff(cards, prepend=-1) != 0
+    replay, live = arrival.Replay(600), []
+    for part in (slice(0, 70), slice(70, 71), slice(71, 71), slice(71, 300)):
+        place = np.arange(300.0)[part]
+        got = replay.advance(arrival.own_rows(ts[part], amounts[part], place, place), begins[part])
+        for k, i in enumerate(range(300)[part]):
+            live = [] if begins[i] else [(t, a) for t, a in live if t >= ts[i] - 600]
+            live.append((int(ts[i]), int(amounts[i])))
             total = int(got["sum_high"][k]) * arrival.UNIT + int(got["sum_low"][k])
             assert (got["tx_count_10m"][k], total) == (len(live), sum(a for _, a in live))
-            assert got["has_prev"][k] == (i > 0) and (i == 0 or got["prev_lat"][k] == i - 1)
+            assert got["has_prev"][k] == (not begins[i]) and (begins[i] or got["prev_lat"][k] == i - 1)
 
 
 def test_many_amounts_near_the_limit_add_up(spark):

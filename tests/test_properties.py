@@ -63,9 +63,13 @@ def brute_force(rows):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=st.lists(row, min_size=1, max_size=25), bucket=st.sampled_from([600, 900, 3600, 86400]))
-def test_event_time_features_match_brute_force(spark, rows, bucket):
-    got = event_time_features(frame(spark, rows), bucket_seconds=bucket).collect()
+@given(
+    rows=st.lists(row, min_size=1, max_size=25),
+    bucket=st.sampled_from([600, 900, 3600, 86400]),
+    busy=st.sampled_from([10**6, 3, 0]),
+)
+def test_event_time_features_match_brute_force(spark, rows, bucket, busy):
+    got = event_time_features(frame(spark, rows), bucket_seconds=bucket, busy_rows=busy).collect()
     assert {r.arrival_seq: (r.tx_count_10m, r.tx_sum_10m, r.impossible_travel) for r in got} == brute_force(rows)
 
 
