@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.running import running_totals
+
 
 def _safe_div(a: Column, b: Column) -> Column:
     return F.when(b == 0, F.lit(0.0)).otherwise(a / b)
@@ -85,19 +87,14 @@ def classification_report(df: DataFrame, label: str = "label", prediction: str =
 def rank_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     """ROC AUC as the share of (positive, negative) pairs ordered correctly, ties counting half.
 
-    Rows are first reduced to one row per distinct score, so the final cumulative
-    pass runs over the distinct scores only.  Use it for scores with a bounded
-    number of distinct values (such as rule scores); for continuous model scores use
-    :func:`model_auc`.  NULL when either class is empty.
+    Rows are first reduced to one row per distinct score; the totals over those
+    run in stretches, so continuous scores are fine.  NULL when either class is empty.
     """
-    per_score = df.groupBy(F.col(score).alias("s")).agg(
+    per_score = df.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count(F.when(F.col(label) == 1, 1)).alias("pos"),
         F.count(F.when(F.col(label) == 0, 1)).alias("neg"),
     )
-    below = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    step = per_score.select(
-        "pos", "neg", F.coalesce(F.sum("neg").over(below), F.lit(0)).alias("neg_below")
-    )
+    step = running_totals(per_score, "s", ["neg"]).select("pos", "neg", (F.col("neg_upto") - F.col("neg")).alias("neg_below"))
     agg = step.agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("u"),
         F.sum("pos").cast("long").alias("positives"),
@@ -111,6 +108,25 @@ def rank_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
+def threshold_curve(df: DataFrame, label: str, score: str) -> DataFrame:
+    """(threshold, alerts, caught, precision, recall) for every distinct score as the alert threshold.
+
+    Rows with a score at or above the threshold raise an alert; ``caught`` are those with label 1.
+    """
+    per_score = df.groupBy((-F.col(score).cast("double")).alias("below")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.count(F.when(F.col(label) == 1, 1)).alias("caught")
+    )
+    curve = running_totals(per_score, "below", ["alerts", "caught"])
+    positives = curve.agg(F.sum("caught")).scalar()
+    return curve.select(
+        (0 - F.col("below")).alias("threshold"),  # no negative zero
+        F.col("alerts_upto").alias("alerts"),
+        F.col("caught_upto").alias("caught"),
+        (F.col("caught_upto") / F.col("alerts_upto")).alias("precision"),
+        F.try_divide(F.col("caught_upto"), positives).alias("recall"),
+    )
+
+
 def model_auc(df: DataFrame, label: str, score: str) -> float:
     """Exact ROC AUC of a continuous score (distributed; every distinct score is a threshold)."""
     ev = BinaryClassificationEvaluator(

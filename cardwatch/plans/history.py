@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cardwatch import schemas
 from cardwatch.functions.timex import utc_date
-from cardwatch.operators import audit, monitoring
+from cardwatch.operators import audit, incidents, monitoring
 from cardwatch.session import fresh_dir
 from cardwatch.sources.tables import read_table
 
@@ -28,6 +28,11 @@ def audit_fraud(spark: SparkSession, root: str) -> DataFrame:
     return audit.audit_fraud(read_table(spark, root, "txn_history"))
 
 
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Each card's alerts grouped into incidents, so that a burst is one case."""
+    return incidents.alert_incidents(read_table(spark, root, "alert_history"))
+
+
 def dedupe_history(spark: SparkSession, root: str) -> DataFrame:
     """The stored transactions, kept as a day-partitioned table, after its duplicates are repaired."""
     path = f"{fresh_dir(spark, 'dedupe_history')}/txn_history"

@@ -90,3 +90,43 @@ WITH per AS (
 SELECT event_date, model_version, rows, rows / sum(rows) OVER (PARTITION BY event_date) AS share_of_day,
        flagged / rows AS flag_rate
 FROM per"""
+
+ALERT_INCIDENTS_SQL = """
+WITH a AS (
+  SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER w <= INTERVAL 600 SECOND THEN 0 ELSE 1 END AS begins
+  FROM alert_history WINDOW w AS (PARTITION BY card_id ORDER BY "timestamp")
+),
+i AS (
+  SELECT *, sum(begins) OVER (PARTITION BY card_id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS incident FROM a
+)
+SELECT card_id, timezone('UTC', min("timestamp")) AS incident_start, timezone('UTC', max("timestamp")) AS incident_end,
+       count(DISTINCT transaction_id) AS transactions, timezone('UTC', min(processed_timestamp)) AS first_written
+FROM i GROUP BY card_id, incident"""
+
+# Compares both distributions at every value that occurs in either.
+FEATURE_DRIFT_SQL = """
+WITH t AS (
+  SELECT unnest([{'f': 'amount', 'v': amount}, {'f': 'tx_count_10m', 'v': tx_count_10m},
+                 {'f': 'tx_sum_10m', 'v': tx_sum_10m}, {'f': 'impossible_travel', 'v': impossible_travel}]) AS x
+  FROM training_rows
+),
+s AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date,
+         unnest([{'f': 'amount', 'v': amount}, {'f': 'tx_count_10m', 'v': tx_count_10m},
+                 {'f': 'tx_sum_10m', 'v': tx_sum_10m}, {'f': 'impossible_travel', 'v': impossible_travel}]) AS x
+  FROM txn_history
+),
+days AS (SELECT DISTINCT event_date, x.f AS f FROM s WHERE x.v IS NOT NULL AND NOT isnan(x.v)),
+points AS (
+  SELECT event_date, x.f AS f, x.v AS v, 1 AS served, 0 AS trained FROM s WHERE x.v IS NOT NULL AND NOT isnan(x.v)
+  UNION ALL
+  SELECT event_date, f, x.v, 0, 1 FROM t JOIN days ON days.f = t.x.f WHERE x.v IS NOT NULL AND NOT isnan(x.v)
+),
+shares AS (
+  SELECT event_date, f, sum(served) OVER a AS served_rows,
+         sum(served) OVER u / sum(served) OVER a AS served_share, sum(trained) OVER u / sum(trained) OVER a AS trained_share
+  FROM points
+  WINDOW u AS (PARTITION BY event_date, f ORDER BY v RANGE UNBOUNDED PRECEDING), a AS (PARTITION BY event_date, f)
+)
+SELECT event_date, f AS feature, max(served_rows)::BIGINT AS served_rows, max(abs(served_share - trained_share)) AS drift
+FROM shares GROUP BY event_date, f"""

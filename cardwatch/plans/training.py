@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import config
-from cardwatch.operators import evaluation, inject, training
-from cardwatch.operators.scoring import rule_score, with_model_fallback
-from cardwatch.plans.events import featured_events, valid_card_events
+from cardwatch.operators import drift, evaluation, inject, training
+from cardwatch.operators.scoring import rule_score, score_with_fallback, with_model_fallback
+from cardwatch.plans.events import BASE_COLUMNS, featured_events, valid_card_events
 from cardwatch.session import fresh_dir
 from cardwatch.sources.tables import read_table
 
@@ -144,6 +144,19 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.classification_report(_rule_labelled(spark, root))
 
 
+def threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts, precision and recall at every possible alert threshold, against producer labels."""
+    featured = featured_events(spark, root, (*BASE_COLUMNS, "fraud_type")).where(F.col("fraud_type").isNotNull())
+    scored = score_with_fallback(featured, read_table(spark, root, "model_responses"), config.DEFAULT_MODEL_LABEL)
+    fraud = (F.col("fraud_type") != "none").cast("int")
+    return evaluation.threshold_curve(scored.withColumn("label", fraud), "label", "fraud_probability")
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how far the stored features are from those of the training rows."""
+    return drift.feature_drift(read_table(spark, root, "training_rows"), read_table(spark, root, "txn_history"))
+
+
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Labelled rows counted by actual and rule-predicted class (four cells)."""
     return evaluation.confusion_matrix(_rule_labelled(spark, root))

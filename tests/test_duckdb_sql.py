@@ -26,6 +26,8 @@ CASES = {
     "rule_model_agreement": (history.rule_model_agreement, history_sql.RULE_MODEL_AGREEMENT_SQL),
     "fraud_volume_alert": (history.fraud_volume_alert, history_sql.FRAUD_VOLUME_ALERT_SQL),
     "scorer_share_by_day": (history.scorer_share_by_day, history_sql.SCORER_SHARE_BY_DAY_SQL),
+    "alert_incidents": (history.alert_incidents, history_sql.ALERT_INCIDENTS_SQL),
+    "feature_drift": (training.feature_drift, history_sql.FEATURE_DRIFT_SQL),
     "card_features": (events.card_features, events_sql.CARD_FEATURES_SQL),
     "previous_position": (events.previous_position, events_sql.PREVIOUS_POSITION_SQL),
     "travel_distance": (events.travel_distance, events_sql.TRAVEL_DISTANCE_SQL),
