@@ -2,7 +2,7 @@
 
 Buckets are epoch-aligned tumbling windows (``F.window``), so minutes and hours are
 UTC whatever the session time zone.  Every rollup is a hash aggregate keyed by
-bucket and series, combined map-side before the shuffle, and each one also runs
+bucket and series, combined map-side before the shuffle, and the per-minute ones and their alerts also run
 unchanged on a stream (with a watermark the caller supplies).
 
 A condition *sustained for d seconds* means ``d / 60`` consecutive one-minute
@@ -86,13 +86,11 @@ def sustained(
 ) -> DataFrame:
     """Windows of ``seconds`` (sliding by a minute) whose every minute bucket exceeds ``threshold``.
 
-    ``per_bucket`` has the ``keys``, ``window_start`` of one-minute buckets and ``value``.
+    ``per_bucket`` has the ``keys``, the ``window`` of one-minute buckets and ``value``.
     """
     k = seconds // 60
     wins = (
-        per_bucket.groupBy(
-            *keys, F.window("window_start", f"{seconds} seconds", MINUTE).alias("window")
-        )
+        per_bucket.groupBy(*keys, F.window("window", f"{seconds} seconds", MINUTE))
         .agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias(out))
         .where((F.col("_n") == k) & (F.col(out) > F.lit(threshold)))
     )
@@ -100,10 +98,15 @@ def sustained(
 
 
 def backlog_alert(samples: DataFrame, threshold: float = 10000.0, seconds: int = 120) -> DataFrame:
-    """Windows in which a job's summed backlog stays above ``threshold`` for ``seconds``."""
+    """Windows in which a job's summed backlog stays above ``threshold`` for ``seconds``.
+
+    The chained aggregates keep their windows, so a stream's watermark passes through all three.
+    """
     totals = (
-        backlog_per_minute(samples)
-        .groupBy("job_name", "window_start")
+        samples.where((F.col("metric") == "backlog_messages") & F.col("value").isNotNull())
+        .groupBy("job_name", "series", F.window("ts", MINUTE))
+        .agg(F.avg("value").alias("mean_backlog"))
+        .groupBy("job_name", "window")
         .agg(F.sum("mean_backlog").alias("total"))
     )
     return sustained(totals, ["job_name"], "total", threshold, seconds, "min_total")

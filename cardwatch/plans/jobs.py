@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.operators.audit import dedupe_first_arrival
@@ -19,6 +20,7 @@ from cardwatch.session import fresh_dir
 from cardwatch.sources import sinks
 from cardwatch.sources.tables import read_table, table_path
 from cardwatch.streaming import jobs as streams
+from cardwatch.streaming.monitor import JobMonitor, read_samples, waiting_in
 
 
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -48,6 +50,25 @@ def score_stream(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def monitor_live_job(spark: SparkSession, root: str, pieces: int = 4) -> DataFrame:
+    """Run the live job over messages that arrive in ``pieces``; the backlog and lag it recorded meanwhile.
+
+    Operational alerts are raised from the same samples.
+    """
+    out = fresh_dir(spark, "monitor_live_job")
+    messages = read_table(spark, root, "tx_payloads")
+    queue, samples = os.path.join(out, "queue"), os.path.join(out, "metric_samples")
+    cuts = messages.approxQuantile("arrival_seq", [i / pieces for i in range(1, pieces)], 0.01)
+    edges = [-float("inf"), *cuts, float("inf")]
+    for low, high in zip(edges, edges[1:], strict=False):  # each lands later than the one before
+        arrived = messages.where((F.col("arrival_seq") > low) & (F.col("arrival_seq") <= high))
+        arrived.coalesce(1).write.mode("append").parquet(queue)
+    monitor = JobMonitor(samples, "score_stream", "transactions", waiting_in(messages))
+    streams.score_stream(spark, queue, out, max_files_per_trigger=1, monitor=monitor)
+    streams.operational_alerts(spark, samples, out)
+    return read_samples(spark, samples).select("last_seq", "metric", "series", "job_name", "ts", "value")
+
+
 def score_batch(spark: SparkSession, root: str) -> DataFrame:
     """The backfill over all raw messages; the transaction table it wrote."""
     out = fresh_dir(spark, "score_batch")

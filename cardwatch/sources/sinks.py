@@ -155,6 +155,11 @@ def write_dead_letters(df: DataFrame, path: str, batch_id: str = "append", repla
     _write_batch(df.select(*[f.name for f in schemas.DEAD_LETTERS.fields]), path, batch_id, replace, [])
 
 
+def write_samples(df: DataFrame, path: str, batch_id: str) -> None:
+    """Write a micro-batch's metric samples, replacing what it wrote before."""
+    _write_batch(df, path, batch_id, True, [])
+
+
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     """Read the dead-letter folder back."""
     schema = T.StructType(list(schemas.DEAD_LETTERS.fields) + [T.StructField("batch_id", T.StringType())])

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.operators import outputs, scoring
+from cardwatch.operators import monitoring, outputs, scoring
 from cardwatch.operators.validate import check_payloads, clean_events
 from cardwatch.sources import sinks
 from cardwatch.sources.tables import read_stream
+from cardwatch.streaming.monitor import JobMonitor, stream_samples
 from cardwatch.streaming.state import stream_features
 
 def _check_expiry(expire_seconds: float | None, available_now: bool) -> None:
@@ -129,14 +130,15 @@ def score_stream(
     spark: SparkSession, source: str | DataFrame, out: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
     clock=None, score=scoring.by_rules, alerts_path: str | None = None, expire_seconds: float | None = None,
+    transactions_path: str | None = None, dead_letters_path: str | None = None, monitor: JobMonitor | None = None,
 ):
     """The whole live job over raw messages: validate, keep features, score, write three tables.
 
     ``source`` is a folder of Parquet files or any streaming DataFrame with the columns
     of ``tx_payloads``, such as a queue reader's.  ``score`` adds the score, the flag and
     the scorer's label to featured rows: the rules, :func:`cardwatch.operators.training.model_scorer`
-    or :func:`cardwatch.operators.predictor.predictor_scorer`.  Alerts go to ``alerts_path``
-    when one is given.  With ``expire_seconds``, a card not seen for that long is forgotten.
+    or :func:`cardwatch.operators.predictor.predictor_scorer`.  Each of the three tables can have a
+    path of its own.  ``monitor`` keeps samples of the job's backlog and lag.  With ``expire_seconds``, a card not seen for that long is forgotten.
 
     ``out`` receives ``raw_transactions/`` and ``fraud_alerts/`` (partitioned by UTC
     event day and micro-batch id), ``dead_letters/`` (by micro-batch id) and
@@ -146,9 +148,9 @@ def score_stream(
     """
     _check_expiry(expire_seconds, available_now)
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
-    tx_path = os.path.join(out, "raw_transactions")
+    tx_path = transactions_path or os.path.join(out, "raw_transactions")
     alert_path = alerts_path or sinks.alerts_path_for(tx_path)
-    letters_path = os.path.join(out, "dead_letters")
+    letters_path = dead_letters_path or os.path.join(out, "dead_letters")
     sinks.ensure_tables(spark, tx_path, alert_path)
     raw = source
     if isinstance(source, str):
@@ -166,6 +168,8 @@ def score_stream(
                 *[f.name for f in schemas.DEAD_LETTERS.fields]
             )
             sinks.write_dead_letters(letters, letters_path, batch_id=str(batch_id), replace=True)
+            if monitor:
+                monitor.record(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -179,3 +183,20 @@ def score_stream(
     if available_now:
         query.awaitTermination()
     return query
+
+
+def operational_alerts(
+    spark: SparkSession, samples: str | DataFrame, out: str, delay: str = "2 minutes", available_now: bool = True
+) -> list:
+    """Raise lag and backlog alerts from metric samples while jobs write them.
+
+    ``samples`` is the folder of a :class:`cardwatch.streaming.monitor.JobMonitor` or a streaming DataFrame.  Alerts
+    go to ``lag_alerts/`` and ``backlog_alerts/`` under ``out``.  A minute is judged once samples
+    ``delay`` newer have come.
+    """
+    stream = stream_samples(spark, samples) if isinstance(samples, str) else samples
+    stream = stream.withWatermark("ts", delay)
+    return [
+        _start(alert(stream), os.path.join(out, name), os.path.join(out, "_checkpoints", name), available_now, name)
+        for name, alert in (("lag_alerts", monitoring.lag_alert), ("backlog_alerts", monitoring.backlog_alert))
+    ]

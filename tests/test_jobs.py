@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import schemas
-from cardwatch.operators import inject, training
-from cardwatch.plans import events, payloads
+from cardwatch.operators import inject, monitoring, training
+from cardwatch.plans import events, jobs, payloads
 from cardwatch.session import fresh_dir
 from cardwatch.sources import sinks
 from cardwatch.sources.tables import read_table
@@ -411,3 +411,36 @@ def test_history_repair_rewrites_only_days_with_copies(spark, tmp_path):
     left = sorted((r.transaction_id, r.event_date.day) for r in history.read_history(spark, path).collect())
     assert left == [("a", 2), ("b", 3), ("c", 3)]
     assert files() == untouched
+
+
+def test_live_job_records_its_own_backlog_and_lag(spark, small_root):
+    messages = read_table(spark, small_root, "tx_payloads")
+    rows = jobs.monitor_live_job(spark, small_root, pieces=3).orderBy("last_seq", "metric").collect()
+    backlog = [r for r in rows if r.metric == "backlog_messages"]
+    assert len(backlog) == 3 and len(rows) == 6 and backlog[-1].value == 0
+    for r in backlog:
+        assert r.value == messages.where(F.col("arrival_seq") > r.last_seq).count()
+    assert all(r.value > 0 and r.series == "score_stream/write" for r in rows if r.metric == "lag_seconds")
+
+
+def test_alerts_on_a_stream_equal_those_in_batch(spark, small_root):
+    work = fresh_dir(spark, "test-operational-alerts")
+    table = read_table(spark, small_root, "metric_samples")
+    paths = []
+    # Samples come in order of time; one far later sample, made up for the test, closes the last window.
+    end = table.agg(F.max("ts")).first()[0]
+    for i, part in enumerate((table.where(F.hour("ts") < 12), table.where(F.hour("ts") >= 12))):
+        paths.append(os.path.join(work, "chunks", str(i)))
+        part.coalesce(1).write.parquet(paths[-1])
+    paths.append(os.path.join(work, "chunks", "last"))
+    late = [("lag_seconds", "x", "closing", end + dt.timedelta(days=1), 0.0), ("backlog_messages", "x", "closing", end + dt.timedelta(days=1), 0.0)]
+    spark.createDataFrame(late, schemas.METRIC_SAMPLES).coalesce(1).write.parquet(paths[-1])
+    source = os.path.join(work, "source")
+    for path in paths:
+        stage_files(spark, [path], source)
+        streams.operational_alerts(spark, source, work, delay="1 hour")
+    for name, alert in (("lag_alerts", monitoring.lag_alert), ("backlog_alerts", monitoring.backlog_alert)):
+        want = spark_rows(alert(table))
+        assert len(want) > 0
+        ok, diff = same_rows(spark_rows(spark.read.parquet(os.path.join(work, name))), want)
+        assert ok, diff
