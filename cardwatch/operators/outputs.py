@@ -22,8 +22,8 @@ def processed_at_column(processed_at: dt.datetime | Column | None) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def project_transactions(scored: DataFrame, processed_at=None) -> DataFrame:
-    """The 16-column transaction row: location flattened, one processing time stamped."""
+def project_transactions(scored: DataFrame, processed_at=None, keep=()) -> DataFrame:
+    """The 16-column transaction row, after columns to ``keep``: location flattened, one processing time stamped."""
     stamp = processed_at_column(processed_at)
     cols = {
         "location_latitude": F.col("location.latitude"),
@@ -31,6 +31,7 @@ def project_transactions(scored: DataFrame, processed_at=None) -> DataFrame:
         "processed_timestamp": stamp,
     }
     return scored.select(
+        *keep,
         *[
             cols.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
             for f in schemas.TRANSACTIONS.fields

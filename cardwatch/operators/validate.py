@@ -16,6 +16,8 @@ no message ever fails the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def _kind_col(name: str) -> str:
     return "_k_" + name.replace(".", "_")
 
 
-def _field_checks(decoded: DataFrame) -> DataFrame:
+def _field_checks(decoded: DataFrame, new_fields: Sequence[str]) -> DataFrame:
     """Per-message contract checks over object roots (NULL arrays for other messages).
 
     The object, the location object and the JSON type of every contract field are
@@ -100,7 +102,7 @@ def _field_checks(decoded: DataFrame) -> DataFrame:
         ).otherwise(F.array().cast("array<string>")),
     )
     unknown = F.concat(
-        F.filter(keys, lambda k: ~F.array_contains(_str_array(ALLOWED_FIELDS), k)),
+        F.filter(keys, lambda k: ~F.array_contains(_str_array([*ALLOWED_FIELDS, *new_fields]), k)),
         F.transform(
             F.filter(loc_keys, lambda k: ~F.array_contains(_str_array(config.LOCATION_FIELDS), k)),
             lambda k: F.concat(F.lit("location."), k),
@@ -161,15 +163,18 @@ def _field_checks(decoded: DataFrame) -> DataFrame:
     )
 
 
-def check_payloads(payloads: DataFrame) -> DataFrame:
+def check_payloads(payloads: DataFrame, new_fields: Sequence[str] = ()) -> DataFrame:
     """Annotate raw messages with every contract check, the failing stage and the error codes.
 
+    Messages may also have the top-level keys in ``new_fields``, with any JSON value.  Their
+    values are not kept.
+
     Output columns: the input columns, ``utf8_ok``, ``root_type``, ``is_json``,
     ``missing``, ``unknown``, ``type_errors``, ``value_errors`` (arrays, NULL unless
     the root is an object), ``event_ts``, ``stage``, ``errors`` and ``error_text``,
     plus the private parsed columns used by :func:`valid_events`.
     """
-    checked = _field_checks(decode_payloads(payloads))
+    checked = _field_checks(decode_payloads(payloads), new_fields)
     schema_codes = F.when(F.col("root_type") != "object", F.array(F.lit("type:root"))).otherwise(
         F.array_sort(
             F.array_distinct(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,15 +109,15 @@ def ingest_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def score_batch_job(
     spark: SparkSession, payloads: DataFrame, out: str, run_id: str = "backfill", processed_at=None,
-    score=scoring.by_rules, alerts_path: str | None = None,
+    score=scoring.by_rules, alerts_path: str | None = None, new_fields: Sequence[str] = (),
 ) -> None:
     """Backfill: validate, feature in event time, score and write all three tables under ``out``.
 
     A rerun with the same ``run_id`` replaces all that its earlier run wrote, days that
-    no longer occur included.  ``score`` and ``alerts_path`` are as in the live job.  The validated messages are checkpointed once so the valid and the
+    no longer occur included.  ``score``, ``alerts_path`` and ``new_fields`` are as in the live job.  The validated messages are checkpointed once so the valid and the
     rejected branches do not parse the payloads twice.
     """
-    checked = check_payloads(payloads).select(
+    checked = check_payloads(payloads, new_fields).select(
         "arrival_seq",
         F.when(F.col("stage").isNotNull(), F.col("payload")).alias("payload"),  # only dead letters need it
         "ingest_ts", "stage", "errors", "_m", "_loc", "event_ts",

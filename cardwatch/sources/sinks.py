@@ -164,3 +164,18 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     """Read the dead-letter folder back."""
     schema = T.StructType(list(schemas.DEAD_LETTERS.fields) + [T.StructField("batch_id", T.StringType())])
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schemas.DEAD_LETTERS.fields])
+
+
+def write_recovered(df: DataFrame, path: str, batch_id: str) -> None:
+    """Note the queue positions of rejected messages that were stored after all."""
+    _write_batch(df.select("arrival_seq"), path, batch_id, True, [])
+
+
+def read_pending_letters(spark: SparkSession, path: str, recovered_path: str) -> DataFrame:
+    """Rejected messages that were not recovered since."""
+    letters = read_dead_letters(spark, path)
+    try:
+        recovered = spark.read.schema("arrival_seq long").parquet(recovered_path)
+    except AnalysisException:  # nothing was recovered yet
+        return letters
+    return letters.join(recovered, "arrival_seq", "left_anti").select(letters.columns)

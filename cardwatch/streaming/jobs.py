@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,7 @@ def score_stream(
     max_files_per_trigger: int | None = None, available_now: bool = True,
     clock=None, score=scoring.by_rules, alerts_path: str | None = None, expire_seconds: float | None = None,
     transactions_path: str | None = None, dead_letters_path: str | None = None, monitor: JobMonitor | None = None,
+    new_fields: Sequence[str] = (),
 ):
     """The whole live job over raw messages: validate, keep features, score, write three tables.
 
@@ -138,7 +140,7 @@ def score_stream(
     of ``tx_payloads``, such as a queue reader's.  ``score`` adds the score, the flag and
     the scorer's label to featured rows: the rules, :func:`cardwatch.operators.training.model_scorer`
     or :func:`cardwatch.operators.predictor.predictor_scorer`.  Each of the three tables can have a
-    path of its own.  ``monitor`` keeps samples of the job's backlog and lag.  With ``expire_seconds``, a card not seen for that long is forgotten.
+    path of its own.  ``new_fields`` are further keys that messages may have.  ``monitor`` keeps samples of the job's backlog and lag.  With ``expire_seconds``, a card not seen for that long is forgotten.
 
     ``out`` receives ``raw_transactions/`` and ``fraud_alerts/`` (partitioned by UTC
     event day and micro-batch id), ``dead_letters/`` (by micro-batch id) and
@@ -155,7 +157,7 @@ def score_stream(
     raw = source
     if isinstance(source, str):
         raw = read_stream(spark, source, "tx_payloads", max_files_per_trigger)
-    scored = scored_stream(check_payloads(raw), score, expire_seconds)
+    scored = scored_stream(check_payloads(raw, new_fields), score, expire_seconds)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import schemas
-from cardwatch.operators import inject, monitoring, training
-from cardwatch.plans import events, jobs, payloads
+from cardwatch.operators import inject, monitoring, training, validate
+from cardwatch.plans import events, jobs, payloads, redrive
 from cardwatch.session import fresh_dir
 from cardwatch.sources import sinks
 from cardwatch.sources.tables import read_table
@@ -444,3 +444,31 @@ def test_alerts_on_a_stream_equal_those_in_batch(spark, small_root):
         assert len(want) > 0
         ok, diff = same_rows(spark_rows(spark.read.parquet(os.path.join(work, name))), want)
         assert ok, diff
+
+
+def test_redrive_recovers_messages_with_new_fields_once(spark, small_root):
+    out = fresh_dir(spark, "test-redrive")
+    messages = read_table(spark, small_root, "tx_payloads")
+    payloads.score_batch_job(spark, messages, out)
+    tx_path, letters_path = os.path.join(out, "raw_transactions"), os.path.join(out, "dead_letters")
+    stored = lambda: spark_rows(sinks.read_written(spark, tx_path, schemas.TRANSACTIONS))
+    before, letters = stored(), sinks.read_dead_letters(spark, letters_path).count()
+    assert redrive.redrive(spark, messages, out, new_fields=()).count() == 0
+    assert redrive.redrive(spark, messages, out, new_fields=("Channel",)).count() == 0
+    assert stored() == before
+
+    stamp = dt.datetime(2026, 3, 9)
+    rows = redrive.redrive(spark, messages, out, processed_at=stamp)
+    assert rows.count() > 0
+    everything = events.transactions_from_events(
+        validate.valid_events(validate.check_payloads(messages, ("channel",))), stamp
+    )
+    ok, diff = same_rows(
+        spark_rows(rows.drop("arrival_seq")), spark_rows(everything.join(rows.select("transaction_id").distinct(), "transaction_id", "left_semi").select(rows.drop("arrival_seq").columns))
+    )
+    assert ok, diff
+    after = stored()
+    assert len(after) == len(before) + rows.count()
+    pending = sinks.read_pending_letters(spark, letters_path, os.path.join(out, "recovered"))
+    assert pending.count() + rows.count() == letters
+    assert redrive.redrive(spark, messages, out).count() == 0 and len(stored()) == len(after)
