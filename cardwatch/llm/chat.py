@@ -6,12 +6,13 @@ covers the assistant's words only.  System turns stay system turns.  Long
 dialogues are cut every ``segment_turns`` turns, so that an example does not grow
 with its conversation.  Each later segment opens with what it needs from before: all
 earlier system turns and the last few turns of the segment before it, none of them
-trained on again.  Everyone who speaks in the conversation gets a view of every segment.
+trained on again.  A segment is rendered for those who speak in it, as others could learn nothing.
+The marks around turns cannot be forged: in texts, a space splits ``<|``.
 
 Defined cases: equal rows (same turn, speaker and text) count once; rows that
 share a turn are ordered by speaker and text.  A null speaker is called
 ``unknown``, a null text is empty.  A row without a turn number has no place in
-its dialogue and becomes one of its own.  Conversations with system turns only give no
+its dialogue and becomes one of its own.  Rows without ``conv_id`` form one dialogue.  Conversations with system turns only give no
 example.  An empty table gives an empty result; other columns are ignored.
 """
 
@@ -54,7 +55,7 @@ def _mask(messages: Column) -> Column:
 
 
 def _context(placed: DataFrame, dialogues: DataFrame, segment_turns: int) -> DataFrame:
-    """(conv, part, everyone, before): speakers and earlier turns for each segment of the cut conversations."""
+    """(conv, part, before): earlier turns for each segment of the cut conversations."""
     with_previous = lambda parts: F.transform(
         parts, lambda part, k: F.struct(part.alias("part"), F.get(parts, k - 1).alias("previous"))
     )
@@ -63,12 +64,11 @@ def _context(placed: DataFrame, dialogues: DataFrame, segment_turns: int) -> Dat
         .groupBy(F.col("conv_id").alias("conv"))
         .agg(
             F.collect_set("segment").alias("parts"),
-            F.collect_set("said.speaker").alias("everyone"),
             F.collect_set(F.when(F.col("said.speaker") == "system", F.col("said"))).alias("system"),
         )
         .filter(F.size("parts") > 1)
-        .select("conv", "everyone", "system", F.explode(let(F.sort_array("parts"), with_previous)).alias("at"))
-        .select("conv", "everyone", "system", "at.*")
+        .select("conv", "system", F.explode(let(F.sort_array("parts"), with_previous)).alias("at"))
+        .select("conv", "system", "at.*")
     )
     talk = F.filter("said", lambda turn: turn["speaker"] != "system")
     last = let(talk, lambda t: F.slice(t, F.greatest(F.size(t) - (CONTEXT_TURNS - 1), F.lit(1)), CONTEXT_TURNS))
@@ -77,26 +77,26 @@ def _context(placed: DataFrame, dialogues: DataFrame, segment_turns: int) -> Dat
     before = F.when(F.col("last").isNull(), earlier).otherwise(F.array_union(earlier, "last"))
     return cut.join(
         ends, F.col("conv").eqNullSafe(F.col("conv_id")) & (F.col("previous") == F.col("segment")), "left"
-    ).select("conv", "part", "everyone", F.sort_array(before).alias("before"))
+    ).select("conv", "part", F.sort_array(before).alias("before"))
 
 
 def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """(conv_id, segment, participant, messages, text, train_spans) from (conv_id, turn, role, text)."""
     placed = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / segment_turns), -1 - F.abs(F.hash("role", "text")).cast("long")).alias(
+        F.coalesce(F.floor(F.col("turn") / segment_turns), -1 - F.abs(F.hash("role", "text").cast("long"))).alias(
             "segment"
         ),
         F.struct(
             F.col("turn").alias("turn"),
             F.coalesce("role", F.lit("unknown")).alias("speaker"),
-            F.coalesce("text", F.lit("")).alias("text"),
+            F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"),
         ).alias("said"),
     )
     dialogues = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_set("said")).alias("said"))
     context = _context(placed, dialogues, segment_turns)
     here = F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("segment") == F.col("part"))
-    speakers = F.array_sort(F.coalesce("everyone", F.array_distinct(F.col("said.speaker"))))
+    speakers = F.array_sort(F.array_distinct(F.col("said.speaker")))
     views = dialogues.join(context, here, "left").withColumn("participant", F.explode(F.filter(speakers, lambda s: s != "system")))
 
     def example(messages: Column) -> Column:

@@ -15,7 +15,7 @@ untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.text import ascii_lower, checkpointed, let, read_documents, strip_spaces
@@ -86,12 +86,11 @@ def keep_bitmaps(
     largest doc_id among them.
     """
     hashes = checkpointed(line_hashes(docs, min_chars))
-    stream = hashes.repartitionByRange("h1", "h2", F.desc("doc_id")).sortWithinPartitions(
-        "h1", "h2", F.desc("doc_id"), "position"
-    )
-    # The ranges already hold each (line, document) whole: no exchange here, and at most
-    # one row for each line and range leaves for the count.
-    first = stream.groupBy("h1", "h2", "doc_id").agg(F.min("position").alias("position"))
+    # The ranges hold each (line, document) whole, so marking first occurrences needs no other exchange, and
+    # at most one row for each line and range leaves for the count.
+    stream = hashes.repartitionByRange("h1", "h2", "doc_id")
+    occurrence = F.row_number().over(Window.partitionBy("h1", "h2", "doc_id").orderBy("position"))
+    first = stream.withColumn("occurrence", occurrence).filter("occurrence = 1")
     shared = (
         first.groupBy("h1", "h2")
         .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))

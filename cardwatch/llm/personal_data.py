@@ -11,7 +11,9 @@ the certain labels over to the rest; mentions with a sure label are added.
 The field's weights are counts over the whole corpus of how often patterns accept a
 mention of some shape, and how often neighbours carry the same label.  Mentions that no
 pattern accepts are mostly unrelated numbers, and the more so the larger the corpus.  So
-these weights are bounded: together they never outweigh a skip from a certain label.
+these weights are bounded: they never outweigh a skip from a certain label on their own.
+The word before a mention can: behind ``order``, a number is left alone if the corpus has other numbers
+there, although the same number is a phone elsewhere in the document.
 
 Spans are (kind, start, end) in code points, end exclusive.  Defined cases: null and
 empty texts have no spans.  Equal rows give equal results, one for each row.  An empty
@@ -21,6 +23,7 @@ table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -40,6 +43,9 @@ SKIP_WEIGHT = 8.0  # log-potential of equal labels on similar mentions
 # two neighbours, 2 * CHAIN_LIMIT: 4 of 8, which leaves a probability of 0.93.
 SHAPE_RANGE = 2.0
 CHAIN_LIMIT = 0.5
+CONTEXT_LIMIT = 6.0
+CONTEXTS = 4096  # the words before mentions, by hash
+CONTEXT_CHARS = 40
 ROUNDS = 50  # messages settle long before; loops could swing
 SETTLED = 1e-4
 
@@ -60,6 +66,7 @@ class Mention(NamedTuple):
     kind: int  # OTHER where no pattern is sure
     key: str  # what similar mentions have in common
     shape: int
+    context: int = 0  # the word before it
 
 
 def passes_luhn(digits: str) -> bool:
@@ -100,13 +107,15 @@ def mentions(text: str, base: list[tuple[int, int, int]]) -> list[Mention]:
 
     def add(start: int, end: int, kind: int) -> None:
         piece = text[start:end]
+        before = text[max(start - CONTEXT_CHARS, 0) : start].lower().split()
+        context = zlib.crc32(before[-1].encode("utf-8", "surrogatepass")) % CONTEXTS if before else 0
         if "@" in piece:
-            found.append(Mention(start, end, kind, piece.split("@")[0].lower(), 0))
+            found.append(Mention(start, end, kind, piece.split("@")[0].lower(), 0, context))
         else:
             digits = _NOT_DIGIT.sub("", piece)
             dotted = piece.count(".") == 3
             # Numbers are similar when their last nine digits agree: country codes come and go.
-            found.append(Mention(start, end, kind, piece if dotted else digits[-9:], 2 * min(len(digits), 30) + dotted))
+            found.append(Mention(start, end, kind, piece if dotted else digits[-9:], 2 * min(len(digits), 30) + dotted, context))
 
     for start, kind, end in base:
         add(start, end, kind)
@@ -118,23 +127,24 @@ def mentions(text: str, base: list[tuple[int, int, int]]) -> list[Mention]:
     for start, end in sorted(loose):
         while edge < len(taken) and taken[edge][1] <= start:
             edge += 1
-        if (edge == len(taken) or taken[edge][0] >= end) and end - start <= 100:
+        if (edge == len(taken) or taken[edge][0] >= end):
             if "@" in text[start:end] or len(_NOT_DIGIT.sub("", text[start:end])) >= 7:
                 add(start, end, OTHER)
     return sorted(found)
 
 
 class Field(NamedTuple):
-    """Log-potentials: of labels by shape, and of labels on neighbours."""
+    """Log-potentials: of labels by shape and by the word before, and of labels on neighbours."""
 
     shapes: dict[int, np.ndarray]
     chain: np.ndarray
+    contexts: dict[int, np.ndarray]
 
     def label(self, nodes: list[Mention]) -> tuple[np.ndarray, np.ndarray]:
         """Most likely label of each node and its probability, by loopy belief propagation."""
         n, k = len(nodes), OTHER + 1
         unknown = np.full(k, -np.log(k))
-        own = np.array([self.shapes.get(x.shape, unknown) for x in nodes])
+        own = np.array([self.shapes.get(x.shape, unknown) + self.contexts.get(x.context, 0.0) for x in nodes])
         for i, x in enumerate(nodes):
             if x.kind != OTHER:
                 own[i] = np.where(np.arange(k) == x.kind, 0.0, -1e9)  # more than any number of repeats can say
@@ -199,32 +209,43 @@ def _count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for text in batch.column(0).to_pylist():
             nodes = mentions(text or "", base_spans(text or ""))
             counts.update(("shape", x.shape, x.kind) for x in nodes)
+            # A repeat of a certain mention tells nothing about its context: the field is to label it.
+            known = {x.key for x in nodes if x.kind != OTHER}
+            counts.update(("context", x.context, x.kind) for x in nodes if x.kind != OTHER or x.key not in known)
             counts.update(("chain", x.kind, y.kind) for x, y in zip(nodes, nodes[1:], strict=False))
     keys = list(counts)
     yield pa.RecordBatch.from_arrays(
         [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()),
          pa.array([k[2] for k in keys], pa.int32()), pa.array([counts[k] for k in keys], pa.int64())],
         ["part", "a", "b", "n"],
-    )
+    )
 
 
 def fit_field(docs: DataFrame) -> Field:
-    """Weights from label counts over all documents; at most some hundred rows reach the driver."""
+    """Weights from label counts over all documents; at most ``5 * CONTEXTS`` rows and some hundred more reach the driver."""
     rows = (
         docs.select("text").mapInArrow(_count_labels, _COUNTS).groupBy("part", "a", "b").agg(F.sum("n").alias("n"))
     ).collect()
     k = OTHER + 1
     shapes: dict[int, np.ndarray] = {}
     chain = np.ones((k, k))
+    contexts = np.ones((CONTEXTS, k))
     for r in rows:
         if r.part == "shape":
             shapes.setdefault(r.a, np.ones(k))[r.b] += r.n
+        elif r.part == "context":
+            contexts[r.a, r.b] += r.n
         else:
             chain[r.a, r.b] += r.n
     together = chain / chain.sum()
     chance = together.sum(axis=1, keepdims=True) * together.sum(axis=0, keepdims=True)
     own = {s: np.maximum(np.log(c / c.max()), -SHAPE_RANGE) for s, c in shapes.items()}
-    return Field(own, np.clip(np.log(together / chance), -CHAIN_LIMIT, CHAIN_LIMIT))
+    # How much more often a word comes before a kind than before other mentions, however many there are.
+    shares = contexts / contexts.sum(axis=0)
+    before = np.clip(np.log(shares / shares[:, OTHER:]), -CONTEXT_LIMIT, CONTEXT_LIMIT)
+    seen = np.flatnonzero((contexts > 1).any(axis=1))
+    chain = np.clip(np.log(together / chance), -CHAIN_LIMIT, CHAIN_LIMIT)
+    return Field(own, chain, {int(i): before[i] for i in seen})
 
 
 def find_personal_data(docs: DataFrame, field: Field) -> DataFrame:

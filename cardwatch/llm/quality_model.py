@@ -33,7 +33,7 @@ REJECT_SCORE = 0.3
 
 # Character classes whose shares describe a passage.
 _CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".", ",", "!?",
-            "#*$%&<>@^~=+", "|/\\_-", "\"'():;[]{}`")
+            "#*$%&<>@^~=+", "|/\\_-", "\"'():;[]{}`")
 _CLASS = np.full(256, len(_CLASSES) + 1, np.uint8)  # bytes of other scripts
 _CLASS[:128] = len(_CLASSES)  # other control characters
 for _number, _characters in enumerate(_CLASSES):
@@ -71,7 +71,7 @@ def passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     features = np.column_stack(
         (np.sqrt(shares), different[0] / per_word, different[1] / per_word, again / per_word,
          np.log1p(size / per_word), np.log1p(n), np.log1p(words[bag]))
-    )
+    )
     return features, first
 
 

@@ -177,7 +177,7 @@ def _neighbours(words: list[str], counts: np.ndarray, length: int, backward: boo
     return pa.RecordBatch.from_arrays(
         [pa.array(text[at].tolist(), pa.string()), pa.array(near[at]), pa.array(-counts[form]), pa.array(text[form].tolist(), pa.string())],
         ["word", "near", "less", "form"],
-    )
+    )
 
 
 def _compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,7 +41,10 @@ _PAD = b"\0" * 96
 
 
 def _grams(text: bytes) -> np.ndarray:
-    """The byte sequences at each position as numbers; 0 where one would cross a word's end."""
+    """The byte sequences at each position as numbers; 0 where one would have parts of two words.
+
+    A space may come first or last, so that short words count with the spaces around them.
+    """
     data = np.frombuffer(text, np.uint8)
     n = len(data) - GRAM + 1
     if n <= 0:
@@ -51,7 +54,8 @@ def _grams(text: bytes) -> np.ndarray:
     for j in range(GRAM):
         part = data[j : j + n]
         value = (value << 8) | part
-        crosses |= SPACE_BYTES[part]
+        if 0 < j < GRAM - 1:
+            crosses |= SPACE_BYTES[part]
     value[crosses] = 0
     return value
 
@@ -94,7 +98,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         window_log=14, hash_log=14, chain_log=14, search_log=1, min_match=GRAM, target_length=1,
         strategy=zstandard.STRATEGY_FAST, write_content_size=False, write_checksum=False, write_dict_id=False,
-    )
+    )
     content = content.rjust(DICTIONARY_BYTES, b"\n")  # equal sizes: equal cost of a match
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)

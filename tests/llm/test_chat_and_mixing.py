@@ -25,15 +25,14 @@ def expected(segment_turns):
     groups = defaultdict(set)
     for conv, turn, role, text in TURNS:
         where = turn // segment_turns if turn is not None else ("none", role, text)
-        groups[conv, where].add((-1 if turn is None else turn, role or "unknown", text or ""))
+        groups[conv, where].add((-1 if turn is None else turn, role or "unknown", (text or "").replace("<|", "< |")))
     out = Counter()
     for (conv, where), turns in groups.items():
         earlier = sorted(w for c, w in groups if c == conv and isinstance(w, int) and isinstance(where, int) and w < where)
         before = {t for w in earlier for t in groups[conv, w] if t[1] == "system"}
         if earlier:
             before |= set(sorted(t for t in groups[conv, earlier[-1]] if t[1] != "system")[-4:])
-        together = [w for c, w in groups if c == conv and isinstance(w, int)] if isinstance(where, int) else [where]
-        for me in {r for w in together for _, r, _ in groups[conv, w]} - {"system"}:
+        for me in {r for _, r, _ in turns} - {"system"}:
             text, learned = "", []
             for turn, role, said in sorted(before) + sorted(turns):
                 head = "system" if role == "system" else "assistant" if role == me else f"user {role}"
@@ -54,6 +53,7 @@ def test_chats_match_a_plain_rendering(spark):
             for r in chat.rotate_perspectives(turns, size).collect()
         )
         assert got == expected(size)
+        assert all(spans for _, _, _, spans in got)
     assert chat.rotate_perspectives(turns.limit(0)).count() == 0
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -76,3 +77,32 @@ def test_sample_is_bounded_and_skips_unlabelled_rows(spark):
     texts, y = samples.labelled_sample(docs, labels, "q", 7)
     assert len(texts) == 14 and y.sum() == 7
     assert samples.labelled_sample(docs, labels.limit(0), "q", 7)[0] == []
+
+
+def test_short_insults_are_learned():
+    # A made-up word of four letters stands in for an insult.
+    rng = random.Random(8)
+    texts = [sentence(rng, 60) + (" zzog " + sentence(rng, 5) if i % 4 == 0 else "") for i in range(900)]
+    model = toxicity.train(texts, np.array([float(i % 4 == 0) for i in range(900)]))
+    fresh = [sentence(rng, 60).encode() for _ in range(40)]
+    assert np.median(model.scores([t + b" zzog so" for t in fresh])) > 0.7 > 0.3 > np.median(model.scores(fresh))
+
+
+@pytest.mark.parametrize("job", [toxicity.toxicity_scores, quality_model.quality_scores])
+def test_held_out_labels_are_never_used(spark, tmp_path, job):
+    """Other labels on held-out documents change no score."""
+    rng = random.Random(9)
+    rows, toxic = toxic_rows(rng, 240)
+    frame(spark, rows).write.parquet(str(tmp_path / "a" / "documents.parquet"))
+    frame(spark, rows).write.parquet(str(tmp_path / "b" / "documents.parquet"))
+    divisor, rest = (3, 1) if job is toxicity.toxicity_scores else (4, 2)
+    for name in "ab":
+        flip = [zlib.crc32(str(i).encode()) % divisor == rest and name == "b" for i, _ in rows]
+        labels = [(i, int(t) ^ f, int(t) ^ f) for (i, _), t, f in zip(rows, toxic, flip, strict=True)]
+        table = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+        table.write.parquet(str(tmp_path / name / "labels.parquet"))
+    first, second = ({r.doc_id: r for r in job(spark, str(tmp_path / name)).collect()} for name in "ab")
+    assert first == second and len(first) == len(rows)
+    for i, r in first.items():
+        assert r.held_out == (zlib.crc32(str(i).encode()) % divisor == rest)
+        assert r.predicted == int(r.score >= 0.7) and 0 <= r.score <= 1

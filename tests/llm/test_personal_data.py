@@ -84,3 +84,20 @@ def test_repeats_stay_labelled_in_a_large_corpus(spark):
         assert [text[s.start : s.end] for s in found[0].spans] == [
             "+1 212 555 0187", "212 555 0187", *["2125550187"] * 50
         ]
+
+
+def test_the_word_before_decides_about_a_repeated_number(spark):
+    # Numbers are made up for the test.
+    text = "call +1 212 555 0187 or dial 212 555 0187, see invoice 2125550187"
+    corpus = [(i, f"invoice {2_000_000_000 + 7919 * i} of today, call +1 303 555 {1000 + i}") for i in range(400)]
+    docs = frame(spark, [(-1, text), *corpus])
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs)).filter("doc_id = -1").first()
+    assert [text[s.start : s.end] for s in found.spans] == ["+1 212 555 0187", "212 555 0187"]
+
+
+def test_long_mentions_are_found(spark):
+    # Made-up addresses; the second one ends a long link.
+    text = "john.doe@example.test wrote john.doe@" + "x" * 300
+    docs = frame(spark, [(1, text)])
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs)).first()
+    assert [(s.start, s.end) for s in found.spans] == [(0, 21), (28, len(text))]
