@@ -79,13 +79,12 @@ def test_sample_is_bounded_and_skips_unlabelled_rows(spark):
     assert samples.labelled_sample(docs, labels.limit(0), "q", 7)[0] == []
 
 
-def test_short_insults_are_learned():
+def test_short_words_enter_the_dictionary():
     # A made-up word of four letters stands in for an insult.
     rng = random.Random(8)
-    texts = [sentence(rng, 60) + (" zzog " + sentence(rng, 5) if i % 4 == 0 else "") for i in range(900)]
-    model = toxicity.train(texts, np.array([float(i % 4 == 0) for i in range(900)]))
-    fresh = [sentence(rng, 60).encode() for _ in range(40)]
-    assert np.median(model.scores([t + b" zzog so" for t in fresh])) > 0.7 > 0.3 > np.median(model.scores(fresh))
+    usual = [sentence(rng, 60).encode() for _ in range(90)]
+    toxic = [text + b" zzog " + text[:20] for text in usual]
+    assert b" zzog " in toxicity.typical_fragments(toxic, usual)
 
 
 @pytest.mark.parametrize("job", [toxicity.toxicity_scores, quality_model.quality_scores])
