@@ -222,8 +222,8 @@ def test_a_busy_hour_of_one_card_spreads_over_tasks(spark):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")  # such few rows would go into one task again
     try:
-        got = event_time_features(df, busy_rows=1000).withColumn("task", F.spark_partition_id())
-        shares = [r["count"] for r in got.groupBy("task").count().collect()]
+        got = event_time_features(df, busy_rows=1000).where("tx_count_10m > 0")  # keeps the totals in the plan
+        shares = [r["count"] for r in got.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     finally:
         spark.conf.unset(setting)
     assert sum(shares) == 6000 and max(shares) < 2000
