@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.bitmap import BITMAP_BITS, hash_bitmap
-from cardwatch.llm.text import LOOSE_BYTES, checkpointed, chunks, read_documents, shingle_hashes, word_hashes
+from cardwatch.llm.text import LOOSE_BYTES, checkpointed, chunks, read_documents, row_key, shingle_hashes, word_hashes
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.5
@@ -141,9 +141,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """``docs`` without the documents that hold benchmark items."""
-    found = contaminated(docs, benchmark, min_coverage).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold benchmark items.  Rows without doc_id are known by their text."""
+    keyed = docs.withColumn("_key", row_key())
+    found = contaminated(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark, min_coverage)
+    found = found.select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(found, "_key", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

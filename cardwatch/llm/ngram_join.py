@@ -13,7 +13,10 @@ The work goes in four steps:
    their shingles and the range of set sizes, and pairs of nodes are followed only
    while they could still hold a linking pair.  Pairs that are already connected are
    skipped, so a group of thousands of copies costs a chain of links, not all pairs.
-   A large meeting is cut into blocks, each pair of blocks a task of its own.
+   A large meeting is cut into blocks, each a task of its own.  One set, the pivot, goes
+   to all of them.  Only sets that do not lead to the pivot inside their block still have
+   to meet the other blocks, so in a group of near copies each set is sent a few times,
+   however large the group is.
 4. Links become components by joins.
 
 Defined cases: a text with fewer words than a shingle has its whole sequence as one
@@ -34,7 +37,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.bitmap import BITMAP_BITS, hash_bitmap
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.text import checkpointed, chunks, mix, read_documents, shingle_hashes, word_hashes
+from cardwatch.llm.text import checkpointed, chunks, mix, read_documents, row_key, shingle_hashes, word_hashes
 
 _KEY_BITS = np.uint64(48)
 _KEY_MASK = np.uint64((1 << 48) - 1)
@@ -134,34 +137,39 @@ def summarise(docs: DataFrame, width: int) -> DataFrame:
     return _each_chunk(docs, width, columns, "doc_id long, n_shingles long, f1 long, f2 long")
 
 
-def set_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, part): the part hashes of each text's shingle set."""
-
-    def columns(ids, values, offsets):
-        whose, parts = part_hashes(values, offsets, percent)
-        return {"doc_id": ids.take(pa.array(whose)), "part": pa.array(parts.view(np.int64))}
-
-    return _each_chunk(docs, width, columns, "doc_id long, part long")
-
-
-def sets_of(docs: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
-    """(doc_id, shingles) of the documents in ``wanted``, and of few others.
+def _only(wanted: DataFrame) -> tuple:
+    """(column, filter of batches) that let the documents in ``wanted`` pass, and few others.
 
     A bitmap of fixed size picks them where they are read, so no other text is moved.
     """
     slots = wanted.select(F.xxhash64("doc_id").alias("slot"))
-    passing = docs.sparkSession.sparkContext.broadcast(hash_bitmap(slots, "slot"))
-    slot = F.xxhash64(F.col("doc_id").cast("long")).bitwiseAND(F.lit(BITMAP_BITS - 1))
+    passing = wanted.sparkSession.sparkContext.broadcast(hash_bitmap(slots, "slot"))
 
     def picked(batch: pa.RecordBatch) -> pa.RecordBatch:
         slots = batch.column(2).to_numpy()
         return batch.filter(pa.array((passing.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1))
 
+    return F.xxhash64(F.col("doc_id").cast("long")).bitwiseAND(F.lit(BITMAP_BITS - 1)), picked
+
+
+def set_parts(docs: DataFrame, width: int, percent: int, wanted: DataFrame) -> DataFrame:
+    """(doc_id, part): the part hashes of the shingle sets of the documents in ``wanted``, and of few others."""
+
+    def columns(ids, values, offsets):
+        whose, parts = part_hashes(values, offsets, percent)
+        return {"doc_id": ids.take(pa.array(whose)), "part": pa.array(parts.view(np.int64))}
+
+    return _each_chunk(docs, width, columns, "doc_id long, part long", *_only(wanted))
+
+
+def sets_of(docs: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``wanted``, and of few others."""
+
     def columns(ids, values, offsets):
         data = [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         return {"doc_id": ids, "shingles": pa.array(data, pa.binary())}
 
-    return _each_chunk(docs, width, columns, "doc_id long, shingles binary", slot, picked)
+    return _each_chunk(docs, width, columns, "doc_id long, shingles binary", *_only(wanted))
 
 
 def meetings(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -230,14 +238,18 @@ def _possible(left, right, percent: int) -> np.ndarray:
     return overlap * (100 + percent) >= percent * (ll[:, None] + rl[None, :])
 
 
-def tree_links(left: SignatureTree, right: SignatureTree, percent: int) -> list[tuple[int, int]]:
+def tree_links(
+    left: SignatureTree, right: SignatureTree, percent: int, group: np.ndarray | None = None
+) -> list[tuple[int, int]]:
     """A spanning set of links between sets of two trees, as positions in tree order.
 
-    ``left`` and ``right`` may be the same tree.
+    ``left`` and ``right`` may be the same tree.  ``group`` names the group of each set, those
+    of ``left`` first; sets of one group count as connected.  It is brought up to date.
     """
     same = left is right
     n = len(left.sets)
-    group = np.arange(n if same else n + len(right.sets))
+    if group is None:
+        group = np.arange(n if same else n + len(right.sets))
     shift = 0 if same else n
     links = []
     top = max(len(left.levels), len(right.levels)) - 1
@@ -274,65 +286,138 @@ def tree_links(left: SignatureTree, right: SignatureTree, percent: int) -> list[
     return links
 
 
-def _join_blocks(percent: int):
-    """Links among the sets of one pair of blocks, the same ones in whatever order rows arrive."""
+_LINKS = "hub long, a long, b long"
+
+
+def _trees(*tables: pa.Table) -> list[SignatureTree]:
+    """A tree over the sets of each table, all with bitmaps of the same width."""
+    sets = [[np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()] for table in tables]
+    bits = 512
+    while bits < 2 * max(len(x) for part in sets for x in part) and bits < 1 << 15:
+        bits *= 2
+    return [SignatureTree(part, bits) for part in sets]
+
+
+def _link_table(hub: int, a: np.ndarray, b: np.ndarray, pairs: list[tuple[int, int]], loose=()) -> pa.Table:
+    first = [int(a[i]) for i, _ in pairs] + [int(x) for x in loose]
+    second = [int(b[j]) for _, j in pairs] + [None] * len(loose)
+    return pa.table(
+        {"hub": pa.array([hub] * len(first), pa.int64()), "a": pa.array(first, pa.int64()), "b": pa.array(second, pa.int64())}
+    )
+
+
+def _join_block(percent: int):
+    """Links among the sets of one block, and those that do not lead to the pivot, with a null partner.
+
+    They are the same in whatever order rows arrive.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("shingles", "ascending")])
-        ids = table["doc_id"].to_numpy()
-        block = table["block"].to_numpy()
-        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-        bits = 512
-        while bits < 2 * max(map(len, sets)) and bits < 1 << 15:
-            bits *= 2
-        pairs = []
-        names = np.unique(block)
-        members = [np.flatnonzero(block == name) for name in names]
-        trees = [SignatureTree([sets[i] for i in m], bits) for m in members]
-        left, right = trees[0], trees[-1]
-        a, b = ids[members[0][left.order]], ids[members[-1][right.order]]
-        if len(trees) == 2 or table["first"][0].as_py() == table["second"][0].as_py():
-            pairs = tree_links(left, right, percent)
-        return pa.table(
-            {
-                "a": pa.array([int(a[i]) for i, _ in pairs], pa.int64()),
-                "b": pa.array([int(b[j]) for _, j in pairs], pa.int64()),
-            }
-        )
+        (tree,) = _trees(table)
+        ids = table["doc_id"].to_numpy()[tree.order]
+        group = np.arange(len(ids))
+        pairs = tree_links(tree, tree, percent, group)
+        loose = np.unique(ids[~np.isin(group, group[ids == table["pivot"][0].as_py()])])
+        return _link_table(table["hub"][0].as_py(), ids, ids, pairs, loose)
 
     return run
 
 
-def links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """(a, b): links that connect every group of similar sets."""
-    texts = docs.filter("doc_id is not null")
-    met = checkpointed(meetings(set_parts(texts, width, percent), sets, percent))
-    blocks = (
+def _join_loose(percent: int):
+    """Links between loose sets and the sets of a block that is not theirs."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("shingles", "ascending")])
+        seeking = table["seeking"].to_numpy()
+        if seeking.all() or not seeking.any():
+            return _link_table(0, seeking, seeking, [])
+        left, right = table.filter(pa.array(seeking)), table.filter(pa.array(~seeking))
+        trees = _trees(left, right)
+        a, b = (t["doc_id"].to_numpy()[tree.order] for t, tree in zip((left, right), trees, strict=True))
+        group = np.arange(len(a) + len(b))
+        held = np.flatnonzero(~right["loose"].to_numpy()[trees[1].order])  # these lead to the pivot already
+        group[len(a) + held] = len(group)
+        return _link_table(table["hub"][0].as_py(), a, b, tree_links(*trees, percent, group))
+
+    return run
+
+
+def block_places(met: DataFrame) -> DataFrame:
+    """(doc_id, hub, pivot, block): the block of each meeting in which a set is compared; a pivot is in all.
+
+    The pivot is the smallest document of its meeting.
+    """
+    hubs = (
         met.groupBy("hub")
-        .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count(F.lit(1)).alias("members"))
+        .agg(
+            F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+            F.min("doc_id").alias("pivot"),
+            F.count(F.lit(1)).alias("members"),
+        )
         .filter("members > 1")
     )
-    # Each set goes to every pair of blocks that has its own.
-    placed = checkpointed(
-        met.join(blocks, "hub")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("hub", "block", "blocks")).alias("places"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.when(F.col("doc_id") == F.col("pivot"), everywhere).otherwise(F.array(own))
+    return met.join(hubs, "hub").select("doc_id", "hub", "pivot", F.explode(blocks).alias("block"))
+
+
+def loose_places(met: DataFrame, loose: DataFrame) -> DataFrame:
+    """(doc_id, hub, part, block, seeking, loose): where ``loose`` sets (doc_id, hub) meet the other blocks.
+
+    Loose sets are cut into parts of a block's size.  Each part seeks in every block, but no set
+    in its own, where it has been compared.
+    """
+    sizes = met.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    marked = met.join(loose.withColumn("loose", F.lit(True)), ["doc_id", "hub"], "left").fillna(False, "loose")
+    parts = (
+        marked.filter("loose")
+        .groupBy("hub")
+        .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+        .join(sizes, "hub")
+        .filter("blocks > 1")
     )
-    tables = sets_of(texts, width, placed).join(placed, "doc_id")
-    pairs = (
-        tables.select("doc_id", "shingles", F.explode("places").alias("p"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("p.blocks") - 1)))
-        .select(
-            F.col("p.hub").alias("hub"),
-            F.least("p.block", "other").alias("first"),
-            F.greatest("p.block", "other").alias("second"),
-            F.col("p.block").alias("block"),
-            "doc_id",
-            "shingles",
-        )
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts")).cast("int")
+    place = lambda part, block, seeking: F.struct(
+        part.alias("part"), block.alias("block"), F.lit(seeking).alias("seeking")
+    )
+    found = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: place(p, own, False))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    seeks = F.when(F.col("loose"), F.transform(others, lambda b: place(part, b, True))).otherwise(F.array())
+    return (
+        marked.join(parts, "hub")
+        .select("doc_id", "hub", "loose", F.explode(F.concat(found, seeks)).alias("place"))
+        .select("doc_id", "hub", "place.*", "loose")
+    )
+
+
+def _sent(texts: DataFrame, width: int, places: DataFrame) -> DataFrame:
+    """``places`` with the shingles of their documents, each text read once."""
+    others = [c for c in places.columns if c != "doc_id"]
+    grouped = checkpointed(places.groupBy("doc_id").agg(F.collect_list(F.struct(*others)).alias("places")))
+    return (
+        sets_of(texts, width, grouped)
+        .join(grouped, "doc_id")
+        .select("doc_id", "shingles", F.explode("places").alias("place"))
+        .select("doc_id", "shingles", "place.*")
     )
-    return pairs.groupBy("hub", "first", "second").applyInArrow(_join_blocks(percent), "a long, b long")
+
+
+def links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b): links that connect every group of similar sets."""
+    texts = docs.filter("doc_id is not null")
+    met = checkpointed(meetings(set_parts(texts, width, percent, sets), sets, percent))
+    sent = _sent(texts, width, block_places(met))
+    found = checkpointed(sent.groupBy("hub", "block").applyInArrow(_join_block(percent), _LINKS))
+    near = found.filter("b is not null").select("a", "b")
+    places = loose_places(met, found.filter("b is null").select(F.col("a").alias("doc_id"), "hub").distinct())
+    if places.isEmpty():  # no meeting has a second block
+        return near
+    sent = _sent(texts, width, places)
+    far = sent.groupBy("hub", "part", "block").applyInArrow(_join_loose(percent), _LINKS)
+    return near.union(far.select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -366,12 +451,25 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the near copies of a document with a smaller doc_id."""
-    groups = similar_groups(docs, width, percent)
-    copies = checkpointed(groups.filter("component_id < doc_id").select("doc_id").distinct())
+    """``docs`` without the near copies of a document with a smaller doc_id.
+
+    Rows without doc_id are known by their text and give way to rows with one.  Of rows that
+    repeat both doc_id and text, one stays.
+    """
+    keyed = docs.withColumn("_key", row_key())
+    groups = checkpointed(similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), width, percent))
+    copies = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("_key")).distinct()
+    repeated = groups.groupBy(F.col("doc_id").alias("_key")).count().filter("count > 1").select("_key")
     if copies.count() <= BROADCAST_IDS:  # saves moving every text
         copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = keyed.join(copies, "_key", "left_anti")
+    again = repeated.count()
+    if again:
+        if again <= BROADCAST_IDS:
+            repeated = F.broadcast(repeated)
+        once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key", "text"])
+        kept = kept.join(repeated, "_key", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def row_key() -> Column:
+    """``doc_id``, or for a row without one a number above all usual ids that its text decides."""
+    hashed = F.xxhash64(F.lit("text"), "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("long"), hashed)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value`` computed once a row.
 

@@ -60,6 +60,6 @@ def test_finds_exact_and_reordered_items_and_leaves_clean_documents(spark):
     assert got == sorted(want)
     kept = decontaminate.remove_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert kept.count() == 8 + len(odd_texts()) + 1
+    assert kept.count() == 8 + len(odd_texts())  # the contaminated row without doc_id goes too
     assert decontaminate.contaminated(docs.limit(0), benchmark).count() == 0
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0

@@ -96,7 +96,7 @@ def test_repeated_ids_null_ids_and_other_columns(spark):
     )
     kept = ngram_join.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "9", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "9"]
     assert ngram_join.similar_groups(docs.limit(0)).count() == 0
 
 
@@ -118,20 +118,45 @@ def test_components_of_edges_that_change_when_computed_again(spark):
     assert got == {node: node - node % 3 for node in range(300)}
 
 
+def test_one_row_stays_where_id_and_text_repeat_or_ids_are_missing(spark):
+    rng = random.Random(8)
+    one, two, three = (sentence(rng, 30) for _ in range(3))
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (2, three), (2, two), (3, None), (3, None)]
+    kept = ngram_join.keep_one_of_each_group(frame(spark, rows))
+    assert sorted((str(r.doc_id), r.text or "") for r in kept.collect()) == sorted(
+        [("1", one), ("2", three), ("2", two), ("3", "")]
+    )
+
+
 def test_links_do_not_depend_on_the_order_of_rows():
     rng = np.random.default_rng(5)
     base = np.unique(rng.integers(0, 1 << 48, 200, np.uint64))
     sets = [np.delete(base, rng.integers(0, len(base), 5)) for _ in range(40)]
+    sets.append(np.unique(rng.integers(0, 1 << 48, 200, np.uint64)))
     table = pa.table(
-        {
-            "doc_id": range(40),
-            "first": [0] * 40,
-            "second": [0] * 40,
-            "block": [0] * 40,
-            "shingles": [s.tobytes() for s in sets],
-        }
+        {"doc_id": range(41), "hub": [7] * 41, "pivot": [0] * 41, "shingles": [s.tobytes() for s in sets]}
     )
-    join = ngram_join._join_blocks(80)
+    join = ngram_join._join_block(80)
     found = join(table)
-    assert found.num_rows == 39
-    assert join(table.take(pa.array(rng.permutation(40)))).equals(found)
+    assert found.num_rows == 40
+    assert [r["a"] for r in found.to_pylist() if r["b"] is None] == [40]
+    assert join(table.take(pa.array(rng.permutation(41)))).equals(found)
+
+
+def test_each_set_of_a_large_group_is_sent_a_bounded_number_of_times(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 20_000)
+    rng = random.Random(12)
+    base = sentence(rng, 60)
+    rows = [(i, edited(rng, base, 1)) for i in range(10_000)]
+    sent = []
+    places = ngram_join._sent
+
+    def counted(texts, width, where):
+        sent.append(where.count())
+        return places(texts, width, where)
+
+    monkeypatch.setattr(ngram_join, "_sent", counted)
+    groups = ngram_join.similar_groups(frame(spark, rows).repartition(8))
+    assert groups.filter("component_id = 0").count() == 10_000
+    # Sets meet under a few small documents each; with all pairs of the about 30 blocks it would be 30 times that.
+    assert sum(sent) < 8 * 10_000
