@@ -10,20 +10,36 @@ BITMAP_BITS = 1 << 26  # 8 MB, however many hashes there are
 _BUCKET = 1 << 15  # bits of one row of Spark's bitmap aggregate
 
 
+def bitmap_rows(hashes: DataFrame, column: str) -> DataFrame:
+    """(bucket, bits) of all hashes in ``column``: at most 2048 rows of 4 KB."""
+    slot = F.col(column).bitwiseAND(F.lit(BITMAP_BITS - 1))
+    return (
+        hashes.select(F.floor(slot / _BUCKET).cast("int").alias("bucket"), (slot % _BUCKET).alias("bit"))
+        .groupBy("bucket")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+
+
+def passing(rows: DataFrame, column: str, bitmap: DataFrame) -> DataFrame:
+    """The ``rows`` whose hash in ``column`` is in ``bitmap`` (bucket, bits), and few others, where they are read."""
+    slot = F.col(column).bitwiseAND(F.lit(BITMAP_BITS - 1))
+    bit = slot % _BUCKET
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.join(F.broadcast(bitmap), F.floor(slot / _BUCKET).cast("int") == F.col("bucket"))
+        .filter(F.getbit(byte, (bit % 8).cast("int")) == 1)
+        .select(*(rows[c] for c in rows.columns))
+    )
+
+
 def hash_bitmap(hashes: DataFrame, column: str) -> np.ndarray:
     """The bits of all hashes in ``column``, combined on the executors.
 
     A hash that was not there passes when it falls on a set bit, so what passes has to be
     joined afterwards.
     """
-    slot = F.col(column).bitwiseAND(F.lit(BITMAP_BITS - 1))
-    rows = (
-        hashes.select(F.floor(slot / _BUCKET).cast("int").alias("bucket"), (slot % _BUCKET).alias("bit"))
-        .groupBy("bucket")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
-    )
     bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for row in rows.collect():  # at most 2048 rows of 4 KB
+    for row in bitmap_rows(hashes, column).collect():
         start = row.bucket * (_BUCKET // 8)
         bitmap[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return bitmap

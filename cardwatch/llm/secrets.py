@@ -4,7 +4,8 @@ Each rule's pattern is turned into a Boolean trigram query: alternatives of
 trigrams that any match must contain.  One pass over the corpus posts, for the
 trigrams that some rule asks for, which documents hold them; intersecting the
 postings leaves few candidates, and only those meet the pattern.  A rule whose
-pattern forces no trigram scans every document.
+pattern forces no trigram scans every document where it is read.  Only the texts of
+candidates are moved.
 
 Spans are (kind, start, end) in code points, end exclusive.  Defined cases: null
 and empty texts have no spans.  Equal rows give equal results, one for each row.
@@ -20,7 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.text import let, read_documents
+from cardwatch.llm.bitmap import bitmap_rows, passing
+from cardwatch.llm.text import checkpointed, let, read_documents
 
 
 class Rule(NamedTuple):
@@ -150,19 +152,33 @@ def find_spans(text: Column, rule: Rule, order: int) -> Column:
 
 def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id`` and its sorted ``spans`` for each row of ``docs``."""
-    found = candidates(docs, rules).select(
-        F.col("doc_id").alias("_doc"), F.col("content").alias("_content"), F.col("kinds").alias("_kinds")
-    )
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("content"))
-    joined = texts.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("content") == F.col("_content")), "left")
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    spans = []
-    for order, rule in enumerate(rules):
-        found_here = find_spans(F.col("text"), rule, order)
-        if trigram_query(rule.pattern):
-            found_here = F.when(F.array_contains("_kinds", rule.kind), found_here).otherwise(none)
-        spans.append(found_here)
-    return joined.select("doc_id", F.sort_array(F.concat(*spans)).alias("spans"))
+    text = F.coalesce("text", F.lit(""))
+    indexed = [bool(trigram_query(rule.pattern)) for rule in rules]
+    found = checkpointed(candidates(docs, rules))
+    # Rows that share a doc_id are told apart by their text's hash.
+    slot = F.xxhash64("doc_id", "content")
+    hits = found.select(slot.alias("slot"), F.col("doc_id").alias("hit"), F.col("content").alias("held"), "kinds")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("content")).withColumn("slot", slot)
+    same = (F.col("slot") == F.col("at")) & F.col("doc_id").eqNullSafe(F.col("hit")) & (F.col("content") == F.col("held"))
+    verified = [
+        F.when(F.array_contains("kinds", rule.kind), find_spans(text, rule, order)).otherwise(none)
+        for order, rule in enumerate(rules)
+        if indexed[order]
+    ]
+    matches = (
+        passing(rows, "slot", bitmap_rows(hits, "slot"))
+        .join(hits.withColumnRenamed("slot", "at"), same)
+        .select("at", "hit", "held", F.concat(none, *verified).alias("verified"))
+        .filter(F.size("verified") > 0)
+        .dropDuplicates(["at", "hit", "held"])  # equal rows have equal spans
+    )
+    scanned = [find_spans(text, rule, order) for order, rule in enumerate(rules) if not indexed[order]]
+    return (
+        rows.select("doc_id", "content", "slot", F.concat(none, *scanned).alias("scanned"))
+        .join(matches, same, "left")
+        .select("doc_id", F.sort_array(F.concat("scanned", F.coalesce("verified", none))).alias("spans"))
+    )
 
 
 def joined_spans(spans: Column) -> Column:
