@@ -118,8 +118,9 @@ def _busy_cards(rows: DataFrame, chunk_size: int) -> DataFrame:
 
 def _between_chunks(rows: DataFrame, window_us: int) -> DataFrame:
     """Head and entry rows that carry what earlier chunks of a card leave for later ones."""
-    in_chunk = Window.partitionBy("card_id", "_chunk").orderBy("arrival_seq")
-    later = in_chunk.rowsBetween(1, Window.unboundedFollowing)
+    # From the last arrival back: a frame that only grows is read once, one that shrinks anew for each row.
+    in_chunk = Window.partitionBy("card_id", "_chunk").orderBy(F.col("arrival_seq").desc())
+    later = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     survivors = (
         rows.select("card_id", "_chunk", "ts_us", "amt_us", F.max("ts_us").over(later).alias("_after"))
         .where(F.col("_after").isNull() | (F.col("_after") <= F.col("ts_us") + F.lit(window_us)))

@@ -326,6 +326,14 @@ def test_replay_does_not_depend_on_chunks(spark):
     assert [tuple(r) for r in split] == [tuple(r) for r in whole]
 
 
+def test_replay_of_a_busy_card_reads_no_frame_again_for_each_row(spark, capsys):
+    df = events_frame(spark, [(i, i * 7 % 900, 1.5) for i in range(30)])
+    arrival_order_features(df, chunk_size=4).explain()
+    plan = capsys.readouterr().out
+    # A frame up to the end of its partition costs the square of its rows.
+    assert "Window" in plan and "unboundedfollowing" not in plan
+
+
 def test_user_predictor_with_row_fallback(spark):
     from cardwatch.operators.predictor import score_with_predictor
 
