@@ -9,7 +9,7 @@ late rows see newer ones.  The previous position is that of the previous arrival
 :class:`Replay` does this for many cards at once, in array steps: every entry looks up the
 arrival that evicts it, and running totals of arrivals minus evictions are the features.
 The batch job streams whole partitions through it (:mod:`cardwatch.operators.arrival_split`),
-the live job each card's new rows.  Distances and flags are computed afterwards by the
+the live job the new rows of a group of cards.  Distances and flags are computed afterwards by the
 same Column expressions as event-time mode.
 """
 
@@ -78,7 +78,10 @@ def _first_above(values: np.ndarray, start: np.ndarray, limit: np.ndarray) -> np
 
 
 class Replay:
-    """The state of the group being read: its live entries, last position and head."""
+    """The state of the group being read: its live entries, last position and head.
+
+    After each call ``left`` has the group, time and amount of what is alive at the end of the groups before it.
+    """
 
     def __init__(self, window_us: int, ts=(), amounts=(), last: tuple | None = None):
         self.window_us = window_us
@@ -140,6 +143,8 @@ class Replay:
         )
         left = alive & (entry_of == groups - 1)
         self.ts, self.amounts = entry_ts[left], amounts[left]
+        done = alive & (entry_of < groups - 1)
+        self.left = entry_of[done], entry_ts[done], amounts[done]
         self.last, self.head = tuple(x[-1].item() for x in last), heads[:, -1]
         return dict(zip(REPLAY_NAMES, found, strict=True))
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -396,6 +397,32 @@ def test_replay_matches_a_plain_loop():
             assert got["has_prev"][k] == (not begins[i]) and (begins[i] or got["prev_lat"][k] == i - 1)
 
 
+def test_state_of_many_cards_is_replayed_in_one_call(monkeypatch):
+    from cardwatch.streaming import state as stream_state
+
+    class Saved:  # what Spark keeps for a group of cards
+        exists = hasTimedOut = False
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+    monkeypatch.setattr(stream_state, "SLICE_ROWS", 7)
+    rng = np.random.default_rng(0)
+    rows = pd.DataFrame({"arrival_seq": np.arange(200), "card_id": rng.choice(list("abcde"), 200), "amt_us": 3})
+    rows["ts_us"] = rows.arrival_seq * 40 + rng.choice([0, 0, 0, -900, 700], 200)
+    rows["lat"] = rows["lon"] = rows.arrival_seq.astype(float)
+    replay, saved = stream_state._update(600, [], None), Saved()
+    parts = [rows[:50], rows[50:51], rows[51:]]
+    got = pd.concat([out for part in parts for out in replay((3,), iter([part[::-1]]), saved)]).sort_values("arrival_seq")
+    live, before = {}, {}
+    for r in got.itertuples():
+        live[r.card_id] = [t for t in live.get(r.card_id, []) if t >= r.ts_us - 600] + [r.ts_us]
+        assert (r.tx_count_10m, r.sum_low) == (len(live[r.card_id]), 3 * len(live[r.card_id]))
+        assert r.has_prev == (r.card_id in before) and (not r.has_prev or r.prev_lat == before[r.card_id])
+        before[r.card_id] = r.lat
+    assert len(got) == 200
+
+
 def test_many_amounts_near_the_limit_add_up(spark):
     near = 999_999_999_999.99
     df = events_frame(spark, [(i, i, near) for i in range(12)])
