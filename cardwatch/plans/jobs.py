@@ -23,6 +23,9 @@ from cardwatch.streaming import jobs as streams
 from cardwatch.streaming.monitor import JobMonitor, read_samples, waiting_in
 
 
+ROW_GROUP_BYTES = 4 << 20
+
+
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Read the raw messages as a stream, copy them exactly once, and read the copy back."""
     out = fresh_dir(spark, "ingest_stream")
@@ -62,7 +65,8 @@ def monitor_live_job(spark: SparkSession, root: str, pieces: int = 4) -> DataFra
     edges = [-float("inf"), *cuts, float("inf")]
     for low, high in zip(edges, edges[1:], strict=False):  # each lands later than the one before
         arrived = messages.where((F.col("arrival_seq") > low) & (F.col("arrival_seq") <= high))
-        arrived.coalesce(1).write.mode("append").parquet(queue)
+        # A file is one micro-batch; small row groups let many tasks read it.
+        arrived.coalesce(1).write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(queue)
     monitor = JobMonitor(samples, "score_stream", "transactions", waiting_in(messages))
     streams.score_stream(spark, queue, out, max_files_per_trigger=1, monitor=monitor)
     streams.operational_alerts(spark, samples, out)
