@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,10 @@ SPLIT_BUCKET_BITS = 20
 GBT_PARAMS = dict(maxIter=100, maxDepth=5, stepSize=0.1, lossType="logistic", seed=42, maxBins=256)
 POSITIVE_WEIGHT = 15.0
 
+# Larger tables are merged before they are fitted: rows with the same bins become one weighted row.
+MERGE_ROWS = 1_000_000
+BINNED = ("amount", "tx_count_10m", "tx_sum_10m")
+
 
 def training_table(featured: DataFrame) -> DataFrame:
     """Labelled rows from served features and producer labels (NULL labels dropped).
@@ -99,10 +103,9 @@ def class_balance(split: DataFrame, label_col: str = "is_fraud") -> DataFrame:
     ).select("split", "rows", "positives", (F.col("positives") / F.col("rows")).alias("positive_share"))
 
 
-def fraud_pipeline(label_col: str = "is_fraud") -> Pipeline:
+def fraud_pipeline(columns=config.FEATURE_COLUMNS) -> Pipeline:
     """Feature assembly (in the serving order) and the weighted boosted-tree classifier."""
-    assembler = VectorAssembler(inputCols=list(config.FEATURE_COLUMNS), outputCol="features",
-                                handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="_label", weightCol="_weight", **GBT_PARAMS)
     return Pipeline(stages=[assembler, gbt])
 
@@ -117,9 +120,29 @@ def with_training_columns(rows: DataFrame, label_col: str = "is_fraud") -> DataF
     )
 
 
-def train_model(train_rows: DataFrame, label_col: str = "is_fraud") -> PipelineModel:
-    """Fit the fraud model on training rows (features in the serving order)."""
-    return fraud_pipeline(label_col).fit(with_training_columns(train_rows, label_col))
+def train_model(train_rows: DataFrame, label_col: str = "is_fraud", merge_rows: int = MERGE_ROWS) -> PipelineModel:
+    """Fit the fraud model on training rows (features in the serving order).
+
+    Boosted trees read their rows hundreds of times, but see only the bin of each value.  With more than
+    ``merge_rows`` rows, the values are binned first and rows that agree in all bins and the label are
+    merged, their weights added up, so that a fit reads few rows however long the table is.  The
+    binning becomes the model's first stage.
+    """
+    rows = with_training_columns(train_rows, label_col)
+    if rows.count() <= merge_rows:
+        return fraud_pipeline().fit(rows)
+    names = {c: f"_bin_{c}" for c in BINNED}
+    binning = QuantileDiscretizer(
+        inputCols=list(names), outputCols=list(names.values()), numBuckets=GBT_PARAMS["maxBins"],
+        relativeError=0.0005, handleInvalid="keep",
+    )
+    # Each row counts by its weight, so that rare values of positives get bins of their own.
+    weighted = rows.select(*names, F.explode(F.array_repeat(F.lit(1), F.col("_weight").cast("int"))))
+    bins = binning.fit(weighted)
+    columns = [names.get(c, c) for c in config.FEATURE_COLUMNS]
+    merged = bins.transform(rows).groupBy(*columns, "_label").agg(F.sum("_weight").alias("_weight"))
+    fitted = fraud_pipeline(columns).fit(merged.checkpoint())
+    return PipelineModel([bins, *fitted.stages])
 
 
 def positive_probability(model: PipelineModel, rows: DataFrame, out: str = "probability_1") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cardwatch.operators import evaluation
+from cardwatch.operators import training as operators
 from cardwatch.plans import events, training
 
 
@@ -39,6 +40,21 @@ def test_model_trained_on_events(spark, small_root):
     assert scored.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
 
 
+def test_merging_rows_in_the_same_bins_keeps_the_scores(spark):
+    rows = spark.range(4000).select(
+        (F.pmod(F.xxhash64("id"), F.lit(40)) * 5.0).alias("amount"),
+        (F.col("id") % 7).alias("tx_count_10m"),
+        (F.col("id") % 30 * 10.0).alias("tx_sum_10m"),
+        (F.col("id") % 11 == 0).cast("long").alias("impossible_travel"),
+    )
+    fraud = (F.col("amount") > 150) & (F.col("tx_count_10m") > 2) | (F.col("impossible_travel") == 1)
+    rows = rows.withColumn("is_fraud", fraud.cast("long")).checkpoint()
+    whole, merged = (operators.train_model(rows, merge_rows=n) for n in (4000, 3999))
+    assert len(merged.stages) == len(whole.stages) + 1
+    scored = operators.positive_probability(merged, operators.positive_probability(whole, rows, "whole"), "merged")
+    assert scored.agg(F.max(F.abs(F.col("whole") - F.col("merged")))).first()[0] < 1e-6
+
+
 def test_classification_report_matches_python(spark, small_root):
     rows = training.events_training_table(spark, small_root).collect()
 
